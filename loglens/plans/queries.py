@@ -13,8 +13,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.functions import parsing as P
-from loglens.operators import filters, metrics, parse, validate
+from loglens.operators import (
+    anomalies,
+    clients,
+    filters,
+    graph,
+    metrics,
+    parse,
+    quality,
+    sequences,
+    sketches,
+    traffic,
+    validate,
+)
 from loglens.plans import ingest
+from loglens.schema import QUARANTINE_SCHEMA
 from loglens.sources import logs
 from loglens.sources.storage import join_path, new_run_folder
 
@@ -266,3 +279,186 @@ def incremental_ingest_new_lines(spark: SparkSession, data_dir: str) -> DataFram
     for cutoff in cutoffs:
         result = ingest.incremental_ingest(lines, target, cutoff)
     return result
+
+
+# Reports over the stored rows of log_lines.
+
+
+def requests_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.requests_per_day(stored_rows(spark, data_dir))
+
+
+def requests_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.requests_per_month(stored_rows(spark, data_dir))
+
+
+def daily_distinct_ips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.daily_distinct_ips(stored_rows(spark, data_dir))
+
+
+def new_ips_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.new_ips_per_day(stored_rows(spark, data_dir))
+
+
+def rolling_7day_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.rolling_7day_requests(stored_rows(spark, data_dir))
+
+
+def month_over_month_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.month_over_month_growth(stored_rows(spark, data_dir))
+
+
+def top_subnets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.top_subnets(stored_rows(spark, data_dir))
+
+
+def weekday_traffic_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.weekday_traffic_profile(stored_rows(spark, data_dir))
+
+
+def status_class_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.status_class_by_day(stored_rows(spark, data_dir))
+
+
+def top_client_error_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.top_client_error_endpoints(stored_rows(spark, data_dir))
+
+
+def server_errors_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.server_errors_by_hour(stored_rows(spark, data_dir))
+
+
+def hourly_traffic_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.hourly_traffic_profile(stored_rows(spark, data_dir))
+
+
+def top_ips_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.top_ips_per_month(stored_rows(spark, data_dir))
+
+
+def top_endpoints_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.top_endpoints_per_day(stored_rows(spark, data_dir))
+
+
+def bytes_by_ip(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.bytes_by_ip(stored_rows(spark, data_dir))
+
+
+def method_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.method_mix(stored_rows(spark, data_dir))
+
+
+def request_bursts_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.request_bursts_per_hour(stored_rows(spark, data_dir))
+
+
+def endpoint_error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.endpoint_error_rate(stored_rows(spark, data_dir))
+
+
+def size_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.size_histogram(stored_rows(spark, data_dir))
+
+
+def size_percentiles_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.size_percentiles_exact(stored_rows(spark, data_dir))
+
+
+def month_boundary_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = stored_rows(spark, data_dir, carry=("log_file", "line_no"))
+    return traffic.month_boundary_rows(rows).select(
+        "log_file", "line_no", "timestamp", "log_date", "load_month"
+    )
+
+
+def static_file_share_by_extension(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.static_file_share_by_extension(stored_rows(spark, data_dir))
+
+
+def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.late_arrival_report(stored_rows(spark, data_dir, carry=("received_at",)))
+
+
+def traffic_anomaly_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return anomalies.traffic_anomaly_days(stored_rows(spark, data_dir))
+
+
+# Data quality of the raw lines.
+
+
+def unparsed_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the unusable lines to their own table and return it."""
+    target = join_path(new_run_folder(spark, "quarantine"), "quarantine")
+    quality.quarantine_rows(log_lines(spark, data_dir)).write.mode("overwrite").parquet(target)
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(target)
+
+
+def parse_quality_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.parse_quality_by_file(log_lines(spark, data_dir))
+
+
+def duplicate_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_line_report(log_lines(spark, data_dir))
+
+
+# Estimates from sketches.
+
+
+def approx_distinct_ips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_distinct_ips(stored_rows(spark, data_dir))
+
+
+def approx_daily_distinct_ips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_daily_distinct_ips(stored_rows(spark, data_dir))
+
+
+def approx_size_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_size_percentiles(stored_rows(spark, data_dir))
+
+
+def approx_heavy_hitter_ips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_heavy_hitter_ips(stored_rows(spark, data_dir))
+
+
+# Client sequences, graphs and models.
+
+
+def sequence_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed rows with a client, a time and the line position, written once
+    to the checkpoint folder so that the several passes of the sequence jobs
+    do not parse the lines again."""
+    rows = stored_rows(spark, data_dir, carry=("log_file", "line_no")).filter(
+        F.col("is_parsed") & (F.col("ip") != "") & F.col("event_time").isNotNull()
+    )
+    return rows.select("ip", "event_time", "log_file", "line_no", "path", "size", "is_parsed").checkpoint()
+
+
+def sessionize_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sequences.sessionize_requests(sequence_rows(spark, data_dir))
+
+
+def session_summary_by_ip(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sequences.session_summary_by_ip(sequence_rows(spark, data_dir))
+
+
+def endpoint_transition_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of kept paths over clients' consecutive page requests."""
+    rows = filters.exclude_static_files(sequence_rows(spark, data_dir)).checkpoint()
+    nodes = rows.select(F.col("path").alias("node")).distinct()
+    edges = sequences.transition_edges(rows)
+    return graph.pagerank(nodes, edges).select(F.col("node").alias("path"), "rank")
+
+
+def client_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = parse.to_requests(log_lines(spark, data_dir), carry=("value",))
+    return clients.client_features(lines).checkpoint()
+
+
+def ip_behavior_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clients.ip_behavior_clusters(client_feature_table(spark, data_dir))
+
+
+def bot_client_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clients.bot_client_classifier(
+        client_feature_table(spark, data_dir), client_labels(spark, data_dir)
+    )

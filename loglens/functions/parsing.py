@@ -39,21 +39,41 @@ _SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
 SECONDS_PER_DAY = 86400
 
 
-def split_line(value: Column) -> Column:
-    """Struct of the six grammar groups plus ``is_parsed`` for one line.
+def line_parts(value: Column) -> Column:
+    """The line's six grammar groups as an array, matched once per line.
+
+    A matching line is rewritten to a newline followed by its groups joined
+    by newlines and split, so the result has seven elements, the first ''.
+    A line that does not match comes back split at its own newlines. Keep the
+    array in a column of its own, so the match runs once however many fields
+    are read from it.
+    """
+    return F.split(F.regexp_replace(value, _WHOLE_LINE_PATTERN, _GROUPS_TEMPLATE), _SEP, -1)
+
+
+def line_fields(parts: Column, value: Column) -> list[Column]:
+    """ip, timestamp, method, path, status, size and is_parsed from
+    :func:`line_parts`; '' in every group and is_parsed false for a line
+    that does not match.
 
-    The pattern is matched once per line: a matching line is rewritten to its
-    groups joined by newlines and split, instead of running six extractions.
-    A line that does not match gives '' in every group and is_parsed false.
+    A rewritten line has exactly seven parts with an empty first one; a line
+    left as it was can only look like that if it starts with a newline, which
+    no matching line does (the grammar starts with a non-space).
     """
-    rewritten = F.regexp_replace(value, _WHOLE_LINE_PATTERN, _GROUPS_TEMPLATE)
-    parsed = rewritten.startswith(_SEP) & ~value.startswith(_SEP)
-    parts = F.split(rewritten, _SEP, -1)
+    parsed = (F.size(parts) == 7) & (F.get(parts, 0) == "") & ~value.startswith(_SEP)
+    parsed = F.coalesce(parsed, F.lit(False))
     fields = [
         F.when(parsed, F.get(parts, i)).otherwise(F.lit("")).alias(name)
         for i, name in enumerate(("ip", "timestamp", "method", "path", "status", "size"), 1)
     ]
-    return F.struct(*fields, F.coalesce(parsed, F.lit(False)).alias("is_parsed"))
+    return [*fields, parsed.alias("is_parsed")]
+
+
+def split_line(value: Column) -> Column:
+    """Struct of the six grammar groups plus ``is_parsed`` for one line, for
+    use in a single expression; tables should use :func:`line_parts` and
+    :func:`line_fields` in two steps so the match runs once."""
+    return F.struct(*line_fields(line_parts(value), value))
 
 
 def size_bytes(size_text: Column) -> Column:

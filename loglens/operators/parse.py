@@ -19,9 +19,9 @@ def parse_access_log(lines: DataFrame, value_col: str = "value") -> DataFrame:
     path, status, size (all text, '' when the line does not match) and
     is_parsed to the input columns.
     """
-    parsed = lines.withColumn("_fields", P.split_line(F.col(value_col)))
     keep = [c for c in lines.columns if c not in PARSED_FIELDS and c != "is_parsed"]
-    return parsed.select(*keep, "_fields.*")
+    with_parts = lines.withColumn("_parts", P.line_parts(F.col(value_col)))
+    return with_parts.select(*keep, *P.line_fields(F.col("_parts"), F.col(value_col)))
 
 
 def to_requests(

@@ -60,15 +60,24 @@ def line_fields(parts: Column, value: Column) -> list[Column]:
     left as it was can only look like that if it starts with a newline, which
     no matching line does (the grammar starts with a non-space).
     """
-    parsed = (F.size(parts) == 7) & (F.get(parts, 0) == "") & ~value.startswith(_SEP)
-    parsed = F.coalesce(parsed, F.lit(False))
-    fields = [
-        F.when(parsed, F.get(parts, i)).otherwise(F.lit("")).alias(name)
-        for i, name in enumerate(("ip", "timestamp", "method", "path", "status", "size"), 1)
-    ]
+    parsed = parts_matched(parts, value)
+    fields = [group(parts, value, name).alias(name) for name in GROUP_NAMES]
     return [*fields, parsed.alias("is_parsed")]
 
 
+GROUP_NAMES = ("ip", "timestamp", "method", "path", "status", "size")
+
+
+def parts_matched(parts: Column, value: Column) -> Column:
+    """Whether :func:`line_parts` found a match (never NULL)."""
+    return F.coalesce((F.size(parts) == 7) & (F.get(parts, 0) == "") & ~value.startswith(_SEP), F.lit(False))
+
+
+def group(parts: Column, value: Column, name: str) -> Column:
+    """One named grammar group from :func:`line_parts`, '' without a match."""
+    return F.when(parts_matched(parts, value), F.get(parts, GROUP_NAMES.index(name) + 1)).otherwise(F.lit(""))
+
+
 def split_line(value: Column) -> Column:
     """Struct of the six grammar groups plus ``is_parsed`` for one line, for
     use in a single expression; tables should use :func:`line_parts` and

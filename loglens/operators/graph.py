@@ -59,29 +59,53 @@ def pagerank(
     ranks = node_table.select("node", "dangling", F.lit(1.0 / n).alias("rank"))
     dangling_mass = dangling_nodes / n
     base = (1.0 - damping) / n
+    cached = None
     for i in range(1, max_iterations + 1):
-        received = (
-            ranks.join(links, ranks["node"] == links["src"])
-            .groupBy("dst")
-            .agg(F.sum(F.col("rank") * F.col("share")).alias("_in"))
-        )
-        new_ranks = node_table.join(received, node_table["node"] == received["dst"], "left").select(
-            "node",
-            "dangling",
-            (base + damping * (F.coalesce("_in", F.lit(0.0)) + dangling_mass / n)).alias("rank"),
-        )
-        new_ranks = new_ranks.checkpoint() if i % checkpoint_every == 0 else new_ranks.cache()
-        step = (
-            new_ranks.alias("a")
-            .join(ranks.alias("b"), "node")
+        # One pass over the ranks: each rank row meets its out-links and
+        # emits its flow to every target plus itself (previous rank and
+        # dangling flag), so the new ranks read the old ones exactly once.
+        joined = ranks.join(links, ranks["node"] == links["src"], "left")
+        emitted = joined.select(
+            F.explode(
+                F.array(
+                    F.struct(
+                        F.col("dst").alias("node"),
+                        (F.col("rank") * F.col("share")).alias("flow"),
+                        F.lit(None).cast("double").alias("prev"),
+                        F.lit(None).cast("boolean").alias("dangling"),
+                    ),
+                    F.struct(
+                        F.col("node").alias("node"),
+                        F.lit(0.0).alias("flow"),
+                        F.col("rank").alias("prev"),
+                        F.col("dangling").alias("dangling"),
+                    ),
+                )
+            ).alias("e")
+        ).select("e.*").filter(F.col("node").isNotNull())
+        new_ranks = (
+            emitted.groupBy("node")
             .agg(
-                F.sum(F.abs(F.col("a.rank") - F.col("b.rank"))).alias("change"),
-                F.coalesce(F.sum(F.when(F.col("a.dangling"), F.col("a.rank"))), F.lit(0.0)).alias("mass"),
+                F.sum("flow").alias("_in"),
+                F.max("prev").alias("_prev"),
+                F.max("dangling").alias("dangling"),
+            )
+            .select(
+                "node",
+                "dangling",
+                (base + damping * (F.col("_in") + dangling_mass / n)).alias("rank"),
+                "_prev",
             )
-            .first()
         )
-        ranks.unpersist()
-        ranks = new_ranks
+        new_ranks = new_ranks.checkpoint() if i % checkpoint_every == 0 else new_ranks.cache()
+        step = new_ranks.agg(
+            F.sum(F.abs(F.col("rank") - F.col("_prev"))).alias("change"),
+            F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0)).alias("mass"),
+        ).first()
+        if cached is not None:
+            cached.unpersist()
+        cached = new_ranks
+        ranks = new_ranks.select("node", "dangling", "rank")
         dangling_mass = step["mass"]
         if step["change"] is not None and step["change"] < tolerance:
             break

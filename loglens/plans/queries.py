@@ -38,11 +38,15 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return logs.read_log_lines(spark, table_path(data_dir, "log_lines"))
+    """Raw lines, spread over the session's cores when the files split into
+    fewer tasks than that."""
+    lines = logs.read_log_lines(spark, table_path(data_dir, "log_lines"))
+    return logs.spread(lines, spark.sparkContext.defaultParallelism)
 
 
 def reload_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return logs.read_log_lines(spark, table_path(data_dir, "reload_lines"))
+    lines = logs.read_log_lines(spark, table_path(data_dir, "reload_lines"))
+    return logs.spread(lines, spark.sparkContext.defaultParallelism)
 
 
 def bronze(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,16 @@ def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LOG_LINES_SCHEMA).parquet(path)
 
 
+def spread(df: DataFrame, min_partitions: int) -> DataFrame:
+    """Spread rows round-robin over ``min_partitions`` tasks when the scan
+    yields fewer splits than that (a few large row groups), so the CPU-heavy
+    parse uses every core. Inputs that already split widely are left alone,
+    with no shuffle."""
+    if df.rdd.getNumPartitions() < min_partitions:
+        return df.repartition(min_partitions)
+    return df
+
+
 def log_text_scan(spark: SparkSession, path: str) -> DataFrame:
     """Raw lines exactly as delivered, one row per line: log_file, line_no,
     value. No trimming, no case or Unicode change; blank lines stay ''."""

@@ -49,7 +49,10 @@ def traffic_anomaly_days(
         .agg(F.count(F.lit(1)).alias("requests"))
         .select(F.lit("endpoint").alias("scope"), F.col("path").alias("key"), "log_date", "requests")
     )
-    daily = site.unionByName(endpoint)
+    # The per-day counts are small and feed every later step; writing them
+    # once as a checkpoint keeps the raw rows from being read again per step.
+    daily = site.unionByName(endpoint).checkpoint()
+    site = daily.filter(F.col("scope") == "site").select("scope", "key", "log_date", "requests")
 
     span = site.agg(F.min("log_date").alias("lo"), F.max("log_date").alias("hi"))
     total_days = span.select(F.datediff("hi", "lo") + 1).scalar()

@@ -1,8 +1,9 @@
 """Per-client behaviour features, behaviour clusters and a bot classifier.
 
-Features are one group-by over the parsed lines (partially aggregated, so a
-busy client costs one row per task), then Spark ML fits the models on the
-executors: k-means for clusters, a random forest for bots.
+Features come from one read of the parsed lines and two group-bys, both
+partially aggregated, so a busy client costs one row per task; Spark ML then
+fits the models on the executors: k-means for clusters, a random forest for
+bots.
 """
 
 from __future__ import annotations
@@ -45,50 +46,64 @@ FEATURES = (
 )
 
 
-def _share(cond: Column) -> Column:
-    return F.count(F.when(cond, F.lit(1))) / F.count(F.lit(1))
-
-
 def client_features(lines: DataFrame) -> DataFrame:
     """One row per client (ip not '') of parsed lines, with numeric features
     of volume, timing, status mix, paths and user agents.
 
-    ``lines`` holds the parsed request columns plus the raw ``value``.
+    ``lines`` holds the parsed request columns plus the raw ``value``. The
+    lines are read once: a first group-by per (client, path) keeps additive
+    counts and HyperLogLog sketches of hours and agents, and a second, small
+    group-by rolls them up per client.
     """
     rows = lines.filter(F.col("is_parsed") & (F.col("ip") != ""))
     agent = F.regexp_extract(F.col("value"), AGENT_PATTERN, 1)
-    hour = P.utc_hour(F.col("event_time"))
-    rows = rows.select(
-        "ip",
-        "path",
-        "status",
-        "size",
-        "method",
-        agent.alias("agent"),
-        hour.alias("hour"),
-        P.utc_hour_of_day(F.col("event_time")).alias("hour_of_day"),
-    )
-    per_path = rows.groupBy("ip", "path").agg(F.count(F.lit(1)).alias("_n"))
-    top_path = per_path.groupBy("ip").agg(
-        F.max("_n").alias("_top_path"), F.count(F.lit(1)).alias("_paths")
+    hour_secs = F.unix_seconds(P.utc_hour(F.col("event_time")))
+    hour_of_day = P.utc_hour_of_day(F.col("event_time"))
+    status = F.col("status")
+
+    def count_if(cond: Column) -> Column:
+        return F.count(F.when(cond, F.lit(1)))
+
+    per_path = rows.groupBy("ip", "path").agg(
+        F.count(F.lit(1)).alias("n"),
+        count_if(agent.rlike(AUTOMATION_AGENT_PATTERN)).alias("automation"),
+        count_if((agent == "") | (agent == "-")).alias("no_agent"),
+        count_if(Q.in_range(status, Q.CLIENT_ERROR_RANGE)).alias("client_errors"),
+        count_if(Q.in_range(status, Q.SERVER_ERROR_RANGE)).alias("server_errors"),
+        count_if(F.col("method") != "GET").alias("non_get"),
+        count_if(F.col("method") == "HEAD").alias("head"),
+        count_if(hour_of_day < 6).alias("night"),
+        F.sum("size").alias("size_sum"),
+        F.count("size").alias("size_n"),
+        F.min(hour_secs).alias("first_hour"),
+        F.max(hour_secs).alias("last_hour"),
+        F.hll_sketch_agg(hour_secs).alias("hours"),
+        F.hll_sketch_agg(agent).alias("agents"),
     )
-    agg = rows.groupBy("ip").agg(
-        F.count(F.lit(1)).alias("requests"),
-        _share(F.col("agent").rlike(AUTOMATION_AGENT_PATTERN)).alias("automation_agent_share"),
-        _share((F.col("agent") == "") | (F.col("agent") == "-")).alias("no_agent_share"),
-        _share(Q.in_range(F.col("status"), Q.CLIENT_ERROR_RANGE)).alias("client_error_share"),
-        _share(Q.in_range(F.col("status"), Q.SERVER_ERROR_RANGE)).alias("server_error_share"),
-        _share(Q.is_static_file(F.col("path"))).alias("static_share"),
-        _share(F.col("method") != "GET").alias("non_get_share"),
-        _share(F.col("method") == "HEAD").alias("head_share"),
-        _share(F.col("hour_of_day") < 6).alias("night_share"),
-        F.count_distinct("hour").alias("_hours"),
-        ((F.max("hour").cast("long") - F.min("hour").cast("long")) / 3600 + 1).alias("_span_hours"),
-        F.avg("size").alias("_mean_bytes"),
-        F.approx_count_distinct("agent").alias("distinct_agents"),
+    static = Q.is_static_file(F.col("path"))
+    requests = F.sum("n")
+
+    def share(c: str) -> Column:
+        return F.sum(c) / requests
+
+    per_ip = per_path.groupBy("ip").agg(
+        requests.alias("requests"),
+        F.count(F.lit(1)).alias("_paths"),
+        F.max("n").alias("_top_path"),
+        share("automation").alias("automation_agent_share"),
+        share("no_agent").alias("no_agent_share"),
+        share("client_errors").alias("client_error_share"),
+        share("server_errors").alias("server_error_share"),
+        (F.sum(F.when(static, F.col("n")).otherwise(0)) / requests).alias("static_share"),
+        share("non_get").alias("non_get_share"),
+        share("head").alias("head_share"),
+        share("night").alias("night_share"),
+        (F.sum("size_sum") / F.sum("size_n")).alias("_mean_bytes"),
+        ((F.max("last_hour") - F.min("first_hour")) / 3600 + 1).alias("_span_hours"),
+        F.hll_sketch_estimate(F.hll_union_agg("hours")).alias("_hours"),
+        F.hll_sketch_estimate(F.hll_union_agg("agents")).alias("distinct_agents"),
     )
-    joined = agg.join(top_path, "ip")
-    return joined.select(
+    return per_ip.select(
         "ip",
         "requests",
         F.log1p("requests").alias("log_requests"),
@@ -101,7 +116,7 @@ def client_features(lines: DataFrame) -> DataFrame:
         "non_get_share",
         "head_share",
         F.log1p(F.col("requests") / F.greatest(F.col("_hours"), F.lit(1))).alias("log_requests_per_hour"),
-        F.coalesce(F.col("_hours") / F.col("_span_hours"), F.lit(0.0)).alias("active_hour_share"),
+        F.coalesce(F.least(F.col("_hours") / F.col("_span_hours"), F.lit(1.0)), F.lit(0.0)).alias("active_hour_share"),
         "night_share",
         F.log1p(F.coalesce(F.greatest(F.col("_mean_bytes"), F.lit(0.0)), F.lit(0.0))).alias("log_mean_bytes"),
         F.col("distinct_agents").cast("double").alias("distinct_agents"),

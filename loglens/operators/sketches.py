@@ -62,7 +62,11 @@ def approx_size_percentiles(
 HEAVY_HITTER_COUNTERS = 2000
 
 _SUMMARY_SCHEMA = T.StructType(
-    [T.StructField("ip", T.StringType()), T.StructField("est", T.LongType())]
+    [
+        T.StructField("ip", T.StringType()),
+        T.StructField("est", T.LongType()),
+        T.StructField("rows", T.LongType()),
+    ]
 )
 
 
@@ -86,7 +90,9 @@ def misra_gries_summary(counters: int) -> Callable[[Iterator[pd.DataFrame]], Ite
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = None
+        rows = 0
         for batch in batches:
+            rows += len(batch)
             c = batch["ip"].value_counts(dropna=False)
             counts = c if counts is None else counts.add(c, fill_value=0)
             if len(counts) > 8 * counters:
@@ -94,7 +100,12 @@ def misra_gries_summary(counters: int) -> Callable[[Iterator[pd.DataFrame]], Ite
         if counts is None or counts.empty:
             return
         counts = reduce(counts)
-        yield pd.DataFrame({"ip": counts.index.astype(object), "est": counts.to_numpy(dtype="int64")})
+        seen = [0] * len(counts)
+        if seen:
+            seen[0] = rows
+        yield pd.DataFrame(
+            {"ip": counts.index.astype(object), "est": counts.to_numpy(dtype="int64"), "rows": seen}
+        )
 
     return summarise
 
@@ -104,13 +115,15 @@ def approx_heavy_hitter_ips(
 ) -> DataFrame:
     """Clients sending at least ``share`` of all rows, with estimated counts.
 
-    Each task summarises its rows in ``counters`` counters; summaries are
-    summed per ip across tasks. Every ip with at least share*n rows is
+    Each task summarises its rows in ``counters`` counters and counts them;
+    the summaries are written once and summed per ip across tasks. Every ip with at least share*n rows is
     reported, and none below share*n - 2n/(counters+1); estimates are within
     n/(counters+1) of the true counts.
     """
-    n = df.select(F.count(F.lit(1))).scalar()
     slack = 1.0 / (counters + 1)
-    summaries = df.select("ip").mapInPandas(misra_gries_summary(counters), schema=_SUMMARY_SCHEMA)
+    summaries = (
+        df.select("ip").mapInPandas(misra_gries_summary(counters), schema=_SUMMARY_SCHEMA).checkpoint()
+    )
+    n = summaries.select(F.sum("rows")).scalar()
     merged = summaries.groupBy("ip").agg(F.sum("est").alias("est_requests"))
     return merged.filter(F.col("est_requests") >= n * (share - slack))

@@ -84,6 +84,7 @@ def new_ips_per_day(df: DataFrame) -> DataFrame:
         df.filter(F.col("is_parsed") & day.isNotNull())
         .select("ip", day.alias("log_date"))
         .distinct()
+        .checkpoint()
     )
     first = pairs.groupBy("ip").agg(F.min("log_date").alias("first_day"))
     active = pairs.groupBy("log_date").agg(F.count(F.lit(1)).alias("active_ips"))
@@ -101,7 +102,12 @@ def rolling_7day_requests(df: DataFrame, days: int = 7) -> DataFrame:
     summed there, so no window runs over the whole calendar.
     """
     day = _log_date()
-    daily = df.filter(day.isNotNull()).groupBy(day.alias("day")).agg(F.count(F.lit(1)).alias("requests"))
+    daily = (
+        df.filter(day.isNotNull())
+        .groupBy(day.alias("day"))
+        .agg(F.count(F.lit(1)).alias("requests"))
+        .checkpoint()
+    )
     spread = daily.select(
         F.explode(F.sequence(F.col("day"), F.date_add(F.col("day"), days - 1))).alias("day"),
         "requests",
@@ -126,6 +132,7 @@ def month_over_month_growth(df: DataFrame) -> DataFrame:
         df.filter(F.col("load_month").isNotNull())
         .groupBy("load_month")
         .agg(F.count(F.lit(1)).alias("requests"))
+        .checkpoint()
     )
     prev_label = F.date_format(
         F.add_months(F.to_date(F.concat(F.col("load_month"), F.lit("-01"))), 1), "yyyy-MM"
@@ -250,11 +257,14 @@ def bytes_by_ip(df: DataFrame) -> DataFrame:
 
 
 def method_mix(df: DataFrame) -> DataFrame:
-    """Requests per method text and its share of all rows."""
-    total = df.select(F.count(F.lit(1))).scalar()
-    return df.groupBy("method").agg(F.count(F.lit(1)).alias("requests")).withColumn(
-        "share", F.col("requests") / total
-    )
+    """Requests per method text and its share of all rows.
+
+    The per-method counts are written once, and the total is summed from
+    them, so the rows are read a single time.
+    """
+    counts = df.groupBy("method").agg(F.count(F.lit(1)).alias("requests")).checkpoint()
+    total = counts.select(F.sum("requests")).scalar()
+    return counts.withColumn("share", F.col("requests") / total)
 
 
 def request_bursts_per_hour(df: DataFrame, threshold: int = 30) -> DataFrame:
@@ -336,14 +346,14 @@ def static_file_share_by_extension(
     df: DataFrame, extensions: Sequence[str] = Q.STATIC_EXTENSIONS
 ) -> DataFrame:
     """Static-file requests per extension with bytes and share of all rows."""
-    total = df.select(F.count(F.lit(1))).scalar()
-    ext = Q.static_extension(F.col("path"), extensions)
-    return (
-        df.filter(Q.is_static_file(F.col("path"), extensions))
-        .groupBy(ext.alias("extension"))
+    ext = F.when(Q.is_static_file(F.col("path"), extensions), Q.static_extension(F.col("path"), extensions))
+    counts = (
+        df.groupBy(ext.alias("extension"))
         .agg(F.count(F.lit(1)).alias("requests"), F.sum("size").alias("bytes"))
-        .withColumn("share", F.col("requests") / total)
+        .checkpoint()
     )
+    total = counts.select(F.sum("requests")).scalar()
+    return counts.filter(F.col("extension").isNotNull()).withColumn("share", F.col("requests") / total)
 
 
 def late_arrival_report(df: DataFrame, late_after_hours: float = 24.0) -> DataFrame:

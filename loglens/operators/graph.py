@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 DAMPING = 0.85
 TOLERANCE = 1e-10
 MAX_ITERATIONS = 500
-CHECKPOINT_EVERY = 10
+CHECKPOINT_EVERY = 5
 
 
 def pagerank(

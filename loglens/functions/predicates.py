@@ -59,3 +59,31 @@ def ipv4_subnet24(ip: Column) -> Column:
         ip.rlike(IPV4_PATTERN),
         F.concat(F.substring_index(ip, ".", 3), F.lit(".0/24")),
     )
+
+
+# The user agent: the last quoted field of a combined-format line.
+AGENT_PATTERN = r'"[^"]*"\s+"([^"]*)"\s*$'
+
+# User-agent families, checked in this order; each is a case-insensitive
+# pattern of words such clients commonly put in their agent string.
+AGENT_FAMILIES = (
+    ("crawler", r"(?i)(bot|crawl|spider|slurp)"),
+    ("monitor", r"(?i)(uptime|monitor|probe|pingdom|healthcheck)"),
+    ("scanner", r"(?i)(scan|nikto|sqlmap|nmap|zgrab)"),
+    ("library", r"(?i)(python|curl|wget|okhttp|java/|go-http|libwww|fetch|http-?client|axios)"),
+    ("browser", r"^Mozilla/"),
+)
+
+
+def user_agent(value: Column) -> Column:
+    """The user agent of a raw combined-format line, '' when there is none."""
+    return F.regexp_extract(value, AGENT_PATTERN, 1)
+
+
+def agent_family(agent: Column) -> Column:
+    """'none' for an empty or '-' agent, else the first matching family of
+    AGENT_FAMILIES, else 'other'."""
+    family = F.when((agent == "") | (agent == "-") | agent.isNull(), F.lit("none"))
+    for name, pattern in AGENT_FAMILIES:
+        family = family.when(agent.rlike(pattern), F.lit(name))
+    return family.otherwise(F.lit("other"))

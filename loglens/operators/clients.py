@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 from loglens.functions import parsing as P
 from loglens.functions import predicates as Q
 
-# The user agent: the last quoted field of a combined-format line.
-AGENT_PATTERN = r'"[^"]*"\s+"([^"]*)"\s*$'
 # Words that automated clients commonly put in their user agent.
 AUTOMATION_AGENT_PATTERN = (
     r"(?i)(bot|crawl|spider|scan|probe|monitor|uptime|fetch|python|curl|wget|okhttp|"
@@ -56,7 +54,7 @@ def client_features(lines: DataFrame) -> DataFrame:
     group-by rolls them up per client.
     """
     rows = lines.filter(F.col("is_parsed") & (F.col("ip") != ""))
-    agent = F.regexp_extract(F.col("value"), AGENT_PATTERN, 1)
+    agent = Q.user_agent(F.col("value"))
     hour_secs = F.unix_seconds(P.utc_hour(F.col("event_time")))
     hour_of_day = P.utc_hour_of_day(F.col("event_time"))
     status = F.col("status")

@@ -67,9 +67,15 @@ def parse_quality_by_file(lines: DataFrame) -> DataFrame:
 
 def duplicate_line_report(lines: DataFrame) -> DataFrame:
     """Line positions delivered more than once, with the number of copies and
-    of distinct texts among them."""
+    of distinct texts among them.
+
+    Texts are compared by their 128-bit MD5 digest, so 16 bytes per line
+    cross the shuffle instead of the whole line; two different lines share a
+    digest with probability around 2^-128.
+    """
+    digest = F.unhex(F.md5(F.col("value")))
     return (
         lines.groupBy("log_file", "line_no")
-        .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct("value").alias("distinct_values"))
+        .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct(digest).alias("distinct_values"))
         .filter(F.col("copies") > 1)
     )

@@ -370,3 +370,24 @@ def late_arrival_report(df: DataFrame, late_after_hours: float = 24.0) -> DataFr
             F.max("delay_hours").alias("max_delay_hours"),
         )
     )
+
+
+def user_agent_families(df: DataFrame) -> DataFrame:
+    """Traffic per user-agent family: requests, distinct clients, client and
+    server errors, and share of all rows.
+
+    ``df`` holds stored rows plus the raw ``value``, which carries the agent.
+    """
+    family = Q.agent_family(Q.user_agent(F.col("value")))
+    counts = (
+        df.groupBy(family.alias("family"))
+        .agg(
+            F.count(F.lit(1)).alias("requests"),
+            F.count_distinct("ip").alias("distinct_ips"),
+            _count_if(_client_error()).alias("client_errors"),
+            _count_if(_server_error()).alias("server_errors"),
+        )
+        .checkpoint()
+    )
+    total = counts.select(F.sum("requests")).scalar()
+    return counts.withColumn("share", F.col("requests") / total)

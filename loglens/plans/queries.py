@@ -379,6 +379,11 @@ def static_file_share_by_extension(spark: SparkSession, data_dir: str) -> DataFr
     return traffic.static_file_share_by_extension(stored_rows(spark, data_dir))
 
 
+def user_agent_families(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests, clients and errors per user-agent family."""
+    return traffic.user_agent_families(stored_rows(spark, data_dir, carry=("value",)))
+
+
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.late_arrival_report(stored_rows(spark, data_dir, carry=("received_at",)))
 

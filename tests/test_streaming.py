@@ -86,3 +86,20 @@ def test_stream_sessions_close_behind_the_watermark(spark, scratch, lines):
     got = spark.read.parquet(out).collect()
     assert got and all(r.session_start <= r.session_end and r.requests >= 1 for r in got)
     assert len({(r.ip, r.session_start) for r in got}) == len(got)
+
+
+def test_stream_ingest_survives_a_stop_mid_run(spark, scratch, lines):
+    import time
+
+    run = tempfile.mkdtemp(prefix="stream-stop-", dir=scratch)
+    landing, checkpoint, out = (os.path.join(run, p) for p in ("landing", "checkpoint", "out"))
+    lines.repartition(12).write.parquet(landing)
+    query = jobs.stream_ingest(
+        jobs.read_line_stream(spark, landing, 1), out, checkpoint, trigger={"processingTime": "0 seconds"}
+    )
+    deadline = time.time() + 60
+    while time.time() < deadline and not query.recentProgress:
+        time.sleep(0.2)
+    query.stop()
+    jobs.run_available(jobs.stream_ingest(jobs.read_line_stream(spark, landing, 1), out, checkpoint))
+    assert as_sorted(read_stored_requests(spark, out)) == as_sorted(stored_columns(to_requests(lines)))

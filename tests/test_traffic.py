@@ -340,3 +340,26 @@ def test_duplicate_positions(lines):
 def test_top_k_per_group_limits_before_the_shuffle(stored):
     plan = traffic.top_ips_per_month(stored)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_user_agent_families(spark, lines):
+    from loglens.functions.predicates import AGENT_FAMILIES, AGENT_PATTERN
+
+    agent_re = re.compile(AGENT_PATTERN, re.ASCII)
+    families = [(name, re.compile(p.replace("(?i)", ""), re.ASCII | (re.IGNORECASE if "(?i)" in p else 0))) for name, p in AGENT_FAMILIES]
+    typed = to_requests(lines, carry=("value",)).collect()
+    exp = defaultdict(lambda: [0, set(), 0, 0])
+    for r in typed:
+        m = agent_re.search(r.value)
+        agent = m.group(1) if m else ""
+        fam = "none" if agent in ("", "-") else next((n for n, p in families if p.search(agent)), "other")
+        e = exp[fam]
+        e[0] += 1
+        e[1].add(r.ip)
+        e[2] += _status_in(r.status, 400, 499)
+        e[3] += _status_in(r.status, 500, 599)
+    got = {r.family: (r.requests, r.distinct_ips, r.client_errors, r.server_errors, r.share)
+           for r in traffic.user_agent_families(to_requests(lines, carry=("value",))).collect()}
+    assert {k: v[:4] for k, v in got.items()} == {k: (v[0], len(v[1]), v[2], v[3]) for k, v in exp.items()}
+    assert sum(v[4] for v in got.values()) == pytest.approx(1.0)
+    assert {"crawler", "monitor", "browser"} <= set(got)

@@ -7,10 +7,11 @@ losing or repeating rows:
 
 * Ingest and quarantine append to file sinks, whose commit log makes every
   micro-batch land exactly once.
-* Running answers (top clients, client errors per weekday, byte statistics)
-  keep their counts in the checkpointed state store; each trigger overwrites
-  the small answer table with the current result, so a replayed trigger
-  writes the same rows.
+* Running answers keep their counts in the checkpointed state store. Client
+  errors per weekday and byte statistics have a handful of keys, so each
+  trigger overwrites their small answer table. Top clients run in update
+  mode: each trigger merges only the clients it changed into the saved top k
+  and writes a new version, so a replayed trigger writes the same rows.
 * Event-time jobs (requests per minute, visits) use a watermark: state older
   than the allowed lateness is closed, emitted once and dropped, and rows
   arriving later than that are ignored.
@@ -105,6 +106,43 @@ def stream_quarantine(
     )
 
 
+def _merge_top_k(answer_path: str, key: str, count: str, k: int) -> Callable[[DataFrame, int], None]:
+    """A foreachBatch function keeping the top k of a running count.
+
+    Counts only grow, so the new top k lies within the previous top k plus
+    the keys updated in this trigger: each trigger merges its updated rows
+    into the last answer (k rows) and writes the result as version batch_id.
+    A replayed trigger rewrites the same version with the same rows.
+    """
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        previous = read_latest_answer(spark, answer_path, f"{key} string, {count} bigint")
+        updated = batch.select(key, count)
+        if previous is not None:
+            updated = previous.unionByName(updated)
+        merged = updated.groupBy(key).agg(F.max(count).alias(count))
+        top = merged.orderBy(F.desc(count), F.asc_nulls_last(key)).limit(k)
+        top.write.mode("overwrite").parquet(f"{answer_path}/batch_id={batch_id}")
+
+    return merge
+
+
+def read_latest_answer(spark: SparkSession, answer_path: str, schema: str) -> DataFrame | None:
+    """The newest version of a versioned answer table, or None before the
+    first trigger has written one."""
+    try:
+        versions = spark.read.schema(f"{schema}, batch_id bigint").parquet(answer_path)
+        latest = versions.select(F.max("batch_id")).first()[0]
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return None
+        raise
+    if latest is None:
+        return None
+    return versions.filter(F.col("batch_id") == latest).drop("batch_id")
+
+
 def stream_top_ips(
     lines: DataFrame,
     answer_path: str,
@@ -112,13 +150,17 @@ def stream_top_ips(
     k: int = 10,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Keep the k busiest clients: per-ip counts live in the state store and
-    each trigger writes the current top k (ties by ip ascending)."""
+    """Keep the k busiest clients (ties by ip ascending).
+
+    Per-ip counts live in the state store; in update mode each trigger sees
+    only the clients whose counts changed and merges them into the saved
+    top k, so the work per trigger follows the new data, not all clients.
+    Read the answer with ``read_latest_answer``.
+    """
     counts = to_requests(lines).groupBy("ip").agg(F.count(F.lit(1)).alias("requests"))
-    top = counts.orderBy(F.desc("requests"), F.asc_nulls_last("ip")).limit(k)
     return (
-        _writer(top, checkpoint_path, "complete", trigger or {"availableNow": True})
-        .foreachBatch(_overwrite_each_trigger(answer_path))
+        _writer(counts, checkpoint_path, "update", trigger or {"availableNow": True})
+        .foreachBatch(_merge_top_k(answer_path, "ip", "requests", k))
         .start()
     )
 

@@ -58,7 +58,8 @@ def test_stream_quarantine(spark, scratch, lines):
 
 def test_stream_top_ips(spark, scratch, lines):
     out = _replay(spark, scratch, lines, jobs.stream_top_ips)
-    got = [tuple(r) for r in spark.read.parquet(out).orderBy(F.desc("requests"), "ip").collect()]
+    answer = jobs.read_latest_answer(spark, out, "ip string, requests bigint")
+    got = [tuple(r) for r in answer.orderBy(F.desc("requests"), "ip").collect()]
     assert got == [tuple(r) for r in metrics.top_ips(to_requests(lines)).collect()]
 
 
@@ -103,3 +104,13 @@ def test_stream_ingest_survives_a_stop_mid_run(spark, scratch, lines):
     query.stop()
     jobs.run_available(jobs.stream_ingest(jobs.read_line_stream(spark, landing, 1), out, checkpoint))
     assert as_sorted(read_stored_requests(spark, out)) == as_sorted(stored_columns(to_requests(lines)))
+
+
+def test_top_k_merge_matches_batch_with_many_small_triggers(spark, scratch, lines):
+    run = tempfile.mkdtemp(prefix="stream-topk-", dir=scratch)
+    landing, checkpoint, out = (os.path.join(run, p) for p in ("landing", "checkpoint", "out"))
+    lines.repartition(10).write.parquet(landing)
+    jobs.run_available(jobs.stream_top_ips(jobs.read_line_stream(spark, landing, 1), out, checkpoint, k=3))
+    answer = jobs.read_latest_answer(spark, out, "ip string, requests bigint")
+    got = [tuple(r) for r in answer.orderBy(F.desc("requests"), "ip").collect()]
+    assert got == [tuple(r) for r in metrics.top_ips(to_requests(lines), 3).collect()]

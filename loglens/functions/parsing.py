@@ -16,9 +16,20 @@ from pyspark.sql import functions as F
 # so combined-format tails (referer and agent) parse too.
 LINE_PATTERN = r'^(\S+).*\[(.*?)\].*"(\w+)\s+([^\s]+)[^"]*"\s+(\d+)\s+(\S+)'
 
-# The same grammar with the rest of the line consumed, so one regexp_replace can
+# The same grammar written so the matcher never retries work that cannot
+# succeed; it accepts exactly the lines LINE_PATTERN accepts, with the same
+# groups. A shorter client token only matters if it stops at a '[' inside the
+# token, and a shorter target only if it stops at a '"'; runs followed by a
+# different character class never give back characters (possessive). Without
+# this, a long line with no closing quote costs time quadratic in its length:
+# seconds for one line of a few thousand characters.
+_MATCH_PATTERN = (
+    r'^(\S+)(?=[\s\[]).*\[(.*?)\].*"(\w++)\s++([^\s]+)(?=[\s"])[^"]*+"\s++(\d++)\s++(\S++)'
+)
+
+# The grammar with the rest of the line consumed, so one regexp_replace can
 # rewrite a whole matching line into its six groups.
-_WHOLE_LINE_PATTERN = LINE_PATTERN + r"(?s:.*)"
+_WHOLE_LINE_PATTERN = _MATCH_PATTERN + r"(?s:.*)"
 
 # No group can hold a newline (\S excludes it, and "." stops at it), so a
 # newline separates the groups safely. The leading newline marks a rewrite.

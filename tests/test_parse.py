@@ -185,3 +185,46 @@ def test_plan_has_no_python_and_reads_only_the_line(spark, odd_dir):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
     assert "ReadSchema: struct<value:string>" in plan
+
+
+def _fuzz_lines(n: int, seed: int) -> list[str]:
+    # Made-up lines for the test: random mixes of the characters the grammar
+    # cares about, and mutations of well-formed lines.
+    import random
+
+    rng = random.Random(seed)
+    pieces = ["a", "1", "200", " ", "\t", "-", "[", "]", '"', "GET", "/p", "x[y", '"q', "HTTP/1.1",
+              "\r", " ", "é", T, '"GET /a HTTP/1.1"', "404", "?", "_"]
+    base = [f'h - - {T} "GET /a HTTP/1.1" 200 5', f'h [x] - - {T} "GET /a" 200 5 "-" "ag"']
+    out = []
+    for i in range(n):
+        if i % 2:
+            out.append("".join(rng.choice(pieces) for _ in range(rng.randint(1, 12))))
+        else:
+            s = rng.choice(base)
+            for _ in range(rng.randint(1, 4)):
+                j = rng.randint(0, len(s))
+                s = s[:j] + rng.choice(pieces) + s[j + rng.randint(0, 2):]
+            out.append(s)
+    return out
+
+
+def test_grammar_matches_brute_force_on_fuzzed_lines(spark):
+    values = _fuzz_lines(4000, seed=11)
+    got = parse_access_log(lines_df(spark, values)).orderBy("line_no").collect()
+    for v, r in zip(values, got):
+        m = _GRAMMAR.match(v)
+        expected = (*m.groups(), True) if m else ("",) * 6 + (False,)
+        assert (r.ip, r.timestamp, r.method, r.path, r.status, r.size, r.is_parsed) == expected, repr(v)
+
+
+def test_long_line_without_closing_quote_parses_fast(spark):
+    import time
+
+    # A made-up truncated request with a very long target and no closing quote.
+    line = f'10.0.0.1 - - {T} "GET /api?token=' + "Ab3" * 20000 + " more words here"
+    df = parse_access_log(lines_df(spark, [line] * 8))
+    start = time.perf_counter()
+    rows = df.collect()
+    assert time.perf_counter() - start < 20
+    assert all(not r.is_parsed for r in rows)

@@ -75,6 +75,20 @@ AGENT_FAMILIES = (
 )
 
 
+# The referer: the next-to-last quoted field of a combined-format line.
+REFERER_PATTERN = r'"([^"]*)"\s+"[^"]*"\s*$'
+# The host of an absolute URL: after the scheme's "://", up to a '/', ':',
+# '?' or '#'.
+URL_HOST_PATTERN = r"^[A-Za-z][A-Za-z0-9+.-]*://([^/:?#]+)"
+
+
+def referer_host(value: Column) -> Column:
+    """Lower-cased host of a raw line's referer URL; '' when the line has no
+    referer, '-' or a referer that is not an absolute URL."""
+    referer = F.regexp_extract(value, REFERER_PATTERN, 1)
+    return F.lower(F.regexp_extract(referer, URL_HOST_PATTERN, 1))
+
+
 def user_agent(value: Column) -> Column:
     """The user agent of a raw combined-format line, '' when there is none."""
     return F.regexp_extract(value, AGENT_PATTERN, 1)

@@ -391,3 +391,23 @@ def user_agent_families(df: DataFrame) -> DataFrame:
     )
     total = counts.select(F.sum("requests")).scalar()
     return counts.withColumn("share", F.col("requests") / total)
+
+
+def referer_hosts_per_month(df: DataFrame, k: int = 10) -> DataFrame:
+    """The k referring hosts with the most requests in each stored month:
+    load_month, rank, referer_host, requests; ties by host ascending.
+
+    ``df`` holds stored rows plus the raw ``value``. Rows without a referer
+    host or without a month are left out.
+    """
+    host = Q.referer_host(F.col("value"))
+    counts = (
+        df.filter(F.col("load_month").isNotNull())
+        .select("load_month", host.alias("referer_host"))
+        .filter(F.col("referer_host") != "")
+        .groupBy("load_month", "referer_host")
+        .agg(F.count(F.lit(1)).alias("requests"))
+    )
+    return top_k_per_group(counts, "load_month", "referer_host", "requests", k).select(
+        "load_month", "rank", "referer_host", "requests"
+    )

@@ -384,6 +384,11 @@ def user_agent_families(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.user_agent_families(stored_rows(spark, data_dir, carry=("value",)))
 
 
+def referer_hosts_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten busiest referring hosts of each stored month."""
+    return traffic.referer_hosts_per_month(stored_rows(spark, data_dir, carry=("value",)))
+
+
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.late_arrival_report(stored_rows(spark, data_dir, carry=("received_at",)))
 

@@ -363,3 +363,21 @@ def test_user_agent_families(spark, lines):
     assert {k: v[:4] for k, v in got.items()} == {k: (v[0], len(v[1]), v[2], v[3]) for k, v in exp.items()}
     assert sum(v[4] for v in got.values()) == pytest.approx(1.0)
     assert {"crawler", "monitor", "browser"} <= set(got)
+
+
+def test_referer_hosts_per_month(spark, lines):
+    from loglens.functions.predicates import REFERER_PATTERN, URL_HOST_PATTERN
+
+    ref_re, host_re = re.compile(REFERER_PATTERN, re.ASCII), re.compile(URL_HOST_PATTERN, re.ASCII)
+    per_month = defaultdict(Counter)
+    for r in to_requests(lines, carry=("value",)).collect():
+        if r.load_month is None:
+            continue
+        m = ref_re.search(r.value)
+        h = host_re.match(m.group(1)) if m else None
+        if h:
+            per_month[r.load_month][h.group(1).lower()] += 1
+    exp = {(mo, i + 1): (h, c[h]) for mo, c in per_month.items() for i, h in enumerate(_top(c, 10))}
+    got = {(r.load_month, r.rank): (r.referer_host, r.requests)
+           for r in traffic.referer_hosts_per_month(to_requests(lines, carry=("value",))).collect()}
+    assert got == exp and got

@@ -5,7 +5,7 @@ the log's range gets a robust score: (requests - median) / (1.4826 * MAD),
 where median and MAD (median absolute deviation) run over all days of the
 range, days without requests counting as zero. The zero days are not
 materialised per endpoint; they enter the exact percentiles as one weighted
-value. Both scopes share one pipeline keyed by (scope, path).
+value. Both scopes go through the same steps, keyed by (scope, path).
 """
 
 from __future__ import annotations

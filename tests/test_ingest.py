@@ -220,3 +220,26 @@ def test_six_raw_lines_answer_the_questions(spark):
     assert report[("distinct_ips", None)][1] == 5 and report[("distinct_days", None)][1] == 3
     assert [report[(m, None)][1] for m in ("total_bytes", "max_bytes", "min_bytes", "avg_bytes")] == [10752, 4096, 512, 1792]
     assert report[("top_client_error_weekday", 1)] == ("Thursday", 1)
+
+
+def test_rebalanced_write_keeps_every_row(spark, scratch):
+    from loglens.operators.parse import stored_columns
+    from loglens.sources.tables import write_partitioned
+
+    target = os.path.join(_fresh(scratch, "rebalance"), "t")
+    rows = stored_columns(to_requests(lines_df(spark, LINES)))
+    write_partitioned(rows, target, rebalance=True)
+    assert as_sorted(read_stored_requests(spark, target)) == as_sorted(rows)
+
+
+def test_missing_table_format_fails_loudly(spark, scratch):
+    target = os.path.join(_fresh(scratch, "delta"), "t")
+    with pytest.raises(Exception, match="(?i)delta"):
+        ingest.ingest_access_log_unpartitioned(lines_df(spark, LINES), target, fmt="delta")
+
+
+def test_reload_of_an_unaddressable_empty_month_is_refused(spark, scratch):
+    target = os.path.join(_fresh(scratch, "reload-bad"), "t")
+    ingest.ingest_access_log(lines_df(spark, LINES), target)
+    with pytest.raises(ValueError):
+        ingest.reload_log_month(target, lines_df(spark, ["junk"]), "03/2024")

@@ -19,7 +19,24 @@ from loglens.llm.words import with_text_columns
 
 #: The split pattern that belongs to the rank files: short endings, then runs of letters, digits, other signs and spaces.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-REMEMBERED = 1 << 18
+WORDS = regex.compile(SPLIT).findall
+REMEMBERED = 1 << 19
+
+
+class Moves(dict):
+    """Maps node * 256 + byte to next node * 256 + pieces closed on the way, failure links followed."""
+
+    def __init__(self, step: dict[int, int], link: list[int], closed: list[int]):
+        super().__init__()
+        self.step, self.link, self.closed = step, link, closed
+
+    def __missing__(self, edge: int) -> int:
+        node, byte, count = edge >> 8, edge & 255, 0
+        while (below := self.step.get(node << 8 | byte)) is None:
+            count += self.closed[node]
+            node = self.link[node]
+        self[edge] = move = below << 8 | count
+        return move
 
 
 class PieceCounter(dict):
@@ -57,19 +74,19 @@ class PieceCounter(dict):
                     count += self.closed[at]
                     at = self.link[at]
                 self.link[below], self.closed[below] = self.next[at << 8 | byte], count
+        self.moves = Moves(self.next, self.link, self.closed)
 
     def count(self, word: bytes) -> int:
         """The number of pieces of a greedy longest match from the left."""
-        step, link, closed = self.next, self.link, self.closed
+        moves = self.moves
         node = total = 0
         for byte in word:
-            while (below := step.get(node << 8 | byte)) is None:
-                total += closed[node]
-                node = link[node]
-            node = below
+            move = moves[node << 8 | byte]
+            total += move & 255
+            node = move >> 8
         while node:
-            total += closed[node]
-            node = link[node]
+            total += self.closed[node]
+            node = self.link[node]
         return total
 
     def __missing__(self, word: str) -> int:
@@ -78,6 +95,9 @@ class PieceCounter(dict):
         self[word] = n = self.count(word.encode())
         return n
 
+    def count_text(self, text: str) -> int:
+        return sum(map(self.__getitem__, WORDS(text)))
+
     def __reduce__(self) -> tuple:
         return _restore, (self.next, self.link, self.closed)
 
@@ -85,6 +105,7 @@ class PieceCounter(dict):
 def _restore(step: dict[int, int], link: list[int], closed: list[int]) -> PieceCounter:
     counter = PieceCounter.__new__(PieceCounter)
     counter.next, counter.link, counter.closed = step, link, closed
+    counter.moves = Moves(step, link, closed)
     return counter
 
 
@@ -101,10 +122,9 @@ def with_token_counts(docs: DataFrame, vocabulary: str, text: str = "text") -> D
     executor once; its size doesn't depend on docs. Null and empty texts have 0.
     """
     counter = docs.sparkSession.sparkContext.broadcast(PieceCounter(read_ranks(vocabulary)))
-    split = regex.compile(SPLIT)
 
     def compute(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-        pieces = counter.value.__getitem__
-        return {"n_tokens": pa.array([sum(map(pieces, split.findall(t))) if t else 0 for t in batch.column(text).to_pylist()], pa.int64())}
+        count = counter.value.count_text
+        return {"n_tokens": pa.array([count(t) if t else 0 for t in batch.column(text).to_pylist()], pa.int64())}
 
     return with_text_columns(docs, "n_tokens long", compute, text)

@@ -20,11 +20,13 @@ LINE_PATTERN = r'^(\S+).*\[(.*?)\].*"(\w+)\s+([^\s]+)[^"]*"\s+(\d+)\s+(\S+)'
 # succeed; it accepts exactly the lines LINE_PATTERN accepts, with the same
 # groups. A shorter client token only matters if it stops at a '[' inside the
 # token, and a shorter target only if it stops at a '"'; runs followed by a
-# different character class never give back characters (possessive). Without
-# this, a long line with no closing quote costs time quadratic in its length:
-# seconds for one line of a few thousand characters.
+# different character class never give back characters (possessive). Whatever a
+# later ']' would allow after a '[', the first one allows too, so only that one is
+# tried. Without this, long lines with no closing quote, or with many brackets in
+# the URL, cost seconds each. Time still grows with the number of '[' times the
+# length of the line.
 _MATCH_PATTERN = (
-    r'^(\S+)(?=[\s\[]).*\[(.*?)\].*"(\w++)\s++([^\s]+)(?=[\s"])[^"]*+"\s++(\d++)\s++(\S++)'
+    r'^(\S+)(?=[\s\[]).*\[(?>(.*?)\]).*"(\w++)\s++([^\s]+)(?=[\s"])[^"]*+"\s++(\d++)\s++(\S++)'
 )
 
 # The grammar with the rest of the line consumed, so one regexp_replace can

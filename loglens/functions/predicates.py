@@ -27,7 +27,7 @@ def static_file_pattern(extensions: Sequence[str] = STATIC_EXTENSIONS) -> str:
     if not extensions:
         raise ValueError("at least one extension is required")
     alternatives = "|".join(e.lower() for e in extensions)
-    return r"(?i)\.(" + alternatives + r")($|\?)"
+    return r"(?i)\.(" + alternatives + r")(\z|\?)"
 
 
 def is_static_file(path: Column, extensions: Sequence[str] = STATIC_EXTENSIONS) -> Column:

@@ -1,11 +1,12 @@
 """Days whose traffic departs sharply from the usual level.
 
-For the whole site and for each busy non-file endpoint, every written day in
+For the whole site and for each non-file endpoint, every written day in
 the log's range gets a robust score: (requests - median) / (1.4826 * MAD),
 where median and MAD (median absolute deviation) run over all days of the
-range, days without requests counting as zero. The zero days are not
-materialised per endpoint; they enter the exact percentiles as one weighted
-value. Both scopes go through the same steps, keyed by (scope, path).
+range, days without requests counting as zero. The zero days enter the exact
+percentiles as one weighted value. They become rows only for endpoints where a
+day without requests would itself be flagged, so few are added. Both scopes go
+through the same steps, keyed by (scope, path).
 """
 
 from __future__ import annotations
@@ -21,22 +22,19 @@ from loglens.operators.filters import exclude_static_files
 
 MAD_SCALE = 1.4826
 SCORE_THRESHOLD = 3.5
-MIN_ENDPOINT_REQUESTS = 100
 
 
 def traffic_anomaly_days(
     df: DataFrame,
     threshold: float = SCORE_THRESHOLD,
-    min_endpoint_requests: int = MIN_ENDPOINT_REQUESTS,
     extensions: Sequence[str] = Q.STATIC_EXTENSIONS,
 ) -> DataFrame:
     """Flagged days: scope ('site' or 'endpoint'), path (NULL for the site),
     log_date, requests, baseline (the median), spread (scaled MAD, at least
     1), score and direction ('spike' or 'drop').
 
-    Endpoints need ``min_endpoint_requests`` rows in total. Site days without
-    any request can be flagged as drops; for endpoints only days with
-    requests are scored, zero days still shaping the baseline.
+    Every endpoint is judged on every day of the site's range, days without any
+    request included. The least spread of 1 keeps rarely used ones quiet.
     """
     day = P.log_date(F.col("timestamp"))
     dated = df.filter(day.isNotNull()).withColumn("log_date", day)
@@ -57,15 +55,9 @@ def traffic_anomaly_days(
     span = site.agg(F.min("log_date").alias("lo"), F.max("log_date").alias("hi"))
     total_days = span.select(F.datediff("hi", "lo") + 1).scalar()
 
-    presence = (
-        daily.groupBy("scope", "key")
-        .agg(F.count(F.lit(1)).alias("present_days"), F.sum("requests").alias("total"))
-        .filter((F.col("scope") == "site") | (F.col("total") >= min_endpoint_requests))
-    )
-    scored_keys = presence.select("scope", "key", "present_days")
-    kept = daily.join(scored_keys, ["scope", "key"], "left_semi")
-    values = kept.select("scope", "key", F.col("requests").cast("double").alias("v"), F.lit(1).cast("bigint").alias("w"))
-    zeros = scored_keys.select(
+    presence = daily.groupBy("scope", "key").agg(F.count(F.lit(1)).alias("present_days"))
+    values = daily.select("scope", "key", F.col("requests").cast("double").alias("v"), F.lit(1).cast("bigint").alias("w"))
+    zeros = presence.select(
         "scope", "key", F.lit(0.0).alias("v"), (total_days - F.col("present_days")).cast("bigint").alias("w")
     ).filter(F.col("w") > 0)
     weighted = values.unionByName(zeros)
@@ -80,14 +72,14 @@ def traffic_anomaly_days(
         "spread", F.greatest(F.col("_mad") * MAD_SCALE, F.lit(1.0))
     )
 
-    calendar = span.select(F.explode(F.sequence("lo", "hi")).alias("log_date"))
-    site_days = calendar.join(
-        site.select("log_date", "requests"), "log_date", "left"
-    ).select(
-        F.lit("site").alias("scope"), F.lit("").alias("key"), "log_date",
-        F.coalesce("requests", F.lit(0)).cast("bigint").alias("requests"),
+    calendar = F.sequence(span.select("lo").scalar(), span.select("hi").scalar())
+    steady = stats.filter(F.col("baseline") / F.col("spread") >= threshold)
+    quiet = (
+        steady.select("scope", "key", F.explode(calendar).alias("log_date"))
+        .join(daily, ["scope", "key", "log_date"], "left_anti")
+        .withColumn("requests", F.lit(0).cast("bigint"))
     )
-    candidates = site_days.unionByName(kept.filter(F.col("scope") == "endpoint"))
+    candidates = daily.unionByName(quiet)
     scored = candidates.join(stats, ["scope", "key"]).withColumn(
         "score", (F.col("requests") - F.col("baseline")) / F.col("spread")
     )

@@ -1,13 +1,10 @@
 """PageRank over a weighted directed graph held as DataFrames.
 
-Each iteration is one join of ranks with the out-edges on the source node and
-one group-by on the target node, all distributed; edges are partitioned by
-source once and reused. One Spark job per iteration computes the new ranks
-(kept in executor memory), the change from the last iteration and the rank
-mass of nodes without out-edges. Every few iterations the ranks are written
-as a reliable checkpoint in the session's checkpoint folder, so a lost
-executor costs at most that many iterations. Only two scalars per iteration
-reach the driver.
+Edges are partitioned by their source once and kept in memory and on disk, so no
+iteration shuffles them again. An iteration joins the ranks to the edges and adds
+up what flows into each node. Several iterations run as one Spark job, whose ranks
+are written to the session's checkpoint folder. Only one number per job, how much
+the ranks still change, reaches the driver.
 """
 
 from __future__ import annotations
@@ -18,7 +15,26 @@ from pyspark.sql import functions as F
 DAMPING = 0.85
 TOLERANCE = 1e-10
 MAX_ITERATIONS = 500
-CHECKPOINT_EVERY = 5
+ITERATIONS_PER_JOB = 8
+
+
+def outgoing_shares(nodes: DataFrame, edges: DataFrame, partitions: int) -> DataFrame:
+    """Edges src, dst, share, partitioned by src; shares of a source add up to 1.
+
+    Every node also has an edge of share 0 to itself, so that each one is reached.
+    """
+    total = edges.groupBy("src").agg(F.sum("weight").alias("total"))
+    shares = edges.join(total, "src").select("src", "dst", (F.col("weight") / F.col("total")).alias("share"))
+    selves = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("share"))
+    return shares.unionByName(selves).repartition(partitions, "src")
+
+
+def step(ranks: DataFrame, links: DataFrame, damping: float) -> DataFrame:
+    """One iteration: each node gets a fixed part and its share of what flows in."""
+    flows = ranks.join(links, ranks["node"] == links["src"]).select(
+        F.col("dst").alias("node"), (F.col("rank") * F.col("share")).alias("flow")
+    )
+    return flows.groupBy("node").agg((F.lit(1.0 - damping) + damping * F.sum("flow")).alias("rank"))
 
 
 def pagerank(
@@ -27,86 +43,33 @@ def pagerank(
     damping: float = DAMPING,
     tolerance: float = TOLERANCE,
     max_iterations: int = MAX_ITERATIONS,
-    checkpoint_every: int = CHECKPOINT_EVERY,
 ) -> DataFrame:
     """Stationary PageRank: node, rank.
 
-    ``nodes`` has a ``node`` column (every node once); ``edges`` has src,
-    dst, weight, with src and dst among the nodes. Teleport is uniform, and a
-    node without out-edges spreads its rank uniformly over all nodes, so the
-    ranks sum to 1. Iterates until the L1 change falls below ``tolerance``.
+    ``nodes`` has a ``node`` column (every node once); ``edges`` has src, dst,
+    weight, with src and dst among the nodes. Teleport is uniform, and a node
+    without out-edges spreads its rank uniformly over all nodes, so the ranks sum
+    to 1. That spreading only scales all ranks alike, so it is left out of the
+    iterations and made up for at the end. Raises an error if the ranks still
+    change by more than ``tolerance`` of their sum after ``max_iterations``.
     """
     spark = nodes.sparkSession
-    out_weight = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
-    links = (
-        edges.join(out_weight, "src")
-        .select("src", "dst", (F.col("weight") / F.col("_out")).alias("share"))
-        .repartition("src")
-        .checkpoint()
-    )
-    node_table = (
-        nodes.join(
-            out_weight.select(F.col("src").alias("node"), F.lit(False).alias("_has_out")), "node", "left"
-        )
-        .select("node", F.col("_has_out").isNull().alias("dangling"))
-        .repartition("node")
-        .checkpoint()
-    )
-    stats = node_table.agg(F.count(F.lit(1)), F.count(F.when(F.col("dangling"), F.lit(1)))).first()
-    n, dangling_nodes = stats[0], stats[1]
-    if n == 0:
-        return spark.createDataFrame([], "node string, rank double")
-    ranks = node_table.select("node", "dangling", F.lit(1.0 / n).alias("rank"))
-    dangling_mass = dangling_nodes / n
-    base = (1.0 - damping) / n
-    cached = None
-    for i in range(1, max_iterations + 1):
-        # One pass over the ranks: each rank row meets its out-links and
-        # emits its flow to every target plus itself (previous rank and
-        # dangling flag), so the new ranks read the old ones exactly once.
-        joined = ranks.join(links, ranks["node"] == links["src"], "left")
-        emitted = joined.select(
-            F.explode(
-                F.array(
-                    F.struct(
-                        F.col("dst").alias("node"),
-                        (F.col("rank") * F.col("share")).alias("flow"),
-                        F.lit(None).cast("double").alias("prev"),
-                        F.lit(None).cast("boolean").alias("dangling"),
-                    ),
-                    F.struct(
-                        F.col("node").alias("node"),
-                        F.lit(0.0).alias("flow"),
-                        F.col("rank").alias("prev"),
-                        F.col("dangling").alias("dangling"),
-                    ),
-                )
-            ).alias("e")
-        ).select("e.*").filter(F.col("node").isNotNull())
-        new_ranks = (
-            emitted.groupBy("node")
-            .agg(
-                F.sum("flow").alias("_in"),
-                F.max("prev").alias("_prev"),
-                F.max("dangling").alias("dangling"),
-            )
-            .select(
-                "node",
-                "dangling",
-                (base + damping * (F.col("_in") + dangling_mass / n)).alias("rank"),
-                "_prev",
-            )
-        )
-        new_ranks = new_ranks.checkpoint() if i % checkpoint_every == 0 else new_ranks.cache()
-        step = new_ranks.agg(
-            F.sum(F.abs(F.col("rank") - F.col("_prev"))).alias("change"),
-            F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0)).alias("mass"),
-        ).first()
-        if cached is not None:
-            cached.unpersist()
-        cached = new_ranks
-        ranks = new_ranks.select("node", "dangling", "rank")
-        dangling_mass = step["mass"]
-        if step["change"] is not None and step["change"] < tolerance:
-            break
-    return ranks.select("node", "rank")
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    links = outgoing_shares(nodes, edges, partitions).persist()
+    ranks = nodes.select("node", F.lit(1.0).alias("rank"))
+    try:
+        for _ in range(0, max_iterations, ITERATIONS_PER_JOB):
+            new = ranks
+            for _ in range(ITERATIONS_PER_JOB):
+                new = step(new, links, damping)
+            new = new.checkpoint()
+            change = new.join(ranks.withColumnRenamed("rank", "old"), "node").agg(
+                F.sum(F.abs(F.col("rank") - F.col("old"))) / F.sum("rank")
+            ).first()[0]
+            ranks = new
+            if change is None or change < tolerance:
+                total = ranks.agg(F.sum("rank")).scalar()
+                return ranks.select("node", (F.col("rank") / total).alias("rank"))
+    finally:
+        links.unpersist()
+    raise RuntimeError(f"ranks still change by {change:.3g} of their sum after {max_iterations} iterations")

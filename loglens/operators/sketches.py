@@ -6,20 +6,20 @@ shuffle, whatever the number of rows or of distinct values.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from loglens.functions import parsing as P
 
 # Relative standard deviation of the HyperLogLog++ estimates: 1% gives a
 # sketch of 2^14 registers and estimates well inside 5% of the exact count.
 DISTINCT_RSD = 0.01
-# Rank error of the quantile sketch: 1/10000 of the row count.
-PERCENTILE_ACCURACY = 10_000
+# Size parameter of the quantile sketches: rank errors stay near 0.4% of the rows.
+PERCENTILE_K = 800
+# Sketches are merged in so many groups before the last merge.
+MERGE_GROUPS = 256
 
 
 def approx_distinct_ips(df: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -44,86 +44,38 @@ def approx_daily_distinct_ips(df: DataFrame, rsd: float = DISTINCT_RSD) -> DataF
     )
 
 
-def approx_size_percentiles(
-    df: DataFrame,
-    quantiles: Sequence[float] = (0.5, 0.95, 0.99),
-    accuracy: int = PERCENTILE_ACCURACY,
-) -> DataFrame:
-    """Estimated size percentiles, each an actual size whose rank is within
-    n/accuracy of the exact one; NULL when no size is known."""
-    names = [f"p{round(q * 100):d}" for q in quantiles]
-    est = df.agg(F.percentile_approx("size", list(quantiles), accuracy).alias("q"))
-    return est.select(*[F.col("q")[i].cast("bigint").alias(n) for i, n in enumerate(names)])
-
-
-# Counters kept per task by the heavy-hitter summary. Each task's count of a
-# value is under-estimated by at most rows/(counters+1), so over all tasks the
-# error stays below n/(counters+1): 0.05% of all rows for 2000 counters.
-HEAVY_HITTER_COUNTERS = 2000
-
-_SUMMARY_SCHEMA = T.StructType(
-    [
-        T.StructField("ip", T.StringType()),
-        T.StructField("est", T.LongType()),
-        T.StructField("rows", T.LongType()),
-    ]
-)
-
-
-def misra_gries_summary(counters: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """A ``mapInPandas`` function giving the Misra-Gries summary of one
-    partition's ip values.
-
-    Counts are exact within the partition; keeping the ``counters`` largest
-    and subtracting the next largest count is the summary's reduce step, so
-    every kept estimate is at most rows/(counters+1) below the true count.
-    The function is a closure, so it travels to the executors by value.
+def approx_size_percentiles(df: DataFrame, quantiles: Sequence[float] = (0.5, 0.95, 0.99), k: int = PERCENTILE_K) -> DataFrame:
+    """Estimated size percentiles, each an actual size; NULL when no size is known.
+
+    Tasks merge their sketches in MERGE_GROUPS groups, and one task merges those, so
+    what the last task reads does not grow with the number of tasks.
     """
+    sizes = df.filter(F.col("size").isNotNull()).select("size", (F.spark_partition_id() % MERGE_GROUPS).alias("part"))
+    parts = sizes.groupBy("part").agg(F.expr(f"kll_sketch_agg_bigint(size, {k})").alias("sketch"))
+    whole = parts.agg(F.expr(f"kll_merge_agg_bigint(sketch, {k})").alias("sketch"), F.count(F.lit(1)).alias("parts"))
+    return whole.select(
+        *[F.expr(f"if(parts > 0, kll_sketch_get_quantile_bigint(sketch, {q}D), NULL)").alias(f"p{round(q * 100):d}") for q in quantiles]
+    )
 
-    def reduce(counts: pd.Series) -> pd.Series:
-        if len(counts) <= counters:
-            return counts.astype("int64")
-        ordered = counts.sort_values(ascending=False, kind="stable")
-        cut = ordered.iloc[counters]
-        kept = ordered.iloc[:counters] - cut
-        return kept[kept > 0].astype("int64")
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = None
-        rows = 0
-        for batch in batches:
-            rows += len(batch)
-            c = batch["ip"].value_counts(dropna=False)
-            counts = c if counts is None else counts.add(c, fill_value=0)
-            if len(counts) > 8 * counters:
-                counts = reduce(counts)
-        if counts is None or counts.empty:
-            return
-        counts = reduce(counts)
-        seen = [0] * len(counts)
-        if seen:
-            seen[0] = rows
-        yield pd.DataFrame(
-            {"ip": counts.index.astype(object), "est": counts.to_numpy(dtype="int64"), "rows": seen}
-        )
 
-    return summarise
+# Most clients reported, and the clients each summary keeps count of. Counts are
+# off by less than 1/3000 of all rows for 10,000 clients.
+HEAVY_HITTERS = 100
+HEAVY_HITTER_COUNTERS = 10_000
 
 
-def approx_heavy_hitter_ips(
-    df: DataFrame, share: float = 0.01, counters: int = HEAVY_HITTER_COUNTERS
-) -> DataFrame:
-    """Clients sending at least ``share`` of all rows, with estimated counts.
+def approx_heavy_hitter_ips(df: DataFrame, share: float = 0.01, counters: int = HEAVY_HITTER_COUNTERS) -> DataFrame:
+    """Clients sending at least ``share`` of all rows: ip, est_requests.
 
-    Each task summarises its rows in ``counters`` counters and counts them;
-    the summaries are written once and summed per ip across tasks. Every ip with at least share*n rows is
-    reported, and none below share*n - 2n/(counters+1); estimates are within
-    n/(counters+1) of the true counts.
+    At most 1/share clients can have that many. A client within the summary's
+    error of the threshold may be in or out.
     """
-    slack = 1.0 / (counters + 1)
-    summaries = (
-        df.select("ip").mapInPandas(misra_gries_summary(counters), schema=_SUMMARY_SCHEMA).checkpoint()
+    most = max(HEAVY_HITTERS, int(1 / share) + 1)
+    found = df.agg(
+        F.expr(f"approx_top_k(ip, {most}, {max(counters, most)})").alias("top"), F.count(F.lit(1)).alias("n")
+    )
+    return (
+        found.select("n", F.inline("top"))
+        .filter(F.col("count") >= share * F.col("n"))
+        .select(F.col("item").alias("ip"), F.col("count").alias("est_requests"))
     )
-    n = summaries.select(F.sum("rows")).scalar()
-    merged = summaries.groupBy("ip").agg(F.sum("est").alias("est_requests"))
-    return merged.filter(F.col("est_requests") >= n * (share - slack))

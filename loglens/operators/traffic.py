@@ -11,6 +11,7 @@ Shares divide by a scalar subquery rather than joining a total back in.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -318,15 +319,20 @@ def size_percentiles_exact(df: DataFrame, quantiles: Sequence[float] = (0.5, 0.9
     """Exact size percentiles: the value at position ceil(q*n) of the sorted
     non-NULL sizes; NULL when there are none.
 
-    ``percentile_disc`` keeps one counter per distinct size, not the rows.
+    Distinct sizes are counted and dealt out in ranges. The totals of the ranges
+    tell which range holds a position, and only there is the value looked up.
     """
-    names = [f"p{round(q * 100):d}" for q in quantiles]
-    return df.agg(
-        *[
-            F.expr(f"percentile_disc({q}) within group (order by size)").cast("bigint").alias(name)
-            for q, name in zip(quantiles, names)
-        ]
-    )
+    counted = df.filter(F.col("size").isNotNull()).groupBy("size").agg(F.count(F.lit(1)).alias("n"))
+    ranged = counted.repartitionByRange("size").withColumn("part", F.spark_partition_id()).checkpoint()
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = ranged.groupBy("part").agg(F.sum("n").alias("rows"))
+    parts = parts.select("part", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("rows_before"))
+    up_to = Window.partitionBy("part").orderBy("size").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = ranged.join(parts, "part").withColumn("last", F.col("rows_before") + F.sum("n").over(up_to))
+    total = ranged.agg(F.sum("n")).scalar()
+    at = {f"p{round(q * 100):d}": F.ceil(F.lit(Decimal(str(q))) * total) for q in quantiles}
+    holds = {name: (F.col("last") >= p) & (F.col("last") - F.col("n") < p) for name, p in at.items()}
+    return placed.agg(*[F.max(F.when(hit, F.col("size"))).cast("bigint").alias(name) for name, hit in holds.items()])
 
 
 def month_boundary_rows(df: DataFrame) -> DataFrame:

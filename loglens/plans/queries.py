@@ -226,10 +226,8 @@ def cache_parsed_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse all lines into the month-partitioned table; twice, to show that a
-    rerun leaves the same table."""
+    """Parse all lines into the month-partitioned table."""
     target = join_path(new_run_folder(spark, "ingest_access_log"), "requests")
-    ingest.ingest_access_log(log_lines(spark, data_dir), target)
     return ingest.ingest_access_log(log_lines(spark, data_dir), target)
 
 

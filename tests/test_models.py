@@ -85,12 +85,15 @@ def test_anomaly_days_flag_a_spike_and_a_drop(spark):
         ts = d.strftime("%d/%b/%Y") + ":10:00:00 +0000"
         rows += [("h", ts, "GET", "/api/cart", "200", 1)] * n
         rows += [("h", ts, "GET", "/steady", "200", 1)] * 10
+        rows += [("h", ts, "GET", "/new", "200", 1)] * (99 if i == 35 else 0)
     df = bronze_df(spark, rows)
-    flagged = {(r.scope, r.path, r.log_date, r.direction) for r in anomalies.traffic_anomaly_days(df, min_endpoint_requests=50).collect()}
+    flagged = {(r.scope, r.path, r.log_date, r.direction) for r in anomalies.traffic_anomaly_days(df).collect()}
     spike_day = start + timedelta(days=20)
     assert ("site", None, spike_day, "spike") in flagged
     assert ("endpoint", "/api/cart", spike_day, "spike") in flagged
     assert ("site", None, start + timedelta(days=30), "drop") in flagged
+    assert ("endpoint", "/api/cart", start + timedelta(days=30), "drop") in flagged
+    assert [d for _, p, d, _ in flagged if p == "/new"] == [start + timedelta(days=35)]
     assert not any(p == "/steady" for _, p, _, _ in flagged)
 
 

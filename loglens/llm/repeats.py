@@ -7,6 +7,8 @@ stands. Windows are counted exactly by super-k-mer partitioning:
   windows have equal minimisers, and neighbouring windows mostly share theirs.
 * Consecutive windows with one minimiser travel as one packed string to the
   minimiser's shard: about three times the text in all, not `window` times.
+  A task sends a string twice at most. Its other places are known to repeat then,
+  so a passage in very many texts doesn't pile up in one shard.
 * A shard sorts the hashes of its windows and compares the words of equal ones.
 
 The repeated word ranges then join their texts by digest. Equal texts share
@@ -32,6 +34,7 @@ MINIMISER_WORDS = 4
 #: Packed strings that a task gathers before it hands them on.
 FLUSH_BYTES = 48 << 20
 OWNER = np.dtype([("text", "S16"), ("word", "<i4")])
+RANGE = np.dtype([("text", "S16"), ("first", "<i4"), ("stop", "<i4")])
 
 
 def super_kmers(texts: pa.Array, window: int = WINDOW) -> Iterator[tuple[int, int, np.uint64, bytes]]:
@@ -99,6 +102,20 @@ def _windows(strings: list[bytes], lo: int, hi: int, window: int) -> tuple[np.nd
     return own + lo, (at - words.first[own]).astype(np.int32), (words.start[at] - offset).astype(np.int32), (words.end[at + window - 1] - offset).astype(np.int32), hashes
 
 
+def joined_ranges(owners: np.ndarray, string: np.ndarray, word: np.ndarray, window: int) -> np.ndarray:
+    """Word ranges of the texts that repeated windows cover; windows that start at consecutive words make one."""
+    order = np.lexsort((word, string))
+    string, word = string[order], word[order]
+    fresh = np.ones(len(word), bool)
+    fresh[1:] = (string[1:] != string[:-1]) | (word[1:] != word[:-1] + 1)
+    begin = np.flatnonzero(fresh)
+    end = np.append(begin[1:], len(word))[: len(begin)] - 1
+    ranges = np.empty(len(begin), RANGE)
+    owner = owners[string[begin]]
+    ranges["text"], ranges["first"], ranges["stop"] = owner["text"], owner["word"] + word[begin], owner["word"] + word[end] + window
+    return ranges
+
+
 def repeated_ranges(docs: DataFrame, text: str = "text", window: int = WINDOW) -> DataFrame:
     """Word ranges to remove: text_md5 (16 bytes), first, stop. Ranges of a text may overlap."""
     shards = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -106,11 +123,16 @@ def repeated_ranges(docs: DataFrame, text: str = "text", window: int = WINDOW) -
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         strings, owners, size = defaultdict(list), defaultdict(list), 0
         copies: Counter[bytes] = Counter()
+        sent: Counter[bytes] = Counter()
+        known = []  # ranges that surely repeat
 
         def flush() -> pa.RecordBatch:
             squeeze = zstandard.ZstdCompressor(level=1).compress
             rows = [(s, squeeze(b"\n".join(strings[s])), squeeze(np.array(owners[s], OWNER).tobytes())) for s in strings]
-            strings.clear(), owners.clear()
+            if known:
+                rows.append((int.from_bytes(known[0][0][:4]) % shards, None, squeeze(np.array(known, RANGE).tobytes())))
+            for gathered in (strings, owners, sent, known):
+                gathered.clear()
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.binary(), pa.binary()))], names=["shard", "packed", "owners"])
 
         for batch in slices(batches, text):
@@ -123,6 +145,10 @@ def repeated_ranges(docs: DataFrame, text: str = "text", window: int = WINDOW) -
                 if copies[k] <= 2:
                     rows.append(i)
             for row, word, least, packed in super_kmers(batch.column(0).take(pa.array(rows, pa.int64())), window):
+                sent[packed] += 1
+                if sent[packed] > 2:
+                    known.append((keys[rows[row]], word, word + packed.count(b" ") + 1))
+                    continue
                 shard = int(least) % shards
                 strings[shard].append(packed)
                 owners[shard].append((keys[rows[row]], word))
@@ -130,23 +156,19 @@ def repeated_ranges(docs: DataFrame, text: str = "text", window: int = WINDOW) -
             if size > FLUSH_BYTES:
                 yield flush()
                 size = 0
-        if strings:
+        if strings or known:
             yield flush()
 
     def find(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
         expand = zstandard.ZstdDecompressor().decompress
-        strings = [s for p in shard.column("packed") for s in expand(p.as_py()).split(b"\n")]
-        owners = np.concatenate([np.frombuffer(expand(o.as_py()), OWNER) for o in shard.column("owners")])
-        string, word = repeated_windows(strings, window)
-        order = np.lexsort((word, string))
-        string, word = string[order], word[order]
-        fresh = np.ones(len(word), bool)
-        fresh[1:] = (string[1:] != string[:-1]) | (word[1:] != word[:-1] + 1)
-        begin = np.flatnonzero(fresh)
-        end = np.append(begin[1:], len(word))[: len(begin)] - 1
-        owner = owners[string[begin]]
-        keys = pa.FixedSizeBinaryArray.from_buffers(pa.binary(16), len(owner), [None, pa.py_buffer(owner["text"].tobytes())])
-        return pa.table({"text_md5": keys.cast(pa.binary()), "first": pa.array(owner["word"] + word[begin], pa.int32()), "stop": pa.array(owner["word"] + word[end] + window, pa.int32())})
+        packed, sources = shard.column("packed").to_pylist(), shard.column("owners").to_pylist()
+        ranges = [np.frombuffer(expand(o), RANGE) for p, o in zip(packed, sources) if p is None]
+        if strings := [s for p in packed if p is not None for s in expand(p).split(b"\n")]:
+            owners = np.concatenate([np.frombuffer(expand(o), OWNER) for p, o in zip(packed, sources) if p is not None])
+            ranges.append(joined_ranges(owners, *repeated_windows(strings, window), window))
+        found = np.concatenate(ranges)
+        keys = pa.FixedSizeBinaryArray.from_buffers(pa.binary(16), len(found), [None, pa.py_buffer(found["text"].tobytes())])
+        return pa.table({"text_md5": keys.cast(pa.binary()), "first": pa.array(found["first"]), "stop": pa.array(found["stop"])})
 
     packed = docs.select(text).mapInArrow(pack, "shard long, packed binary, owners binary")
     return packed.groupBy("shard").applyInArrow(find, "text_md5 binary, first int, stop int")

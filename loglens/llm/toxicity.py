@@ -29,8 +29,8 @@ FILTERS = 8  # of each width
 WIDTHS = (1, 2, 3)
 EPOCHS = 6
 #: At most so many labelled texts are learned from, none with more words than MOST_WORDS.
-SAMPLE_ROWS = 12_000
-MOST_WORDS = 4_000
+SAMPLE_ROWS = 8_000
+MOST_WORDS = 2_000
 
 #: The most common words of the languages that have thresholds of their own.
 COMMON_WORDS = {
@@ -119,7 +119,9 @@ class Network:
 def surprise(buckets: np.ndarray, first: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Per bucket, how far its toxic texts exceed their expected number, in standard deviations."""
     text = np.repeat(np.arange(len(toxic)), np.diff(first))
-    seen = np.unique(text * np.int64(BUCKETS) + buckets)
+    seen = text * BUCKETS + buckets
+    seen.sort()
+    seen = seen[np.append(True, seen[1:] != seen[:-1])[: len(seen)]]
     text, bucket = seen // BUCKETS, seen % BUCKETS
     n, hits = np.bincount(bucket, minlength=BUCKETS), np.bincount(bucket, toxic[text], BUCKETS)
     expected = n * (toxic.sum() / max(1, len(toxic)))
@@ -236,11 +238,17 @@ def train(docs: DataFrame, labels: DataFrame) -> Network:
 
     joined = docs.select("doc_id", "text").join(F.broadcast(few), "doc_id").select("doc_id", "toxic", "text")
     found = with_text_columns(joined, "words array<int>, stems array<int>", compute).drop("text").where(F.size("words") <= MOST_WORDS)
-    rows = found.limit(SAMPLE_ROWS).toArrow().sort_by("doc_id").combine_chunks()
+    return fit(*_collected(found.limit(SAMPLE_ROWS)))
+
+
+def _collected(examples: DataFrame) -> tuple[Texts, np.ndarray]:
+    """Examples in order of their ids, as plain arrays, so that the table they came in can go."""
+    rows = examples.toArrow()
     words, stems = (rows.column(c).combine_chunks() for c in ("words", "stems"))
-    sizes = np.diff(words.offsets.to_numpy())
-    texts = Texts(words.flatten().to_numpy(), stems.flatten().to_numpy(), np.concatenate([[0], np.cumsum(sizes)]))
-    return fit(texts, rows.column("toxic").to_numpy().astype(float))
+    first = np.concatenate([[0], np.cumsum(np.diff(words.offsets.to_numpy()))])
+    texts = Texts(words.flatten().to_numpy(), stems.flatten().to_numpy(), first)
+    order = np.argsort(rows.column("doc_id").to_numpy(), kind="stable")
+    return texts.take(order), rows.column("toxic").to_numpy()[order].astype(float)
 
 
 def with_toxicity(docs: DataFrame, network: Network, text: str = "text") -> DataFrame:

@@ -417,3 +417,28 @@ def referer_hosts_per_month(df: DataFrame, k: int = 10) -> DataFrame:
     return top_k_per_group(counts, "load_month", "referer_host", "requests", k).select(
         "load_month", "rank", "referer_host", "requests"
     )
+
+
+def error_burst_minutes(df: DataFrame, deviations: float = 3.0, least_spread: float = 1.0) -> DataFrame:
+    """UTC minutes with more server errors than a server's trailing hour explains.
+
+    Columns: server (log_file up to its first '/'), minute, errors, baseline. The
+    baseline is the mean of the 60 minutes before, those without errors counting as
+    0. A minute is listed if its errors exceed that by more than ``deviations``
+    standard deviations, taken as at least ``least_spread``. Only minutes with
+    errors can be, so no others become rows.
+    """
+    failed = df.filter(Q.in_range(F.col("status"), Q.SERVER_ERROR_RANGE) & F.col("event_time").isNotNull())
+    minutes = failed.groupBy(
+        F.substring_index("log_file", "/", 1).alias("server"),
+        F.floor(F.unix_seconds("event_time") / 60).alias("m"),
+    ).agg(F.count(F.lit(1)).alias("errors"))
+    hour = Window.partitionBy("server").orderBy("m").rangeBetween(-60, -1)
+    total = F.coalesce(F.sum("errors").over(hour), F.lit(0))
+    squares = F.coalesce(F.sum(F.col("errors") * F.col("errors")).over(hour), F.lit(0))
+    spread = F.sqrt(60 * squares - total * total) / 60
+    return (
+        minutes.select("server", F.timestamp_seconds(F.col("m") * 60).alias("minute"), "errors", (total / 60).alias("baseline"), spread.alias("spread"))
+        .filter(F.col("errors") > F.col("baseline") + deviations * F.greatest("spread", F.lit(least_spread)))
+        .drop("spread")
+    )

@@ -19,9 +19,10 @@ from pyspark.sql import types as T
 
 from loglens.operators.metrics import access_log_report
 from loglens.operators.parse import stored_columns, to_requests
+from loglens.operators.pseudonyms import with_pseudonyms
 from loglens.operators.validate import require_non_empty
 from loglens.schema import PARTITION_COLUMN, REPORT_SCHEMA, STORED_SCHEMA
-from loglens.sources.logs import read_log_lines, read_stored_requests
+from loglens.sources.logs import read_log_lines, read_stored_requests, read_text_log
 from loglens.sources.storage import join_path
 from loglens.sources.tables import append_table, overwrite_table, write_partitioned
 
@@ -174,3 +175,17 @@ def ingest_and_report(
     stored = ingest_access_log(lines, table_path)
     overwrite_table(access_log_report(stored), report_path)
     return spark.read.schema(REPORT_SCHEMA).parquet(report_path)
+
+
+def text_log_to_report(spark: SparkSession, text_path: str, table_path: str, report_path: str) -> DataFrame:
+    """Read a plain-text log (a file or a folder of files), store its requests as
+    the month-partitioned table, and save the six standard answers. A missing or
+    empty log is an error before anything is written."""
+    return ingest_and_report(read_text_log(spark, text_path), table_path, report_path)
+
+
+def export_pseudonymised(requests: DataFrame, target: str, key: str) -> DataFrame:
+    """Write requests with pseudonyms for addresses, partitioned by month, and read them back."""
+    copy = with_pseudonyms(requests, key)
+    write_partitioned(copy, target)
+    return requests.sparkSession.read.schema(copy.schema).parquet(target).select(copy.columns)

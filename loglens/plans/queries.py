@@ -38,15 +38,11 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw lines, spread over the session's cores when the files split into
-    fewer tasks than that."""
-    lines = logs.read_log_lines(spark, table_path(data_dir, "log_lines"))
-    return logs.spread(lines, spark.sparkContext.defaultParallelism)
+    return logs.read_log_lines(spark, table_path(data_dir, "log_lines"))
 
 
 def reload_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = logs.read_log_lines(spark, table_path(data_dir, "reload_lines"))
-    return logs.spread(lines, spark.sparkContext.defaultParallelism)
+    return logs.read_log_lines(spark, table_path(data_dir, "reload_lines"))
 
 
 def bronze(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -387,6 +383,13 @@ def referer_hosts_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.referer_hosts_per_month(stored_rows(spark, data_dir, carry=("value",)))
 
 
+def error_burst_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minutes in which an edge server's errors leap above its trailing hour."""
+    july = logs.read_log_lines(spark, table_path(data_dir, "july_lines"))
+    lines = log_lines(spark, data_dir).unionByName(july)
+    return traffic.error_burst_minutes(parse.to_requests(lines, carry=("log_file",)))
+
+
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.late_arrival_report(stored_rows(spark, data_dir, carry=("received_at",)))
 

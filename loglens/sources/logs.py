@@ -14,21 +14,14 @@ from pyspark.sql import functions as F
 from loglens.schema import BRONZE_SCHEMA, CLIENT_LABELS_SCHEMA, LOG_LINES_SCHEMA, STORED_SCHEMA
 
 
+FILE_FORMATS = ("parquet", "orc", "json", "csv", "avro")
+
+
 def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
     """Raw lines stored as Parquet: log_file, line_no, received_at, value."""
     return spark.read.schema(LOG_LINES_SCHEMA).parquet(path)
 
 
-def spread(df: DataFrame, min_partitions: int) -> DataFrame:
-    """Spread rows round-robin over ``min_partitions`` tasks when the scan
-    yields fewer splits than that (a few large row groups), so the CPU-heavy
-    parse uses every core. Inputs that already split widely are left alone,
-    with no shuffle."""
-    if df.rdd.getNumPartitions() < min_partitions:
-        return df.repartition(min_partitions)
-    return df
-
-
 def log_text_scan(spark: SparkSession, path: str) -> DataFrame:
     """Raw lines exactly as delivered, one row per line: log_file, line_no,
     value. No trimming, no case or Unicode change; blank lines stay ''."""
@@ -72,7 +65,10 @@ def read_stored_requests(
     written, and as NULL for the NULL-month partition. With ``months`` only
     those partitions are listed and read (NULL is never among them).
     """
-    df = spark.read.format(fmt).schema(STORED_SCHEMA).load(path)
+    reader = spark.read.format(fmt)
+    if fmt in FILE_FORMATS:  # table formats know their schema and refuse another
+        reader = reader.schema(STORED_SCHEMA)
+    df = reader.load(path)
     if months is not None:
         df = df.filter(F.col("load_month").isin(list(months)))
     return df.select(*STORED_SCHEMA.fieldNames())

@@ -35,8 +35,6 @@ from loglens.operators.parse import stored_columns, to_requests
 from loglens.operators.quality import RAW_COLUMNS, problem_of
 from loglens.schema import LOG_LINES_SCHEMA, PARTITION_COLUMN
 
-DEFAULT_LATENESS = "10 minutes"
-
 
 def read_line_stream(
     spark: SparkSession, landing_path: str, max_files_per_trigger: int | None = None
@@ -215,7 +213,7 @@ def stream_requests_per_minute(
     lines: DataFrame,
     sink_path: str,
     checkpoint_path: str,
-    lateness: str = DEFAULT_LATENESS,
+    lateness: str,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Requests per event-time minute; a minute is written once the watermark
@@ -243,8 +241,8 @@ def stream_sessions(
     lines: DataFrame,
     sink_path: str,
     checkpoint_path: str,
+    lateness: str,
     gap: str = "30 minutes",
-    lateness: str = DEFAULT_LATENESS,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Visits per client, split by ``gap`` of inactivity: a visit is written

@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import os
 import tempfile
+from datetime import timedelta
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -70,23 +72,32 @@ def test_stream_weekday_errors_and_bytes(spark, scratch, lines):
     assert tuple(spark.read.parquet(out).first()) == tuple(metrics.byte_stats(to_requests(lines)).first())
 
 
-def test_stream_minutes_with_watermark(spark, scratch, lines):
-    out = _replay(spark, scratch, lines, jobs.stream_requests_per_minute)
-    got = spark.read.parquet(out)
-    exact = to_requests(lines).filter(F.col("event_time").isNotNull()).groupBy(
-        F.window("event_time", "1 minute").start.alias("minute_start")
-    ).count()
-    exact_counts = {r.minute_start: r["count"] for r in exact.collect()}
-    for r in got.collect():
-        assert r.requests <= exact_counts[r.minute_start]
-    assert got.agg(F.sum("requests")).first()[0] <= sum(exact_counts.values())
+LATENESS = timedelta(days=21)
 
 
-def test_stream_sessions_close_behind_the_watermark(spark, scratch, lines):
-    out = _replay(spark, scratch, lines, jobs.stream_sessions)
-    got = spark.read.parquet(out).collect()
-    assert got and all(r.session_start <= r.session_end and r.requests >= 1 for r in got)
-    assert len({(r.ip, r.session_start) for r in got}) == len(got)
+def _watermark(rows):
+    """The latest event time less the lateness, as naive UTC."""
+    return rows.agg(F.max("event_time")).first()[0] - LATENESS
+
+
+def test_every_minute_behind_the_watermark_is_complete(spark, scratch, lines):
+    start = partial(jobs.stream_requests_per_minute, lateness="21 days")
+    got = {r.minute_start: r.requests for r in spark.read.parquet(_replay(spark, scratch, lines, start)).collect()}
+    rows = to_requests(lines).filter(F.col("event_time").isNotNull())
+    minutes = rows.groupBy(F.window("event_time", "1 minute").alias("w")).count().select("w.start", "w.end", "count")
+    mark = _watermark(rows)
+    closed = {r.start: r["count"] for r in minutes.collect() if r.end <= mark}
+    assert closed and got == closed
+
+
+def test_every_visit_behind_the_watermark_is_complete(spark, scratch, lines):
+    start = partial(jobs.stream_sessions, lateness="21 days")
+    got = spark.read.parquet(_replay(spark, scratch, lines, start))
+    rows = to_requests(lines).filter(F.col("is_parsed") & (F.col("ip") != "") & F.col("event_time").isNotNull())
+    visits = rows.groupBy("ip", F.session_window("event_time", "30 minutes").alias("w")).agg(F.count("*").alias("n"), F.min("event_time").alias("first"))
+    mark = _watermark(rows)
+    closed = {(r.ip, r[1], r.n) for r in visits.select("ip", "first", "n", "w.end").collect() if r.end <= mark}
+    assert closed and {(r.ip, r.session_start, r.requests) for r in got.collect()} == closed
 
 
 def test_stream_ingest_survives_a_stop_mid_run(spark, scratch, lines):

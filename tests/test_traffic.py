@@ -381,3 +381,21 @@ def test_referer_hosts_per_month(spark, lines):
     got = {(r.load_month, r.rank): (r.referer_host, r.requests)
            for r in traffic.referer_hosts_per_month(to_requests(lines, carry=("value",))).collect()}
     assert got == exp and got
+
+
+def test_error_burst_minutes_match_brute_force(spark, mid_dir):
+    from statistics import fmean, pstdev
+
+    lines = read_log_lines(spark, f"{mid_dir}/july_lines.parquet")
+    rows = to_requests(lines, carry=("log_file",))
+    counts = {}
+    for r in rows.where("status between 500 and 599 and event_time is not null").selectExpr("log_file", "unix_seconds(event_time) div 60 m").collect():
+        at = (r.log_file.split("/")[0], r.m)
+        counts[at] = counts.get(at, 0) + 1
+    want = set()
+    for (server, minute), errors in counts.items():
+        hour = [counts.get((server, minute - k), 0) for k in range(1, 61)]
+        if errors > fmean(hour) + 1.5 * max(pstdev(hour), 0.1):
+            want.add((server, minute, errors))
+    found = traffic.error_burst_minutes(rows, deviations=1.5, least_spread=0.1).selectExpr("server", "unix_seconds(minute) div 60 m", "errors")
+    assert want and {tuple(r) for r in found.collect()} == want

@@ -8,10 +8,12 @@ A detection inside a longer one, or equal to one of an upper rule, is dropped.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import defaultdict
 from dataclasses import dataclass
 from functools import cache
 from importlib.resources import files
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -50,11 +52,12 @@ def detections(words: list[str]) -> list[Detection]:
     if not keywords:
         return []
     text = " ".join(words)
+    starts = list(accumulate((len(word) + 1 for word in words), initial=0))
     found = []
     for keyword in keywords:
         for rule, label, pattern in table[keyword]:
             for match in pattern.finditer(text):
-                first = text.count(" ", 0, match.start())
+                first = bisect_left(starts, match.start())
                 found.append(Detection(first, first + match[0].count(" ") + 1, rule, label))
     return uncovered(found)
 

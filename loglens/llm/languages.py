@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
@@ -9,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglens.llm.words import byte_buffers, with_text_columns
+from loglens.llm.words import byte_buffers, slices, with_text_columns
 
 BUCKETS = 1 << 16
 LONGEST = 3
@@ -56,11 +58,21 @@ def grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(found), np.concatenate(owners)
 
 
-def fit(texts: pa.Array, languages: np.ndarray, n_languages: int) -> np.ndarray:
+def gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From batches of text and lang: one row per language with how often each bucket occurs."""
+    counts = defaultdict(lambda: np.zeros(BUCKETS, np.int64))
+    for batch in slices(batches):
+        bucket, text = grams(batch.column("text"))
+        langs = np.array(batch.column("lang").to_pylist(), object)
+        for lang in sorted(set(langs)):
+            counts[lang] += np.bincount(bucket[(langs == lang)[text]], minlength=BUCKETS)
+    for lang, found in counts.items():
+        yield pa.RecordBatch.from_pydict({"lang": [lang], "counts": [found.tobytes()]})
+
+
+def log_chances(counts: np.ndarray) -> np.ndarray:
     """Log-probabilities of each bucket by language; all languages are equally likely beforehand."""
-    bucket, text = grams(texts)
-    counts = np.bincount(bucket.astype(np.int64) * n_languages + languages[text], minlength=BUCKETS * n_languages).reshape(BUCKETS, n_languages) + 0.1
-    return np.log(counts / counts.sum(0)).astype(np.float32)
+    return np.log((counts + 0.1) / (counts + 0.1).sum(0)).astype(np.float32)
 
 
 def scores(texts: pa.Array, model: np.ndarray) -> np.ndarray:
@@ -75,20 +87,20 @@ def train(examples: DataFrame) -> tuple[list[str], np.ndarray]:
     """Languages and log-probabilities from examples (text, lang, key).
 
     At most MOST_LANGUAGES, the most frequent, are learned. Each gives about
-    ROWS_PER_LANGUAGE texts, picked by a hash of key, so the driver's share is
-    bounded however large the corpus.
+    ROWS_PER_LANGUAGE texts, picked by a hash of key. Tasks count their n-grams, so
+    the driver receives one row of BUCKETS counts for each language and no texts.
     """
     known = examples.where("lang is not null")
-    counts = {r[0]: r[1] for r in known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES).collect()}
-    if not counts:
+    sizes = {r[0]: r[1] for r in known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES).collect()}
+    if not sizes:
         return [], np.zeros((BUCKETS, 0), np.float32)
-    share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, ROWS_PER_LANGUAGE / n))])
+    share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, ROWS_PER_LANGUAGE / n))])
     picked = known.where(F.pmod(F.xxhash64("key"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
-    sample = picked.where(F.length("text") <= MOST_CHARS).select("text", "lang").limit(2 * ROWS_PER_LANGUAGE * len(counts)).toArrow()
-    names = sorted(counts)
-    index = {lang: i for i, lang in enumerate(names)}
-    langs = np.array([index[x] for x in sample.column("lang").to_pylist()], np.int64)
-    return names, fit(pa.array(sample.column("text").to_pylist(), pa.large_string()), langs, len(names))
+    sample = picked.where(F.length("text") <= MOST_CHARS).select("text", "lang").repartition("lang")
+    rows = sorted(sample.mapInArrow(gram_counts, "lang string, counts binary").collect())
+    if not rows:
+        return [], np.zeros((BUCKETS, 0), np.float32)
+    return [r.lang for r in rows], log_chances(np.stack([np.frombuffer(r.counts, np.int64) for r in rows], 1))
 
 
 def with_language(docs: DataFrame, model: tuple[list[str], np.ndarray], text: str = "text") -> DataFrame:

@@ -33,7 +33,8 @@ def test_learns_two_languages_and_marks_texts_without_letters(spark):
 def test_scores_equal_plain_naive_bayes():
     texts = ["Der Hund, der", "le chien", "xx"]
     bucket, text = languages.grams(pa.array(texts))
-    model = languages.fit(pa.array(texts[:2]), np.array([0, 1]), 2)
+    counted = languages.gram_counts(iter([pa.RecordBatch.from_pydict({"text": texts[:2], "lang": ["de", "fr"]})]))
+    model = languages.log_chances(np.stack([np.frombuffer(x["counts"][0].as_py(), np.int64) for x in counted], 1))
     plain = np.array([[model[b, k] for b in bucket[text == 0]] for k in (0, 1)], float).sum(1)
     want = np.exp(plain - plain.max())
     assert languages.scores(pa.array(texts), model)[0] == pytest.approx(want / want.sum())

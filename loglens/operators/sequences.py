@@ -3,11 +3,9 @@
 Both need each client's rows in time order, and one client (an uptime
 monitor, a crawler) can hold a large share of all rows. A window partitioned
 by client alone would send all of that client's rows through one task. So
-clients with many rows are first cut into consecutive time slices of a
-bounded number of rows; windows run per (client, slice), and a small summary
-with one row per slice carries the state across slice boundaries. Ordinary
-clients stay one slice. The table of split clients has at most
-``max_split_keys`` rows by construction, so it is broadcast.
+every client's rows are cut into time slices of a fixed length. Windows run per
+(client, slice), and a small summary with one row per slice carries the state
+across slice boundaries.
 """
 
 from __future__ import annotations
@@ -19,44 +17,15 @@ from pyspark.sql import functions as F
 
 SLICE = "_slice"
 
-# Rows per slice of a split client, and the most clients that are split.
-TARGET_SLICE_ROWS = 1_000_000
-MAX_SPLIT_KEYS = 100_000
+SLICE_SECONDS = 3600
 
 
-def slice_hot_keys(
-    df: DataFrame,
-    key: str,
-    time_col: str,
-    target_rows: int = TARGET_SLICE_ROWS,
-    max_split_keys: int = MAX_SPLIT_KEYS,
-) -> DataFrame:
-    """Add a ``_slice`` column: 0 for ordinary keys; for a key with more than
-    ``target_rows`` rows (or more than a 1/max_split_keys share of all rows),
-    the index of an equal-width time slice holding about target_rows rows.
+def with_slice(df: DataFrame, time_col: str, seconds: int = SLICE_SECONDS) -> DataFrame:
+    """Add ``_slice``, the number of the row's time slice, counted from 1970.
 
-    ``time_col`` must not be NULL. Slices follow time order, so ordering by
-    (slice, time) within a key is ordering by time.
+    Ordering by (slice, time) is ordering by time. ``time_col`` must not be NULL.
     """
-    micros = F.unix_micros(F.col(time_col))
-    total = df.select(F.count(F.lit(1))).scalar()
-    threshold = F.greatest(F.lit(target_rows).cast("double"), total / max_split_keys)
-    hot = (
-        df.groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_n"), F.min(micros).alias("_lo"), F.max(micros).alias("_hi"))
-        .filter(F.col("_n") > threshold)
-        .select(
-            key,
-            "_lo",
-            F.greatest(
-                F.lit(1).cast("bigint"),
-                F.ceil((F.col("_hi") - F.col("_lo") + 1) * target_rows / F.col("_n")),
-            ).alias("_width"),
-        )
-    )
-    sliced = df.join(F.broadcast(hot), key, "left")
-    slice_no = F.coalesce(F.floor((micros - F.col("_lo")) / F.col("_width")), F.lit(0)).cast("bigint")
-    return sliced.withColumn(SLICE, slice_no).drop("_lo", "_width")
+    return df.withColumn(SLICE, F.floor(F.unix_micros(F.col(time_col)) / (seconds * 1_000_000)))
 
 
 def _previous_slice(key: str) -> Window:
@@ -69,7 +38,7 @@ def previous_in_sequence(
     """Add ``prev_<v>`` for each value column: its value on the previous row
     of the same key in ``order`` (NULL on the key's first row).
 
-    Needs the ``_slice`` column of :func:`slice_hot_keys`. The first row of a
+    Needs the ``_slice`` column of :func:`with_slice`. The first row of a
     slice takes the last row of the key's previous non-empty slice.
     """
     within = Window.partitionBy(key, SLICE).orderBy(*order)
@@ -99,8 +68,7 @@ def session_rows(
     time_col: str = "event_time",
     tiebreak: Sequence[str] = ("log_file", "line_no"),
     gap_seconds: int = 1800,
-    target_rows: int = TARGET_SLICE_ROWS,
-    max_split_keys: int = MAX_SPLIT_KEYS,
+    slice_seconds: int = SLICE_SECONDS,
 ) -> DataFrame:
     """Every row with ``session_start``: the first time of its visit.
 
@@ -110,7 +78,7 @@ def session_rows(
     """
     gap = gap_seconds * 1_000_000
     order = [time_col, *tiebreak]
-    rows = slice_hot_keys(df, key, time_col, target_rows, max_split_keys)
+    rows = with_slice(df, time_col, slice_seconds)
     within = Window.partitionBy(key, SLICE).orderBy(*order)
     running = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     t = F.col(time_col)
@@ -188,11 +156,11 @@ def transition_edges(
     time_col: str = "event_time",
     tiebreak: Sequence[str] = ("log_file", "line_no"),
     node: str = "path",
-    **kwargs,
+    slice_seconds: int = SLICE_SECONDS,
 ) -> DataFrame:
     """Weighted edges between consecutive ``node`` values of each key in
     time order: src, dst, weight. Self-edges are kept."""
-    rows = slice_hot_keys(df, key, time_col, **kwargs)
+    rows = with_slice(df, time_col, slice_seconds)
     rows = previous_in_sequence(rows, key, [time_col, *tiebreak], [node])
     return (
         rows.filter(F.col(f"prev_{node}").isNotNull())

@@ -9,6 +9,8 @@ folder and return what they read back.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -438,14 +440,20 @@ def approx_heavy_hitter_ips(spark: SparkSession, data_dir: str) -> DataFrame:
 # Client sequences, graphs and models.
 
 
-def sequence_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parsed rows with a client, a time and the line position, written once
-    to the checkpoint folder so that the several passes of the sequence jobs
-    do not parse the lines again."""
+def sequence_rows(
+    spark: SparkSession, data_dir: str, keep: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """Parsed rows with a client, a time and the line position, and those
+    that ``keep`` leaves. Written once as Parquet, so that the several passes
+    of the sequence jobs read only their columns and parse no line again."""
     rows = stored_rows(spark, data_dir, carry=("log_file", "line_no")).filter(
         F.col("is_parsed") & (F.col("ip") != "") & F.col("event_time").isNotNull()
     )
-    return rows.select("ip", "event_time", "log_file", "line_no", "path", "size", "is_parsed").checkpoint()
+    rows = keep(rows) if keep else rows
+    rows = rows.select("ip", "event_time", "log_file", "line_no", "path", "size", "is_parsed")
+    folder = new_run_folder(spark, "sequence-rows")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def sessionize_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -458,7 +466,7 @@ def session_summary_by_ip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def endpoint_transition_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank of kept paths over clients' consecutive page requests."""
-    rows = filters.exclude_static_files(sequence_rows(spark, data_dir)).checkpoint()
+    rows = sequence_rows(spark, data_dir, filters.exclude_static_files)
     nodes = rows.select(F.col("path").alias("node")).distinct()
     edges = sequences.transition_edges(rows)
     return graph.pagerank(nodes, edges).select(F.col("node").alias("path"), "rank")

@@ -1,5 +1,5 @@
-"""Visits and consecutive-page edges against brute force, with busy clients
-split into time slices."""
+"""Visits and consecutive-page edges against brute force, over time slices of
+several lengths."""
 
 from __future__ import annotations
 
@@ -51,9 +51,9 @@ def odd_rows(spark, odd_dir):
     return rows.cache()
 
 
-@pytest.mark.parametrize("target_rows", [50, 1_000_000])
-def test_sessions_match_brute_force(spark, odd_rows, target_rows):
-    got = sequences.sessionize_requests(odd_rows, target_rows=target_rows).collect()
+@pytest.mark.parametrize("slice_seconds", [600, 3600, 10**9])
+def test_sessions_match_brute_force(spark, odd_rows, slice_seconds):
+    got = sequences.sessionize_requests(odd_rows, slice_seconds=slice_seconds).collect()
     expected = _brute_sessions([r.asDict() for r in odd_rows.collect()])
     actual = {
         (r.ip, r.session_start): (r.session_end, r.requests, r.distinct_paths, r.bytes) for r in got
@@ -62,27 +62,39 @@ def test_sessions_match_brute_force(spark, odd_rows, target_rows):
     assert actual == expected
 
 
-def test_hot_client_is_split_into_slices(spark, odd_rows):
-    sliced = sequences.slice_hot_keys(odd_rows, "ip", "event_time", target_rows=50)
+def test_busy_client_is_split_into_slices(spark, odd_rows):
+    sliced = sequences.with_slice(odd_rows, "event_time")
     per_ip = sliced.groupBy("ip").agg(F.countDistinct(sequences.SLICE).alias("slices"), F.count("*").alias("n"))
-    hot = per_ip.orderBy(F.desc("n")).first()
-    assert hot.slices > 10
-    assert sliced.groupBy("ip", sequences.SLICE).count().agg(F.max("count")).first()[0] < hot.n / 5
+    busiest = per_ip.orderBy(F.desc("n")).first()
+    assert busiest.slices > 10
+    assert sliced.groupBy("ip", sequences.SLICE).count().agg(F.max("count")).first()[0] < busiest.n / 5
+
+
+ROW = "ip string, event_time timestamp, log_file string, line_no bigint, path string, size bigint, is_parsed boolean"
+
+
+def test_client_that_sends_most_rows_in_one_minute(spark):
+    t0 = datetime(2024, 3, 4, 10, 59, 30)
+    times = [t0 + timedelta(milliseconds=66 * i) for i in range(900)] + [t0 + timedelta(minutes=7 * i * i) for i in range(1, 100)]
+    rows = [("burst", t, "f", i, f"/p{i % 7}", i, True) for i, t in enumerate(times)]
+    df = spark.createDataFrame(rows, ROW)
+    got = {(r.ip, r.session_start): (r.session_end, r.requests, r.distinct_paths, r.bytes) for r in sequences.sessionize_requests(df).collect()}
+    assert got == _brute_sessions([r.asDict() for r in df.collect()])
+    edges = Counter((a[4], b[4]) for a, b in zip(rows, rows[1:]))
+    assert {(r.src, r.dst): r.weight for r in sequences.transition_edges(df).collect()} == dict(edges)
 
 
 def test_exact_gap_stays_in_one_visit(spark):
     t0 = datetime(2024, 3, 4, 10, 0, 0)
     times = [t0, t0 + GAP, t0 + GAP + GAP + timedelta(seconds=1), t0 + GAP + GAP + timedelta(seconds=1)]
     rows = [("h", t, "f", i, "/p", 1, True) for i, t in enumerate(times)]
-    df = spark.createDataFrame(
-        rows, "ip string, event_time timestamp, log_file string, line_no bigint, path string, size bigint, is_parsed boolean"
-    )
-    got = sorted(tuple(r) for r in sequences.sessionize_requests(df, target_rows=1).collect())
+    df = spark.createDataFrame(rows, ROW)
+    got = sorted(tuple(r) for r in sequences.sessionize_requests(df, slice_seconds=1).collect())
     assert got == [("h", t0, t0 + GAP, 2, 1, 2), ("h", times[2], times[2], 2, 1, 2)]
 
 
 def test_session_summary(spark, odd_rows):
-    summary = {r.ip: r for r in sequences.session_summary_by_ip(odd_rows, target_rows=50).collect()}
+    summary = {r.ip: r for r in sequences.session_summary_by_ip(odd_rows, slice_seconds=600).collect()}
     expected = _brute_sessions([r.asDict() for r in odd_rows.collect()])
     per_ip = defaultdict(list)
     for (ip, start), (end, n, _, _) in expected.items():
@@ -95,7 +107,7 @@ def test_session_summary(spark, odd_rows):
 
 
 def test_transition_edges_match_brute_force(spark, odd_rows):
-    got = {(r.src, r.dst): r.weight for r in sequences.transition_edges(odd_rows, target_rows=50).collect()}
+    got = {(r.src, r.dst): r.weight for r in sequences.transition_edges(odd_rows, slice_seconds=600).collect()}
     by_ip = defaultdict(list)
     for r in odd_rows.collect():
         by_ip[r.ip].append(r)

@@ -1,14 +1,15 @@
 """Per-client behaviour features, behaviour clusters and a bot classifier.
 
-Features come from one read of the parsed lines and two group-bys, both
-partially aggregated, so a busy client costs one row per task; Spark ML then
-fits the models on the executors: k-means for clusters, a random forest for
-bots.
+Features come from partially aggregated group-bys, so a busy client costs one row
+per task; Spark ML then fits the models on the executors: k-means for clusters, a
+random forest for bots and for labels that no longer fit.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from functools import reduce
+
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -44,68 +45,51 @@ FEATURES = (
 )
 
 
-def client_features(lines: DataFrame) -> DataFrame:
-    """One row per client (ip not '') of parsed lines, with numeric features
-    of volume, timing, status mix, paths and user agents.
+def client_rows(lines: DataFrame) -> DataFrame:
+    """The columns that client features need, of parsed lines with a client.
 
-    ``lines`` holds the parsed request columns plus the raw ``value``. The
-    lines are read once: a first group-by per (client, path) keeps additive
-    counts and HyperLogLog sketches of hours and agents, and a second, small
-    group-by rolls them up per client.
+    ``lines`` holds the parsed request columns plus the raw ``value``. Store the
+    result before ``client_features``, which reads it several times.
     """
-    rows = lines.filter(F.col("is_parsed") & (F.col("ip") != ""))
-    agent = Q.user_agent(F.col("value"))
-    hour_secs = F.unix_seconds(P.utc_hour(F.col("event_time")))
-    hour_of_day = P.utc_hour_of_day(F.col("event_time"))
-    status = F.col("status")
-
-    def count_if(cond: Column) -> Column:
-        return F.count(F.when(cond, F.lit(1)))
-
-    per_path = rows.groupBy("ip", "path").agg(
-        F.count(F.lit(1)).alias("n"),
-        count_if(agent.rlike(AUTOMATION_AGENT_PATTERN)).alias("automation"),
-        count_if((agent == "") | (agent == "-")).alias("no_agent"),
-        count_if(Q.in_range(status, Q.CLIENT_ERROR_RANGE)).alias("client_errors"),
-        count_if(Q.in_range(status, Q.SERVER_ERROR_RANGE)).alias("server_errors"),
-        count_if(F.col("method") != "GET").alias("non_get"),
-        count_if(F.col("method") == "HEAD").alias("head"),
-        count_if(hour_of_day < 6).alias("night"),
-        F.sum("size").alias("size_sum"),
-        F.count("size").alias("size_n"),
-        F.min(hour_secs).alias("first_hour"),
-        F.max(hour_secs).alias("last_hour"),
-        F.hll_sketch_agg(hour_secs).alias("hours"),
-        F.hll_sketch_agg(agent).alias("agents"),
+    return lines.where(F.col("is_parsed") & (F.col("ip") != "")).select(
+        "ip", "path", "method", "status", "size", "event_time", Q.user_agent(F.col("value")).alias("agent")
     )
-    static = Q.is_static_file(F.col("path"))
-    requests = F.sum("n")
-
-    def share(c: str) -> Column:
-        return F.sum(c) / requests
-
-    per_ip = per_path.groupBy("ip").agg(
-        requests.alias("requests"),
-        F.count(F.lit(1)).alias("_paths"),
-        F.max("n").alias("_top_path"),
-        share("automation").alias("automation_agent_share"),
-        share("no_agent").alias("no_agent_share"),
-        share("client_errors").alias("client_error_share"),
-        share("server_errors").alias("server_error_share"),
-        (F.sum(F.when(static, F.col("n")).otherwise(0)) / requests).alias("static_share"),
-        share("non_get").alias("non_get_share"),
-        share("head").alias("head_share"),
-        share("night").alias("night_share"),
-        (F.sum("size_sum") / F.sum("size_n")).alias("_mean_bytes"),
-        ((F.max("last_hour") - F.min("first_hour")) / 3600 + 1).alias("_span_hours"),
-        F.hll_sketch_estimate(F.hll_union_agg("hours")).alias("_hours"),
-        F.hll_sketch_estimate(F.hll_union_agg("agents")).alias("distinct_agents"),
+
+
+def client_features(rows: DataFrame) -> DataFrame:
+    """One row per client of ``client_rows``, with numeric features of volume,
+    timing, status mix, paths and user agents.
+
+    Every group-by keeps plain counts: requests per client, and the distinct
+    (client, path), (client, hour) and (client, agent) pairs.
+    """
+    agent, status, hour = F.col("agent"), F.col("status"), P.utc_hour(F.col("event_time"))
+
+    def share(condition: Column) -> Column:
+        return F.count(F.when(condition, 1)) / F.count(F.lit(1))
+
+    totals = rows.groupBy("ip").agg(
+        F.count(F.lit(1)).alias("requests"),
+        share(agent.rlike(AUTOMATION_AGENT_PATTERN)).alias("automation_agent_share"),
+        share(agent.isin("", "-")).alias("no_agent_share"),
+        share(Q.in_range(status, Q.CLIENT_ERROR_RANGE)).alias("client_error_share"),
+        share(Q.in_range(status, Q.SERVER_ERROR_RANGE)).alias("server_error_share"),
+        share(Q.is_static_file(F.col("path"))).alias("static_share"),
+        share(F.col("method") != "GET").alias("non_get_share"),
+        share(F.col("method") == "HEAD").alias("head_share"),
+        share(P.utc_hour_of_day(F.col("event_time")) < 6).alias("night_share"),
+        F.avg("size").alias("mean_bytes"),
+        ((F.unix_seconds(F.max(hour)) - F.unix_seconds(F.min(hour))) / 3600 + 1).alias("span_hours"),
     )
-    return per_ip.select(
+    paths = rows.groupBy("ip", "path").count().groupBy("ip").agg(F.count(F.lit(1)).alias("paths"), F.max("count").alias("top_path"))
+    hours = rows.select("ip", hour.alias("hour")).distinct().groupBy("ip").agg(F.count("hour").alias("hours"))
+    agents = rows.select("ip", "agent").distinct().groupBy("ip").agg(F.count("agent").cast("double").alias("distinct_agents"))
+    requests = F.col("requests")
+    return totals.join(paths, "ip").join(hours, "ip").join(agents, "ip").select(
         "ip",
         "requests",
-        F.log1p("requests").alias("log_requests"),
-        (F.col("_paths") / F.col("requests")).alias("distinct_path_ratio"),
+        F.log1p(requests).alias("log_requests"),
+        (F.col("paths") / requests).alias("distinct_path_ratio"),
         "automation_agent_share",
         "no_agent_share",
         "client_error_share",
@@ -113,12 +97,12 @@ def client_features(lines: DataFrame) -> DataFrame:
         "static_share",
         "non_get_share",
         "head_share",
-        F.log1p(F.col("requests") / F.greatest(F.col("_hours"), F.lit(1))).alias("log_requests_per_hour"),
-        F.coalesce(F.least(F.col("_hours") / F.col("_span_hours"), F.lit(1.0)), F.lit(0.0)).alias("active_hour_share"),
+        F.log1p(requests / F.greatest("hours", F.lit(1))).alias("log_requests_per_hour"),
+        (F.col("hours") / F.col("span_hours")).alias("active_hour_share"),
         "night_share",
-        F.log1p(F.coalesce(F.greatest(F.col("_mean_bytes"), F.lit(0.0)), F.lit(0.0))).alias("log_mean_bytes"),
-        F.col("distinct_agents").cast("double").alias("distinct_agents"),
-        (F.col("_top_path") / F.col("requests")).alias("top_path_share"),
+        F.log1p(F.greatest("mean_bytes", F.lit(0.0))).alias("log_mean_bytes"),
+        "distinct_agents",
+        (F.col("top_path") / requests).alias("top_path_share"),
     ).fillna(0.0, subset=list(FEATURES))
 
 
@@ -149,35 +133,63 @@ def ip_behavior_clusters(features: DataFrame, k: int = 5, seed: int = 7) -> Data
     )
 
 
+def _bot_forest(labelled: DataFrame, seed: int) -> PipelineModel | None:
+    """A random forest learned from features with is_bot; None if a class is missing.
+
+    Classes are weighted to balance, so that a score of 0.5 is even odds.
+    """
+    labelled = labelled.withColumn("label", F.col("is_bot").cast("double"))
+    balance = labelled.agg(F.avg("label")).first()[0]
+    if balance in (None, 0.0, 1.0):
+        return None
+    weight = F.when(F.col("label") == 1.0, 0.5 / balance).otherwise(0.5 / (1.0 - balance))
+    forest = RandomForestClassifier(
+        featuresCol="features", labelCol="label", weightCol="weight",
+        numTrees=100, maxDepth=6, minInstancesPerNode=2, seed=seed,
+    )
+    return Pipeline(stages=[_assembler(), forest]).fit(labelled.withColumn("weight", weight))
+
+
+def _bot_score() -> Column:
+    return vector_to_array(F.col("probability"))[1]
+
+
 def bot_client_classifier(
     features: DataFrame, labels: DataFrame, seed: int = 11, threshold: float = 0.5
 ) -> DataFrame:
     """Score every client as automated or human: ip, is_bot_pred, score.
 
-    A random forest learns from the labelled clients (exact ip match; labels
-    of clients without parsed lines are unused). Classes are weighted to
-    balance, so the 0.5 threshold on the score targets balanced accuracy.
+    The forest learns from the labelled clients (exact ip match; labels of
+    clients without parsed lines are unused).
     """
-    labelled = features.join(labels.select("ip", "is_bot"), "ip").withColumn(
-        "label", F.col("is_bot").cast("double")
-    )
-    balance = labelled.agg(F.avg("label").alias("p")).first()["p"]
-    if balance is None or balance in (0.0, 1.0):
+    model = _bot_forest(features.join(labels.select("ip", "is_bot"), "ip"), seed)
+    if model is None:
         raise ValueError("training needs labelled clients of both classes")
-    weighted = labelled.withColumn(
-        "weight", F.when(F.col("label") == 1.0, 0.5 / balance).otherwise(0.5 / (1.0 - balance))
-    )
-    model = Pipeline(
-        stages=[
-            _assembler(),
-            RandomForestClassifier(
-                featuresCol="features", labelCol="label", weightCol="weight",
-                numTrees=100, maxDepth=6, minInstancesPerNode=2, seed=seed,
-            ),
-        ]
-    ).fit(weighted)
-    scored = model.transform(features)
-    score = vector_to_array(F.col("probability"))[1]
-    return scored.select(
-        "ip", (score >= threshold).alias("is_bot_pred"), score.alias("score")
-    )
+    return model.transform(features).select("ip", (_bot_score() >= threshold).alias("is_bot_pred"), _bot_score().alias("score"))
+
+
+def rows_since_label(lines: DataFrame, labels: DataFrame) -> DataFrame:
+    """Parsed lines of labelled clients from the moment of their label on."""
+    since = labels.where("labeled_at is not null").select("ip", "labeled_at")
+    return lines.join(since, "ip").where("event_time >= labeled_at").drop("labeled_at")
+
+
+def client_label_drift(features: DataFrame, labels: DataFrame, folds: int = 5, seed: int = 11) -> DataFrame:
+    """Labelled clients, and whether their behaviour fits the other label better.
+
+    ``features`` describe the behaviour since the label. Each client is judged by a
+    forest that learned from other clients only, so a wrong label can't vouch for
+    itself. Columns: ip, is_bot, requests, drifted, score (0 to 1, the odds of the
+    other label). Without clients of both labels to learn from, none has drifted.
+    """
+    labelled = features.join(labels.select("ip", "is_bot"), "ip").withColumn("fold", F.pmod(F.xxhash64("ip"), F.lit(folds)))
+    judged = []
+    for fold in range(folds):
+        model = _bot_forest(labelled.where(F.col("fold") != fold), seed)
+        clients = labelled.where(F.col("fold") == fold)
+        score = F.lit(0.0)
+        if model is not None:
+            clients = model.transform(clients)
+            score = F.when(F.col("is_bot"), 1 - _bot_score()).otherwise(_bot_score())
+        judged.append(clients.select("ip", "is_bot", "requests", (score > 0.5).alias("drifted"), score.alias("score")))
+    return reduce(DataFrame.union, judged)

@@ -28,7 +28,7 @@ from loglens.operators import (
     traffic,
     validate,
 )
-from loglens.plans import ingest
+from loglens.plans import ingest, upkeep
 from loglens.schema import QUARANTINE_SCHEMA
 from loglens.sources import logs
 from loglens.sources.storage import join_path, new_run_folder
@@ -281,6 +281,20 @@ def incremental_ingest_new_lines(spark: SparkSession, data_dir: str) -> DataFram
     return result
 
 
+def merge_log_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store log_lines line by line, then merge the lines delivered again."""
+    target = join_path(new_run_folder(spark, "merge_log_deliveries"), "requests")
+    upkeep.store_deliveries(log_lines(spark, data_dir), target)
+    return upkeep.merge_deliveries(reload_lines(spark, data_dir), target)
+
+
+def migrate_earlier_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store log_lines, then add the rows of the earlier load."""
+    target = join_path(new_run_folder(spark, "migrate_earlier_load"), "requests")
+    ingest.ingest_access_log(log_lines(spark, data_dir), target)
+    return upkeep.migrate_earlier_load(spark, table_path(data_dir, "bronze_requests"), target)
+
+
 # Reports over the stored rows of log_lines.
 
 
@@ -472,9 +486,18 @@ def endpoint_transition_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.pagerank(nodes, edges).select(F.col("node").alias("path"), "rank")
 
 
+def features_of(lines: DataFrame) -> DataFrame:
+    """Client features of parsed lines. The lines are parsed once, into a table of
+    the needed columns; the features are kept for the passes of the models."""
+    spark = lines.sparkSession
+    rows = clients.client_rows(lines)
+    folder = new_run_folder(spark, "client-rows")
+    rows.write.parquet(folder)
+    return clients.client_features(spark.read.schema(rows.schema).parquet(folder)).checkpoint()
+
+
 def client_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = parse.to_requests(log_lines(spark, data_dir), carry=("value",))
-    return clients.client_features(lines).checkpoint()
+    return features_of(stored_rows(spark, data_dir, carry=("value",)))
 
 
 def ip_behavior_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -485,3 +508,11 @@ def bot_client_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return clients.bot_client_classifier(
         client_feature_table(spark, data_dir), client_labels(spark, data_dir)
     )
+
+
+def client_label_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labels that no longer fit what their clients did since, up to the end of July."""
+    july = logs.read_log_lines(spark, table_path(data_dir, "july_lines"))
+    lines = parse.to_requests(log_lines(spark, data_dir).union(july), carry=("value",))
+    labels = client_labels(spark, data_dir)
+    return clients.client_label_drift(features_of(clients.rows_since_label(lines, labels)), labels)

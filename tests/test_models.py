@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import bronze_df
-from loglens.operators import anomalies, clients
+from loglens.operators import anomalies, clients, parse
 from loglens.plans import queries as Q
+from loglens.sources.logs import read_log_lines
 
 
 def _auc(y, s):
@@ -102,3 +103,25 @@ def test_endpoint_transition_rank_sums_to_one(spark, small_dir):
     assert ranks
     assert sum(r.rank for r in ranks) == pytest.approx(1.0, abs=1e-9)
     assert len({r.path for r in ranks}) == len(ranks)
+
+
+def test_label_drift_finds_inverted_labels(spark, data_root):
+    folder = os.path.join(data_root, "sf0.1")
+    labels = Q.client_labels(spark, folder)
+    wrong = F.pmod(F.xxhash64(F.lit("wrong"), "ip"), F.lit(10)) == 0
+    noisy = labels.withColumn("is_bot", F.col("is_bot") != wrong)
+    lines = Q.stored_rows(spark, folder, carry=("value",))
+    july = parse.to_requests(read_log_lines(spark, Q.table_path(folder, "july_lines")), carry=("value",))
+    features = Q.features_of(clients.rows_since_label(lines.union(july), labels))
+    found = clients.client_label_drift(features, noisy)
+    assert found.count() == features.count()
+    busy = found.where("requests >= 10").withColumn("wrong", wrong).toPandas()
+    assert busy.wrong.sum() > 20 and busy.score.between(0, 1).all()
+    assert busy.drifted[busy.wrong].mean() >= 0.8
+    assert busy.drifted[~busy.wrong].mean() <= 0.2
+
+
+def test_label_drift_with_one_label_only(spark):
+    features = spark.createDataFrame([("a", *[1.0] * len(clients.FEATURES), 3)], ["ip", *clients.FEATURES, "requests"])
+    labels = spark.createDataFrame([("a", True)], "ip string, is_bot boolean")
+    assert [tuple(r) for r in clients.client_label_drift(features, labels).collect()] == [("a", True, 3, False, 0.0)]

@@ -35,6 +35,9 @@ from loglens.operators.parse import stored_columns, to_requests
 from loglens.operators.quality import RAW_COLUMNS, problem_of
 from loglens.schema import LOG_LINES_SCHEMA, PARTITION_COLUMN
 
+#: Versions of a running answer that stay readable.
+KEPT_VERSIONS = 3
+
 
 def read_line_stream(
     spark: SparkSession, landing_path: str, max_files_per_trigger: int | None = None
@@ -110,27 +113,34 @@ def _merge_top_k(answer_path: str, key: str, count: str, k: int) -> Callable[[Da
     Counts only grow, so the new top k lies within the previous top k plus
     the keys updated in this trigger: each trigger merges its updated rows
     into the last answer (k rows) and writes the result as version batch_id.
-    A replayed trigger rewrites the same version with the same rows.
+    A replayed trigger rewrites the same version with the same rows. Versions
+    take turns in a few folders, so there is always a whole one to read.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        previous = read_latest_answer(spark, answer_path, f"{key} string, {count} bigint")
+        turn = batch_id % KEPT_VERSIONS
+        previous = read_latest_answer(spark, answer_path, f"{key} string, {count} bigint", but_turn=turn)
         updated = batch.select(key, count)
         if previous is not None:
             updated = previous.unionByName(updated)
         merged = updated.groupBy(key).agg(F.max(count).alias(count))
         top = merged.orderBy(F.desc(count), F.asc_nulls_last(key)).limit(k)
-        top.write.mode("overwrite").parquet(f"{answer_path}/batch_id={batch_id}")
+        version = top.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        version.write.mode("overwrite").parquet(f"{answer_path}/turn={turn}")
 
     return merge
 
 
-def read_latest_answer(spark: SparkSession, answer_path: str, schema: str) -> DataFrame | None:
+def read_latest_answer(
+    spark: SparkSession, answer_path: str, schema: str, but_turn: int | None = None
+) -> DataFrame | None:
     """The newest version of a versioned answer table, or None before the
-    first trigger has written one."""
+    first trigger has written one. The folder ``but_turn`` is left out."""
     try:
-        versions = spark.read.schema(f"{schema}, batch_id bigint").parquet(answer_path)
+        versions = spark.read.schema(f"{schema}, batch_id bigint, turn int").parquet(answer_path)
+        if but_turn is not None:
+            versions = versions.filter(F.col("turn") != but_turn)
         latest = versions.select(F.max("batch_id")).first()[0]
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
@@ -138,7 +148,7 @@ def read_latest_answer(spark: SparkSession, answer_path: str, schema: str) -> Da
         raise
     if latest is None:
         return None
-    return versions.filter(F.col("batch_id") == latest).drop("batch_id")
+    return versions.filter(F.col("batch_id") == latest).drop("batch_id", "turn")
 
 
 def stream_top_ips(

@@ -125,3 +125,15 @@ def test_top_k_merge_matches_batch_with_many_small_triggers(spark, scratch, line
     answer = jobs.read_latest_answer(spark, out, "ip string, requests bigint")
     got = [tuple(r) for r in answer.orderBy(F.desc("requests"), "ip").collect()]
     assert got == [tuple(r) for r in metrics.top_ips(to_requests(lines), 3).collect()]
+    assert len([n for n in os.listdir(out) if n.startswith("turn=")]) == jobs.KEPT_VERSIONS
+
+
+def test_a_replayed_trigger_gives_the_same_top_clients(spark, scratch):
+    out = os.path.join(tempfile.mkdtemp(prefix="stream-replay-", dir=scratch), "out")
+    merge = jobs._merge_top_k(out, "ip", "requests", 2)
+    batches = [[("a", 3), ("b", 1)], [("c", 2)], [("b", 5)], [("d", 4)], [("a", 4)]]
+    for batch_id, rows in enumerate(batches):
+        for _ in range(2):
+            merge(spark.createDataFrame(rows, "ip string, requests bigint"), batch_id)
+    answer = jobs.read_latest_answer(spark, out, "ip string, requests bigint")
+    assert as_set(answer) == {("b", 5), ("a", 4)}

@@ -16,9 +16,9 @@ WRITERS = {
     "ingest_access_log", "ingest_access_log_unpartitioned", "stored_log_readback", "object_store_round_trip",
     "ingest_and_report", "reload_log_month", "incremental_ingest_new_lines", "unparsed_line_quarantine",
     "ip_behavior_clusters", "bot_client_classifier", "endpoint_transition_rank", "client_feature_table",
-    "cache_parsed_log",
+    "cache_parsed_log", "client_label_drift", "merge_log_deliveries", "migrate_earlier_load",
 }
-HELPERS = {"table_path", "log_lines", "reload_lines", "bronze", "client_labels", "stored_rows", "sequence_rows"}
+HELPERS = {"table_path", "log_lines", "reload_lines", "bronze", "client_labels", "stored_rows", "sequence_rows", "features_of"}
 NAMES = sorted(
     n for n, f in inspect.getmembers(Q, inspect.isfunction)
     if f.__module__ == Q.__name__ and n not in WRITERS | HELPERS

@@ -6,11 +6,15 @@ and how often it uses the language's most common words. The references are the
 means over all texts of that language. The measure is the Jensen-Shannon distance,
 from 0 (equal) to 1 (nothing in common). Short texts are not judged by it, since
 their shares are mostly chance.
+
+Common words are a small part of any text, and chance moves their shares less the
+longer it is. So how far a text may lie from its language's use of them follows from
+how far that language's texts of similar length usually do.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.llm.storage import stored
@@ -22,7 +26,12 @@ MOST_REPEATED = 0.2
 #: Texts of fewer words are not compared with their language.
 LEAST_COMPARED = 50
 MOST_CLASS_DISTANCE = 0.35
-MOST_WORD_DISTANCE = 0.8
+#: A text's use of common words may differ so many times as much as is usual.
+MOST_WORD_SPREAD = 1.5
+#: The spread (distance times the root of the length) of 12 words' shares by chance alone.
+CHANCE_SPREAD = 1.47
+#: What is usual at a length is learned from so many texts at least.
+LEAST_TEXTS = 20
 
 #: Very common words of some languages. Texts in others are compared by character classes only.
 COMMON_WORDS = {
@@ -118,6 +127,20 @@ def references(measured: DataFrame) -> DataFrame:
     return found.select(F.col("lang").alias("usual_lang"), "usual_classes", F.filter("usual_uses", lambda x: x.isNotNull()).alias("usual_uses"))
 
 
+def usual_spreads(compared: DataFrame) -> DataFrame:
+    """For each language and length (doubling from group to group) the median spread of common words.
+
+    A length with few texts takes over the distance that is usual at the next shorter one.
+    """
+    long = compared.where(F.col("n_words") >= LEAST_COMPARED)
+    groups = long.groupBy("lang", "length_group").agg(F.count("*").alias("texts"), F.percentile(F.round("word_spread", 2), F.lit(0.5)).alias("median"))
+    scale = F.pow(F.lit(2.0), F.col("length_group") / 2)
+    shorter = Window.partitionBy("lang").orderBy("length_group").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    usual = F.last(F.when(F.col("texts") >= LEAST_TEXTS, F.col("median") / scale), ignorenulls=True).over(shorter) * scale
+    spread = F.greatest(F.coalesce(usual, "median"), F.lit(CHANCE_SPREAD))
+    return groups.select(F.col("lang").alias("spread_lang"), F.col("length_group").alias("spread_group"), spread.alias("usual_spread"))
+
+
 def judge(docs: DataFrame, text: str = "text", lang: str = "lang", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """One row per document: the columns `keep`, its counts, distances and verdicts.
 
@@ -127,12 +150,19 @@ def judge(docs: DataFrame, text: str = "text", lang: str = "lang", keep: tuple[s
     """
     measured = stored(measure(docs, text, lang, keep), "quality")
     usual = stored(references(measured), "quality-references")
-    compared = measured.join(usual, F.col("lang").eqNullSafe(F.col("usual_lang")), "left")
+    compared = (
+        measured.join(usual, F.col("lang").eqNullSafe(F.col("usual_lang")), "left")
+        .withColumn("class_distance", distance(F.col("classes"), F.col("usual_classes")))
+        .withColumn("word_distance", distance(F.col("uses"), F.col("usual_uses")))
+        .withColumn("word_spread", F.col("word_distance") * F.sqrt("n_words"))
+        .withColumn("length_group", F.floor(F.log2(F.greatest("n_words", F.lit(1)))))
+    )
+    spreads = stored(usual_spreads(compared), "quality-spreads")
+    same = F.col("lang").eqNullSafe(F.col("spread_lang")) & (F.col("length_group") == F.col("spread_group"))
     failed = (F.col("n_words") < LEAST_WORDS) | (F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
-    far = (F.col("class_distance") > MOST_CLASS_DISTANCE) | (F.col("word_distance") > MOST_WORD_DISTANCE)
+    far = (F.col("class_distance") > MOST_CLASS_DISTANCE) | (F.col("word_spread") > MOST_WORD_SPREAD * F.col("usual_spread"))
     return (
-        compared.withColumn("class_distance", distance(F.col("classes"), F.col("usual_classes")))
-        .withColumn("word_distance", distance(F.col("uses"), F.col("usual_uses")))
+        compared.join(spreads, same, "left")
         .withColumn("base_failed", failed)
         .withColumn("kept", ~failed & ((F.col("n_words") < LEAST_COMPARED) | ~far))
         .select(*keep, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "class_distance", "word_distance")

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import math
+import random
 import re
 from collections import Counter
 
@@ -44,5 +45,18 @@ def test_drops_what_is_far_from_its_language(spark):
     assert [i for i, k in kept.items() if not k] == [30]
 
 
+def test_drops_texts_that_lack_the_common_words_of_their_language(spark):
+    """Made-up English and French prose, a text of rare words only, and a French text marked as English."""
+    rng = random.Random(4)
+    rare = lambda: "".join(rng.choices("aeilnorst", k=7))
+    prose = lambda lang, n: " ".join(rng.choice(quality.COMMON_WORDS[lang].split()) if rng.random() < 0.2 else rare() for _ in range(n))
+    good = [(prose(lang, rng.choice([150, 200, 250])), lang) for lang in ("en", "fr") for _ in range(40)]
+    bad = [(" ".join(rare() for _ in range(200)), "en"), (prose("fr", 200), "en"), (" ".join(rare() for _ in range(3000)), "fr")]
+    texts, langs = zip(*good, *bad)
+    kept = {r.doc_id: r.kept for r in quality.judge(docs_df(spark, list(texts), langs=list(langs))).collect()}
+    assert not any(kept[i] for i in range(80, 83))
+    assert sum(kept[i] for i in range(80)) >= 78
+
+
 def test_empty_table(spark):
     assert quality.judge(docs_df(spark, [])).collect() == []

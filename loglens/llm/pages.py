@@ -5,7 +5,11 @@ ratio. Ratios are smoothed over neighbouring lines and split into two clusters.
 The dense cluster shows where the article lies. If one article element holds most
 of it, that element is the content region, else the whole page is. Lines in menus,
 adverts, comments and the like never count. Of the others in the region all are
-kept, short ones too, but for sparse lines made of links.
+kept, short ones too; without an article element, not sparse lines made of links.
+
+Names such as "has-sidebar" also stand on elements around the whole article, and
+forms may enclose a whole page. So an element is not dropped for its name, or for
+being a form, if next to no other text would be left.
 """
 
 from __future__ import annotations
@@ -24,7 +28,7 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
 CLOSED_BY_BLOCK = frozenset("p".split())
 SELF_CLOSING = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 REGIONS = frozenset("article main".split())
-DROPPED = frozenset("head title script style noscript template svg math iframe object canvas nav footer aside form button select textarea dialog menu audio video".split())
+DROPPED = frozenset("head title script style noscript template svg math iframe object canvas nav footer aside button select textarea dialog menu audio video".split())
 DROPPED_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert menu menubar".split())
 DROPPED_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|popup|modal|newsletter|subscribe|nav\w*|menu|breadcrumbs?|pagination|"
@@ -32,16 +36,23 @@ DROPPED_NAMES = re.compile(
     re.IGNORECASE,
 )
 SPREAD = 1.0  # of the smoothing, in lines
+#: A named element or form stays if it holds so many times the text, links aside, that is left without it.
+WRAPS = 10
 
 
 class PageReader(HTMLParser):
-    """Collects lines: text, tags before it, region, whether it is dropped, and characters in links."""
+    """Collects lines: text, tags before it, region, box, and characters in links.
+
+    A box is a named element or form that may have to be dropped. 0 is none, and -1
+    stands for elements that always are.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, int, bool]] = [("", False, 0, False)]  # tag, dropped, region, in a link
+        self.open: list[tuple[str, int, int, bool]] = [("", 0, 0, False)]  # tag, box, region, in a link
         self.parents = [0]  # of each region
-        self.lines: list[tuple[str, int, int, bool, int]] = []
+        self.boxes = [(0, 0)]  # the box and region around each
+        self.lines: list[tuple[str, int, int, int, int]] = []
         self.pieces: list[str] = []
         self.tags = self.linked = 0
 
@@ -61,17 +72,23 @@ class PageReader(HTMLParser):
             if tag == "br":
                 self.pieces.append(" ")
             return
-        _, dropped, region, link = self.open[-1]
+        _, outer, region, link = self.open[-1]
         named = dict(attrs)
         drops = tag in DROPPED or tag == "header" and not any(x[0] == "article" for x in self.open) or (named.get("role") or "").lower() in DROPPED_ROLES
-        if not drops and tag not in ("html", "body", "article", "main"):
-            drops = bool(DROPPED_NAMES.search(f"{named.get('class') or ''} {named.get('id') or ''}")) or "hidden" in named
-        if drops and not dropped and tag in INLINE:
+        box = outer
+        if outer >= 0 and tag not in ("html", "body", "article", "main"):
+            drops = drops or "hidden" in named
+            if not drops and (tag == "form" or DROPPED_NAMES.search(f"{named.get('class') or ''} {named.get('id') or ''}")):
+                self.boxes.append((outer, region))
+                box = len(self.boxes) - 1
+        if drops:
+            box = -1
+        if box != outer and tag in INLINE:
             self.end_line()
         if tag in REGIONS:
             self.parents.append(region)
             region = len(self.parents) - 1
-        self.open.append((tag, dropped or drops, region, link or tag == "a"))
+        self.open.append((tag, box, region, link or tag == "a"))
 
     def close_until(self, tags: frozenset[str] | set[str]) -> None:
         """Close an open element of these tags whose end is implied, looking up to the next region."""
@@ -86,7 +103,7 @@ class PageReader(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
         at = next((i for i in range(len(self.open) - 1, 0, -1) if self.open[i][0] == tag), 0)
-        if tag not in INLINE or at and self.open[at][1] and not self.open[at - 1][1]:
+        if tag not in INLINE or at and self.open[at][1] != self.open[at - 1][1]:
             self.end_line()
         if at:
             del self.open[at:]
@@ -112,6 +129,23 @@ def dense_lines(ratios: np.ndarray) -> np.ndarray:
     return smooth >= cut
 
 
+def kept_boxes(boxes: list[tuple[int, int]], of_line: np.ndarray, regions: np.ndarray, weight: np.ndarray) -> list[int]:
+    """0 and the boxes that enclose the article, from the outermost inwards."""
+    inside = np.bincount(np.maximum(of_line, 0), weight * (of_line >= 0), len(boxes))
+    own = inside.copy()
+    for box in range(len(boxes) - 1, 0, -1):  # children come after their parents
+        inside[boxes[box][0]] += inside[box]
+    kept = [0]
+    while inner := [i for i in range(1, len(boxes)) if boxes[i][0] == kept[-1]]:
+        box = max(inner, key=lambda i: inside[i])
+        left = np.isin(of_line, kept) & (weight > 0)
+        elsewhere = left & (regions > 0) & (regions != boxes[box][1])  # in an article of its own
+        if not inside[box] or inside[box] < WRAPS * own[kept].sum() or elsewhere.any():
+            break
+        kept.append(box)
+    return kept
+
+
 def main_text(html: str) -> str:
     """The article's blocks, joined by empty lines."""
     reader = PageReader()
@@ -121,9 +155,12 @@ def main_text(html: str) -> str:
     lines = reader.lines
     if not lines:
         return ""
-    texts, tags, regions, dropped, linked = zip(*lines)
-    sizes, kept = np.array([len(t) for t in texts]), ~np.array(dropped)
-    dense = dense_lines(sizes / np.maximum(1, tags))
+    texts, tags, regions, boxes, linked = zip(*lines)
+    sizes, boxes = np.array([len(t) for t in texts]), np.array(boxes)
+    dense, links = dense_lines(sizes / np.maximum(1, tags)), 2 * np.array(linked) > sizes
+    kept = boxes == 0
+    if len(reader.boxes) > 1:
+        kept = np.isin(boxes, kept_boxes(reader.boxes, boxes, np.array(regions), sizes * ~links))
     weight = sizes * kept * (dense if (dense & kept).any() else 1)
     inside = np.bincount(regions, weight, len(reader.parents))
     for region in range(len(inside) - 1, 0, -1):  # children come after their parents
@@ -133,7 +170,7 @@ def main_text(html: str) -> str:
     within[chosen] = True
     for region in range(chosen + 1, len(inside)):
         within[region] = within[reader.parents[region]]
-    links = ~dense & (2 * np.array(linked) > sizes)
+    links &= ~dense & (chosen == 0)
     return "\n\n".join(t for t, region, k, link in zip(texts, regions, kept, links) if within[region] and k and not link)
 
 

@@ -53,17 +53,39 @@ def targets(sizes: DataFrame) -> DataFrame:
     return levels.select("source", "source_no", "source_size", target.alias("target"))
 
 
+def last_block_turn(turn: Column) -> Column:
+    """At which place in a round of use a source's last block comes, which may be short."""
+    return (turn * 7919 + F.col("source_no")) % F.col("blocks")
+
+
+def slot_counts(sources: DataFrame) -> DataFrame:
+    """sources that have words, with blocks and slots.
+
+    The slots hold as many words as come nearest to the target: whole rounds of all
+    blocks, then the first blocks of one more round. Every source has one at least.
+    """
+    sized = sources.where("source_size > 0").withColumn("blocks", F.ceil(F.col("source_size") / BLOCK_WORDS))
+    rounds = F.floor(F.col("target") / F.col("source_size"))
+    rest = F.col("target") - rounds * F.col("source_size")
+    missing = F.col("blocks") * BLOCK_WORDS - F.col("source_size")  # in the last block
+    last = last_block_turn(rounds)
+    without = F.least(F.round(rest / BLOCK_WORDS).cast("long"), last)
+    through = F.greatest(F.round((rest + missing) / BLOCK_WORDS).cast("long"), last + 1)
+    nearer = F.abs(through * BLOCK_WORDS - missing - rest) < F.abs(without * BLOCK_WORDS - rest)
+    return sized.withColumn("slots", F.greatest(rounds * F.col("blocks") + F.when(nearer, through).otherwise(without), F.lit(1)))
+
+
 def slots(sources: DataFrame) -> DataFrame:
     """Every slot of the mixture: shard, slot, source_no and block."""
-    blocks = F.ceil(F.col("source_size") / BLOCK_WORDS)
-    counted = sources.withColumn("blocks", blocks).withColumn("slots", F.least(F.round(F.col("target") / BLOCK_WORDS).cast("long"), MOST_REPEATS * blocks))
+    counted = slot_counts(sources)
     shards = F.greatest(F.ceil(F.sum("slots").over(Window.partitionBy()) / SHARD_SLOTS), F.lit(1))
-    starts = counted.withColumn("shards", shards).where("slots > 0").withColumn("start", F.explode(F.expr(f"sequence(0L, slots - 1, {SHARD_SLOTS}L)")))
+    starts = counted.withColumn("shards", shards).withColumn("start", F.explode(F.expr(f"sequence(0L, slots - 1, {SHARD_SLOTS}L)")))
     spread = starts.repartition("source_no", "start")  # a large source is many rows here
     each = spread.withColumn("slot", F.explode(F.expr(f"sequence(start, least(start + {SHARD_SLOTS}, slots) - 1)")))
     turn = F.expr("slot div blocks")
     step = F.get(F.array(*[F.lit(s) for s in STEPS]), turn.cast("int")).cast("decimal(10,0)")
-    place = (F.expr("slot % blocks").cast("decimal(18,0)") * step + turn * 7919 + F.col("source_no")) % F.col("blocks")
+    after_last = F.expr("slot % blocks") + F.col("blocks") - last_block_turn(turn)
+    place = F.col("blocks") - 1 - (after_last.cast("decimal(18,0)") * step) % F.col("blocks")
     return each.select(F.pmod(F.xxhash64("source_no", "slot"), F.col("shards")).alias("shard"), "source_no", "slot", place.cast("long").alias("block"))
 
 

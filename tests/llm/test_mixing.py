@@ -50,6 +50,15 @@ def test_targets_sizes_and_takes(spark, monkeypatch):
     assert {(r.doc_id, r.taken) for r in again} == {(r.doc_id, r.taken) for r in got}
 
 
+def test_tiny_sources_meet_their_targets(spark):
+    """Sources of less than a few blocks, beside a large one and alone."""
+    take = lambda sizes: {r.size: (r.taken, r.target) for r in mixing.taken_words(mixing.Mixture(docs_df(spark, ["w " * n for n in sizes], sources=[f"s{i}" for i in range(len(sizes))]))).collect()}
+    got = take([21, 130, 300, 20_000])
+    assert [got[n] for n in (21, 130, 300)] == [(63, 63), (390, 390), (900, 900)]
+    assert abs(got[20_000][0] - got[20_000][1]) <= mixing.BLOCK_WORDS / 2
+    assert {n: taken for n, (taken, _) in take([40, 41, 42]).items()} == {40: 80, 41: 41, 42: 42}
+
+
 def test_pieces_hold_whole_blocks_of_the_texts(spark, monkeypatch):
     monkeypatch.setattr(mixing, "BLOCK_WORDS", 16)
     monkeypatch.setattr(mixing, "SHARD_SLOTS", 64)

@@ -11,33 +11,53 @@ from pyspark.sql import functions as F
 
 from loglens.llm import benchmarks, mixing, repeats, simhash, toxicity
 from loglens.llm.queries import table
-from loglens.llm.storage import stored
+from loglens.llm.storage import boxed, stored, unboxed
 
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that are likelier toxic than not, as learned from the table labels."""
+    """Drop documents that are likelier toxic than not, as learned from the table labels.
+
+    Null and empty texts hold no toxic word and stay. Repeated rows are judged alike.
+    """
     network = toxicity.train(docs, table(spark, data_dir, "labels"))
-    return toxicity.with_toxicity(docs, network).where("toxicity < 0.5").select(docs.columns)
+    scored = toxicity.with_toxicity(boxed(docs, "doc_id", "text"), network)
+    return unboxed(scored.where("toxicity < 0.5"), docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group whose SimHash fingerprints are linked."""
+    """Keep one document of each group whose SimHash fingerprints are linked.
+
+    Null, empty and blank texts have one fingerprint, so one of them stays. Of
+    repeated rows one stays.
+    """
     return simhash.one_of_each(docs)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut passages that stand more than once out of the texts."""
-    cut = repeats.without_repeats(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return cut.select(docs.columns)
+    """Cut passages that stand more than once out of the texts.
+
+    All rows stay, also if nothing is left of their text. Null and empty texts stay
+    as they are. Repeated rows lose the passages that they share, which is all of a
+    long text. n_chars becomes the length of what is left.
+    """
+    cut = unboxed(repeats.without_repeats(boxed(docs, "doc_id", "text")), docs.columns)
+    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else cut
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of the table benchmark."""
+    """Drop documents that hold a passage of the table benchmark, and their repeated rows with them.
+
+    Null and empty texts hold none and stay.
+    """
     return benchmarks.without_benchmarks(docs, table(spark, data_dir, "benchmark"))
 
 
 def mixed_to_target_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The training mixture: pieces of documents in blocks of fixed length, by output shard and slot."""
+    """The training mixture: pieces of documents in blocks of fixed length, by output shard and slot.
+
+    Null and empty texts give nothing. Repeated rows count as documents of their
+    own. Only doc_id, source and text of docs are read.
+    """
     return mixing.Mixture(docs).pieces()
 
 

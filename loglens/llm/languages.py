@@ -15,10 +15,8 @@ from loglens.llm.words import byte_buffers, slices, with_text_columns
 
 BUCKETS = 1 << 16
 LONGEST = 3
-#: The model is fitted on about so many texts of each language, none longer than MOST_CHARS.
+#: The model is fitted on about so many texts of each language, whatever their length.
 ROWS_PER_LANGUAGE = 1500
-MOST_CHARS = 30_000
-MOST_LANGUAGES = 200
 MULTIPLIERS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
 
 
@@ -67,7 +65,8 @@ def gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang in sorted(set(langs)):
             counts[lang] += np.bincount(bucket[(langs == lang)[text]], minlength=BUCKETS)
     for lang, found in counts.items():
-        yield pa.RecordBatch.from_pydict({"lang": [lang], "counts": [found.tobytes()]})
+        if found.any():
+            yield pa.RecordBatch.from_pydict({"lang": [lang], "counts": [found.tobytes()]})
 
 
 def log_chances(counts: np.ndarray) -> np.ndarray:
@@ -86,17 +85,18 @@ def scores(texts: pa.Array, model: np.ndarray) -> np.ndarray:
 def train(examples: DataFrame) -> tuple[list[str], np.ndarray]:
     """Languages and log-probabilities from examples (text, lang, key).
 
-    At most MOST_LANGUAGES, the most frequent, are learned. Each gives about
-    ROWS_PER_LANGUAGE texts, picked by a hash of key. Tasks count their n-grams, so
-    the driver receives one row of BUCKETS counts for each language and no texts.
+    Every labelled language with a letter in its texts is learned. Each gives about
+    ROWS_PER_LANGUAGE texts, picked by a hash of key. Tasks count their n-grams, so the
+    driver receives one row of BUCKETS counts for each language and no texts. The
+    model takes 256 KB a language.
     """
     known = examples.where("lang is not null")
-    sizes = {r[0]: r[1] for r in known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES).collect()}
+    sizes = dict(sorted(tuple(r) for r in known.groupBy("lang").count().collect()))
     if not sizes:
         return [], np.zeros((BUCKETS, 0), np.float32)
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, ROWS_PER_LANGUAGE / n))])
     picked = known.where(F.pmod(F.xxhash64("key"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
-    sample = picked.where(F.length("text") <= MOST_CHARS).select("text", "lang").repartition("lang")
+    sample = picked.select("text", "lang").repartition("lang")
     rows = sorted(sample.mapInArrow(gram_counts, "lang string, counts binary").collect())
     if not rows:
         return [], np.zeros((BUCKETS, 0), np.float32)

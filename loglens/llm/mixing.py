@@ -136,7 +136,8 @@ class Mixture:
             least((b + 1) * {BLOCK_WORDS} - start, size) - greatest(b * {BLOCK_WORDS} - start, 0L) AS n_words
             {f", array_join(slice(words, int(greatest(b * {BLOCK_WORDS} - start, 0L)) + 1, {BLOCK_WORDS} - int(greatest(start - b * {BLOCK_WORDS}, 0L))), ' ') AS text" if text else ""})))"""
         parts = rows.where("size > 0").select("doc_id", "source", "source_no", "start", F.expr(cut))
-        return slots(self.sources).join(parts, ["source_no", "block"])
+        # Spark expects few slots, since it doesn't see how many rows explode makes, and would broadcast them.
+        return slots(self.sources).hint("merge").join(parts, ["source_no", "block"])
 
 
 def taken_words(mixture: Mixture) -> DataFrame:

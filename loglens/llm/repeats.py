@@ -9,6 +9,9 @@ stands. Windows are counted exactly by super-k-mer partitioning:
   minimiser's shard: about three times the text in all, not `window` times.
   A task sends a string twice at most. Its other places are known to repeat then,
   so a passage in very many texts doesn't pile up in one shard.
+* The words around a very common passage differ from text to text and share its
+  minimiser. Windows of such a minimiser travel as digests instead, each to the
+  shard of its digest. A sample finds these minimisers; it only balances the shards.
 * A shard sorts the hashes of its windows and compares the words of equal ones.
 
 The repeated word ranges then join their texts by digest. Equal texts share
@@ -27,12 +30,20 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loglens.llm.storage import spare_name
 from loglens.llm.words import SOLID, RunningHash, byte_buffers, find_words, slices, sliding_min, with_text_columns
 
 WINDOW = 35
 MINIMISER_WORDS = 4
 #: Packed strings that a task gathers before it hands them on.
-FLUSH_BYTES = 48 << 20
+FLUSH_BYTES = 32 << 20
+#: Packed strings that a shard holds, about.
+SHARD_BYTES = 16 << 20
+#: Packed strings take about so many times the bytes of their texts.
+PACKED_SIZE = 3
+#: One text in so many is searched for crowded minimisers, and all texts of a corpus of up to SHARD_BYTES.
+SAMPLED = 256
+STRINGS, DIGESTS, KNOWN = 0, 1, 2
 OWNER = np.dtype([("text", "S16"), ("word", "<i4")])
 RANGE = np.dtype([("text", "S16"), ("first", "<i4"), ("stop", "<i4")])
 
@@ -80,7 +91,7 @@ def repeated_windows(strings: list[bytes], window: int = WINDOW) -> tuple[np.nda
     return string[repeated], word[repeated]
 
 
-def _blocks(strings: list[bytes], most: int = 4 << 20) -> Iterator[tuple[int, int]]:
+def _blocks(strings: list[bytes], most: int = 1 << 20) -> Iterator[tuple[int, int]]:
     lo = size = 0
     for i, s in enumerate(strings):
         size += len(s)
@@ -116,24 +127,60 @@ def joined_ranges(owners: np.ndarray, string: np.ndarray, word: np.ndarray, wind
     return ranges
 
 
+def window_digests(packed: bytes, window: int) -> Iterator[tuple[int, bytes]]:
+    """Each window of a packed string: its first word there, and its digest."""
+    starts = [0, *(i + 1 for i, byte in enumerate(packed) if byte == 32)]
+    ends = [*(x - 1 for x in starts[1:]), len(packed)]
+    for i in range(len(starts) - window + 1):
+        yield i, hashlib.md5(packed[starts[i] : ends[i + window - 1]]).digest()
+
+
+def crowded_minimisers(docs: DataFrame, text_bytes: int, text: str = "text", window: int = WINDOW) -> set[int]:
+    """Minimisers whose strings would fill a quarter of a shard or more, by a sample of docs."""
+    rate = max(1 / SAMPLED, min(1.0, SHARD_BYTES / max(1, text_bytes)))
+    sample = docs.where(F.pmod(F.xxhash64(text), F.lit(1 << 20)) < int(rate * (1 << 20))).select(text)
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, text):
+            sizes: Counter[int] = Counter()
+            for _, _, least, packed in super_kmers(batch.column(0), window):
+                sizes[int(least.view(np.int64))] += len(packed)
+            yield pa.RecordBatch.from_arrays([pa.array(list(x), pa.int64()) for x in (sizes.keys(), sizes.values())], names=["minimiser", "size"])
+
+    sizes = sample.mapInArrow(weigh, "minimiser long, size long").groupBy("minimiser").agg(F.sum("size").alias("size"))
+    return {r.minimiser for r in sizes.where(F.col("size") >= rate * SHARD_BYTES / 4).select("minimiser").collect()}
+
+
 def repeated_ranges(docs: DataFrame, text: str = "text", window: int = WINDOW) -> DataFrame:
     """Word ranges to remove: text_md5 (16 bytes), first, stop. Ranges of a text may overlap."""
-    shards = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    text_bytes = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    shards = max(8, -(-PACKED_SIZE * text_bytes // SHARD_BYTES))
+    crowded = crowded_minimisers(docs, text_bytes, text, window)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        strings, owners, size = defaultdict(list), defaultdict(list), 0
+        gathered, size = defaultdict(lambda: ([], [])), 0  # (shard, kind) -> strings or digests, and their owners
         copies: Counter[bytes] = Counter()
         sent: Counter[bytes] = Counter()
-        known = []  # ranges that surely repeat
 
         def flush() -> pa.RecordBatch:
             squeeze = zstandard.ZstdCompressor(level=1).compress
-            rows = [(s, squeeze(b"\n".join(strings[s])), squeeze(np.array(owners[s], OWNER).tobytes())) for s in strings]
-            if known:
-                rows.append((int.from_bytes(known[0][0][:4]) % shards, None, squeeze(np.array(known, RANGE).tobytes())))
-            for gathered in (strings, owners, sent, known):
-                gathered.clear()
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.binary(), pa.binary()))], names=["shard", "packed", "owners"])
+            rows = [
+                (shard, kind, squeeze((b"\n" if kind == STRINGS else b"").join(packed)), squeeze(np.array(owners, RANGE if kind == KNOWN else OWNER).tobytes()))
+                for (shard, kind), (packed, owners) in gathered.items()
+            ]
+            gathered.clear()
+            sent.clear()
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.binary(), pa.binary()))], names=["shard", "kind", "packed", "owners"])
+
+        def send(kind: int, minimiser: int, packed: bytes, text_md5: bytes, word: int, n_words: int) -> int:
+            sent[packed] += 1
+            if sent[packed] > 2:  # it surely repeats
+                gathered[text_md5[0] % shards, KNOWN][1].append((text_md5, word, word + n_words))
+                return 0
+            strings, owners = gathered[minimiser % shards, kind]
+            strings.append(packed)
+            owners.append((text_md5, word))
+            return len(packed)
 
         for batch in slices(batches, text):
             data, offsets = byte_buffers(batch.column(0))
@@ -145,32 +192,36 @@ def repeated_ranges(docs: DataFrame, text: str = "text", window: int = WINDOW) -
                 if copies[k] <= 2:
                     rows.append(i)
             for row, word, least, packed in super_kmers(batch.column(0).take(pa.array(rows, pa.int64())), window):
-                sent[packed] += 1
-                if sent[packed] > 2:
-                    known.append((keys[rows[row]], word, word + packed.count(b" ") + 1))
-                    continue
-                shard = int(least) % shards
-                strings[shard].append(packed)
-                owners[shard].append((keys[rows[row]], word))
-                size += len(packed)
+                key = keys[rows[row]]
+                if int(least.view(np.int64)) in crowded:
+                    for i, digest in window_digests(packed, window):
+                        size += send(DIGESTS, int.from_bytes(digest[:8]), digest, key, word + i, window)
+                else:
+                    size += send(STRINGS, int(least), packed, key, word, packed.count(b" ") + 1)
             if size > FLUSH_BYTES:
                 yield flush()
                 size = 0
-        if strings or known:
+        if gathered:
             yield flush()
 
     def find(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
         expand = zstandard.ZstdDecompressor().decompress
-        packed, sources = shard.column("packed").to_pylist(), shard.column("owners").to_pylist()
-        ranges = [np.frombuffer(expand(o), RANGE) for p, o in zip(packed, sources) if p is None]
-        if strings := [s for p in packed if p is not None for s in expand(p).split(b"\n")]:
-            owners = np.concatenate([np.frombuffer(expand(o), OWNER) for p, o in zip(packed, sources) if p is not None])
+        kinds = shard.column("kind").to_numpy()
+        parts = lambda name, kind: [expand(shard.column(name)[i].as_py()) for i in np.flatnonzero(kinds == kind).tolist()]
+        ranges = [np.frombuffer(b"".join(parts("owners", KNOWN)), RANGE)]
+        if strings := [s for p in parts("packed", STRINGS) for s in p.split(b"\n")]:
+            owners = np.frombuffer(b"".join(parts("owners", STRINGS)), OWNER)
             ranges.append(joined_ranges(owners, *repeated_windows(strings, window), window))
+        if digests := b"".join(parts("packed", DIGESTS)):
+            owners = np.frombuffer(b"".join(parts("owners", DIGESTS)), OWNER)
+            _, which, counts = np.unique(np.frombuffer(digests, "S16"), return_inverse=True, return_counts=True)
+            again = np.flatnonzero(counts[which] > 1)
+            ranges.append(joined_ranges(owners, again, np.zeros(len(again), np.int32), window))
         found = np.concatenate(ranges)
         keys = pa.FixedSizeBinaryArray.from_buffers(pa.binary(16), len(found), [None, pa.py_buffer(found["text"].tobytes())])
         return pa.table({"text_md5": keys.cast(pa.binary()), "first": pa.array(found["first"]), "stop": pa.array(found["stop"])})
 
-    packed = docs.select(text).mapInArrow(pack, "shard long, packed binary, owners binary")
+    packed = docs.select(text).mapInArrow(pack, "shard long, kind int, packed binary, owners binary")
     return packed.groupBy("shard").applyInArrow(find, "text_md5 binary, first int, stop int")
 
 
@@ -183,14 +234,16 @@ def without_repeats(docs: DataFrame, text: str = "text", window: int = WINDOW) -
     replaced). A null text stays null and has no words. Rows with equal texts
     of `window` words or more lose them all. An empty table gives no rows.
     """
-    ranges = repeated_ranges(docs, text, window).distinct().groupBy("text_md5").agg(F.collect_list(F.struct("first", "stop")).alias("repeated_ranges"))
-    joined = docs.withColumn("text_md5", F.unhex(F.md5(text))).join(ranges, "text_md5", "left").drop("text_md5")
+    md5, ranges_name = spare_name(docs, "text_md5"), spare_name(docs, "repeated_ranges")
+    found = repeated_ranges(docs, text, window).distinct().groupBy(F.col("text_md5").alias(md5)).agg(F.collect_list(F.struct("first", "stop")).alias(ranges_name))
+    no_text = F.monotonically_increasing_id().cast("string").cast("binary")  # matches nothing, and spreads null texts over tasks
+    joined = docs.withColumn(md5, F.coalesce(F.unhex(F.md5(text)), no_text)).join(found, md5, "left").drop(md5)
 
     def cut(batch: pa.RecordBatch) -> dict[str, pa.Array]:
         words = find_words(batch.column(text), SOLID)
         data, offsets = byte_buffers(batch.column(text))
         kept, removed = [], []
-        for row, ranges in enumerate(batch.column("repeated_ranges")):
+        for row, ranges in enumerate(batch.column(ranges_name)):
             low, n = words.first[row], words.counts[row]
             here = data[offsets[row] : offsets[row + 1]]
             if not ranges.is_valid:
@@ -208,4 +261,4 @@ def without_repeats(docs: DataFrame, text: str = "text", window: int = WINDOW) -
             removed.append(int(gone.sum()))
         return {text: pa.array(kept, pa.binary()).cast(pa.string()), "n_words": pa.array(words.counts, pa.int64()), "n_removed": pa.array(removed, pa.int64())}
 
-    return with_text_columns(joined, f"`{text}` string, n_words long, n_removed long", cut, text).drop("repeated_ranges")
+    return with_text_columns(joined, f"`{text}` string, n_words long, n_removed long", cut, text).drop(ranges_name)

@@ -27,11 +27,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglens.llm.components import connect
-from loglens.llm.storage import stored
-from loglens.llm.words import FOLD, byte_buffers, with_text_columns
+from loglens.llm.storage import boxed, stored, unboxed
+from loglens.llm.words import FOLD, byte_buffers, mix, with_text_columns
 
 BLOCKS = 3
 SHARD_ROWS = 50_000
+#: So many levels of a tree follow a sample. Further ones take pseudorandom vantage points, which need no memory.
+SAMPLED_LEVELS = 10
 LEAF_ROWS = 256
 SEED = 42
 
@@ -94,14 +96,21 @@ def vantage_levels(sample: np.ndarray, mask: np.uint64, depth: int) -> list[list
     return levels
 
 
-def shards_of(prints: np.ndarray, mask: np.uint64, levels: list[list[tuple[np.uint64, int]]], radius: int) -> tuple[np.ndarray, np.ndarray]:
-    """The row and leaf number of every fingerprint; those near a boundary are in two leaves."""
+def shards_of(prints: np.ndarray, mask: np.uint64, levels: list[list[tuple[np.uint64, int]]], radius: int, depth: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """The row and leaf number of every fingerprint; those near a boundary are in two leaves.
+
+    Levels beyond the given ones, up to depth, draw each vantage point from the
+    node's number and cut at the distance that half of all values have.
+    """
     rows, nodes = np.arange(len(prints)), np.zeros(len(prints), np.int64)
-    for level in levels:
-        vantage = np.array([v for v, _ in level], np.uint64)
-        cut = np.array([r for _, r in level])
-        far = _distance(prints[rows] & mask, vantage[nodes])
-        inner, outer = far <= cut[nodes] + radius, far > cut[nodes]
+    for i in range(max(depth, len(levels))):
+        if i < len(levels):
+            vantage = np.array([v for v, _ in levels[i]], np.uint64)[nodes]
+            cut = np.array([r for _, r in levels[i]])[nodes]
+        else:
+            vantage, cut = mix(nodes + (1 << i)) & mask, np.full(len(nodes), int(mask).bit_count() // 2)
+        far = _distance(prints[rows] & mask, vantage)
+        inner, outer = far <= cut + radius, far > cut
         rows, nodes = np.concatenate([rows[inner], rows[outer]]), np.concatenate([2 * nodes[inner], 2 * nodes[outer] + 1])
     return rows, nodes
 
@@ -160,13 +169,13 @@ def near_links(prints: DataFrame, bits: int = 4) -> DataFrame:
     few = prints.where(F.pmod(F.xxhash64("simhash"), F.lit(1_000_000)) < int(share * 1_000_000)).select("simhash")
     sample = np.array(sorted(r[0] for r in few.collect()), np.int64).view(np.uint64) if depth else np.zeros(0, np.uint64)
     masks = block_masks()
-    trees = [vantage_levels(sample, m, depth) for m in masks]
+    trees = [vantage_levels(sample, m, min(depth, SAMPLED_LEVELS)) for m in masks]
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = batch.column("simhash").to_numpy().view(np.uint64)
             for block, (mask, levels) in enumerate(zip(masks, trees)):
-                rows, leaf = shards_of(values, mask, levels, radius)
+                rows, leaf = shards_of(values, mask, levels, radius, depth)
                 yield pa.RecordBatch.from_arrays([pa.array(leaf * BLOCKS + block), pa.array(values[rows].view(np.int64))], names=["shard", "simhash"])
 
     def search(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
@@ -211,9 +220,9 @@ def one_of_each(docs: DataFrame, shingle: int = 4, bits: int = 4) -> DataFrame:
     found = grouped(docs, shingle=shingle, bits=bits)
     first = found.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_md5")).alias("kept"))
     kept = first.select(F.col("kept.doc_id").alias("kept_id"), F.coalesce("kept.text_md5", F.lit("")).alias("kept_md5"))
-    keyed = docs.withColumn("kept_md5", F.coalesce(F.md5("text"), F.lit("")))
+    keyed = boxed(docs, "doc_id", "text").withColumn("kept_md5", F.coalesce(F.md5("text"), F.lit("")))
     same = (keyed.kept_md5 == kept.kept_md5) & keyed.doc_id.eqNullSafe(kept.kept_id)
-    return keyed.join(kept, same, "left_semi").dropDuplicates(["doc_id", "kept_md5"]).select(docs.columns)
+    return unboxed(keyed.join(kept, same, "left_semi").dropDuplicates(["doc_id", "kept_md5"]), docs.columns)
 
 
 def hex_digits(value: Column) -> Column:

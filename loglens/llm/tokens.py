@@ -24,18 +24,22 @@ REMEMBERED = 1 << 19
 
 
 class Moves(dict):
-    """Maps node * 256 + byte to next node * 256 + pieces closed on the way, failure links followed."""
+    """Maps node * 256 + byte to the next node and the pieces closed on the way, failure links followed.
 
-    def __init__(self, step: dict[int, int], link: list[int], closed: list[int]):
+    The lowest `bits` bits of a value are the number of pieces, at most one for each
+    byte of the longest piece.
+    """
+
+    def __init__(self, step: dict[int, int], link: list[int], closed: list[int], bits: int):
         super().__init__()
-        self.step, self.link, self.closed = step, link, closed
+        self.step, self.link, self.closed, self.bits = step, link, closed, bits
 
     def __missing__(self, edge: int) -> int:
         node, byte, count = edge >> 8, edge & 255, 0
         while (below := self.step.get(node << 8 | byte)) is None:
             count += self.closed[node]
             node = self.link[node]
-        self[edge] = move = below << 8 | count
+        self[edge] = move = below << self.bits | count
         return move
 
 
@@ -57,6 +61,7 @@ class PieceCounter(dict):
                     whole.append(False)
                 node = below
             whole[node] = True
+        self.bits = max(map(len, pieces)).bit_length()
         self.link, self.closed = [0] * len(whole), [0] * len(whole)
         children: list[list[tuple[int, int]]] = [[] for _ in whole]
         for edge, below in self.next.items():
@@ -74,16 +79,17 @@ class PieceCounter(dict):
                     count += self.closed[at]
                     at = self.link[at]
                 self.link[below], self.closed[below] = self.next[at << 8 | byte], count
-        self.moves = Moves(self.next, self.link, self.closed)
+        self.moves = Moves(self.next, self.link, self.closed, self.bits)
 
     def count(self, word: bytes) -> int:
         """The number of pieces of a greedy longest match from the left."""
-        moves = self.moves
+        moves, bits = self.moves, self.bits
+        pieces = (1 << bits) - 1
         node = total = 0
         for byte in word:
             move = moves[node << 8 | byte]
-            total += move & 255
-            node = move >> 8
+            total += move & pieces
+            node = move >> bits
         while node:
             total += self.closed[node]
             node = self.link[node]
@@ -99,13 +105,13 @@ class PieceCounter(dict):
         return sum(map(self.__getitem__, WORDS(text)))
 
     def __reduce__(self) -> tuple:
-        return _restore, (self.next, self.link, self.closed)
+        return _restore, (self.next, self.link, self.closed, self.bits)
 
 
-def _restore(step: dict[int, int], link: list[int], closed: list[int]) -> PieceCounter:
+def _restore(step: dict[int, int], link: list[int], closed: list[int], bits: int) -> PieceCounter:
     counter = PieceCounter.__new__(PieceCounter)
-    counter.next, counter.link, counter.closed = step, link, closed
-    counter.moves = Moves(step, link, closed)
+    counter.next, counter.link, counter.closed, counter.bits = step, link, closed, bits
+    counter.moves = Moves(step, link, closed, bits)
     return counter
 
 

@@ -13,11 +13,14 @@ threshold for each language. The language is told from common words of the text.
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.llm.words import ALNUM, BYTE_CODES, RunningHash, find_words, with_text_columns
@@ -28,9 +31,9 @@ SIZE = 6  # of each of the two embeddings
 FILTERS = 8  # of each width
 WIDTHS = (1, 2, 3)
 EPOCHS = 6
-#: At most so many labelled texts are learned from, none with more words than MOST_WORDS.
-SAMPLE_ROWS = 8_000
-MOST_WORDS = 2_000
+#: At most so many labelled texts are learned from, of any length, until they have SAMPLE_WORDS words together.
+SAMPLE_ROWS = 12_000
+SAMPLE_WORDS = 16_000_000
 
 #: The most common words of the languages that have thresholds of their own.
 COMMON_WORDS = {
@@ -224,8 +227,9 @@ def train(docs: DataFrame, labels: DataFrame) -> Network:
     """Learn from docs (doc_id, text) and labels (doc_id, toxic).
 
     The labels are sampled before the join by a hash of their id, so at most
-    SAMPLE_ROWS small rows are broadcast, and no more texts reach the driver. An
-    id with several labels counts as toxic if one of them says so.
+    SAMPLE_ROWS small rows are broadcast. One task learns from their texts, and the
+    driver receives the weights only. An id with several labels counts as toxic if
+    one of them says so.
     """
     known = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     share = 0.97 * SAMPLE_ROWS / max(1, known.count())
@@ -237,18 +241,21 @@ def train(docs: DataFrame, labels: DataFrame) -> Network:
         return {"words": lists[0], "stems": lists[1]}
 
     joined = docs.select("doc_id", "text").join(F.broadcast(few), "doc_id").select("doc_id", "toxic", "text")
-    found = with_text_columns(joined, "words array<int>, stems array<int>", compute).drop("text").where(F.size("words") <= MOST_WORDS)
-    return fit(*_collected(found.limit(SAMPLE_ROWS)))
-
-
-def _collected(examples: DataFrame) -> tuple[Texts, np.ndarray]:
-    """Examples in order of their ids, as plain arrays, so that the table they came in can go."""
-    rows = examples.toArrow()
-    words, stems = (rows.column(c).combine_chunks() for c in ("words", "stems"))
-    first = np.concatenate([[0], np.cumsum(np.diff(words.offsets.to_numpy()))])
-    texts = Texts(words.flatten().to_numpy(), stems.flatten().to_numpy(), first)
-    order = np.argsort(rows.column("doc_id").to_numpy(), kind="stable")
-    return texts.take(order), rows.column("toxic").to_numpy()[order].astype(float)
+    found = with_text_columns(joined, "words array<int>, stems array<int>", compute).drop("text")
+    in_order = Window.orderBy(F.xxhash64("doc_id"), "doc_id", F.xxhash64("words"))  # a bounded sample, in one partition
+    before = F.sum(F.size("words")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    sample = found.withColumn("before", F.coalesce(before, F.lit(0))).where(F.col("before") < SAMPLE_WORDS).drop("before")
+    weights = sample.mapInArrow(_learn, "network binary").first()
+    return pickle.loads(weights[0]) if weights else fit(hashed(pa.array([], pa.string())), np.zeros(0))
+
+
+def _learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From all examples in order (toxic, words, stems): the network that fits them."""
+    parts = [(b.column("toxic").to_numpy(), *(b.column(c).flatten().to_numpy() for c in ("words", "stems")), pc.list_value_length(b.column("words")).to_numpy()) for b in batches if b.num_rows]
+    if parts:
+        toxic, words, stems, sizes = (np.concatenate(x) for x in zip(*parts))
+        network = fit(Texts(words, stems, np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])), toxic.astype(float))
+        yield pa.RecordBatch.from_pydict({"network": [pickle.dumps(network)]})
 
 
 def with_toxicity(docs: DataFrame, network: Network, text: str = "text") -> DataFrame:

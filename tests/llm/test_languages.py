@@ -30,6 +30,15 @@ def test_learns_two_languages_and_marks_texts_without_letters(spark):
     assert all(0 <= r.score <= 1 for r in got)
 
 
+def test_learns_a_language_that_has_only_long_texts(spark):
+    rng = random.Random(2)
+    texts = [sentence(rng, "aa") for _ in range(50)] + [" ".join(sentence(rng, "bb") for _ in range(600)) for _ in range(3)]
+    assert min(map(len, texts[50:])) > 30_000
+    model = languages.train(docs_df(spark, texts, langs=["aa"] * 50 + ["bb"] * 3).selectExpr("text", "lang", "doc_id key"))
+    got = languages.with_language(docs_df(spark, [sentence(rng, "bb"), sentence(rng, "aa")]), model).orderBy("doc_id").collect()
+    assert [r.lang_pred for r in got] == ["bb", "aa"]
+
+
 def test_scores_equal_plain_naive_bayes():
     texts = ["Der Hund, der", "le chien", "xx"]
     bucket, text = languages.grams(pa.array(texts))

@@ -76,3 +76,10 @@ def test_pieces_hold_whole_blocks_of_the_texts(spark, monkeypatch):
 def test_empty_tables_and_texts(spark):
     assert mixing.taken_words(mixing.Mixture(docs_df(spark, []))).collect() == []
     assert [r.taken for r in mixing.taken_words(mixing.Mixture(docs_df(spark, [None, " "]))).collect()] == [0, 0]
+
+
+def test_slots_are_not_broadcast(spark):
+    """Broadcasts hold sources and runs of documents, never the slots that explode makes."""
+    plan = mixing.Mixture(docs_df(spark, ["a b c"] * 9)).pieces()._jdf.queryExecution().sparkPlan().toString()
+    join = next(line for line in plan.splitlines() if "Join" in line)
+    assert "SortMergeJoin" in join and "block" in join

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import corpus_pipeline
+from llm.corpus import docs_df
 
 
 def test_every_stage_keeps_the_columns_and_most_documents(spark, mid_dir):
@@ -17,3 +18,18 @@ def test_every_stage_keeps_the_columns_and_most_documents(spark, mid_dir):
 
 def test_odd_rows_pass_through_all_stages(spark, odd_dir):
     assert corpus_pipeline.run(spark, odd_dir).count() > 0
+
+
+def test_extra_columns_pass_through_and_empty_tables_are_accepted(spark, small_dir):
+    """Columns named like those that the operators use themselves."""
+    names = ["text_md5", "repeated_ranges", "n_words", "n_removed", "kept_md5", "toxicity", "simhash", "marks", "others", "end"]
+    texts = ["A short text about nothing much.", "A short text about nothing much.", None, "", "Quite another one, of some other words."]
+    docs = docs_df(spark, texts).selectExpr("*", *[f"concat('{n}', doc_id) AS {n}" for n in names])
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        got = stage(spark, docs, small_dir)
+        assert got.columns == docs.columns
+        rows = got.collect()
+        assert {r.text for r in rows} >= {texts[0], texts[4]}, name
+        assert all(r[n] == f"{n}{r.doc_id}" for r in rows for n in names), name
+        assert stage(spark, docs.limit(0), small_dir).collect() == []
+    assert corpus_pipeline.mixed_to_target_weights(spark, docs.limit(0), small_dir).collect() == []

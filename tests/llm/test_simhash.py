@@ -39,8 +39,9 @@ def test_fingerprints_and_groups_match_brute_force(spark):
     assert [got[i].component_id for i in range(len(texts))] == plain_groups(prints, 4)
 
 
-@pytest.mark.parametrize("bits", [2, 4, 7])
-def test_trees_find_every_planted_neighbour(spark, monkeypatch, bits):
+@pytest.mark.parametrize(("bits", "sampled"), [(2, 9), (4, 9), (4, 1), (7, 0)])
+def test_trees_find_every_planted_neighbour(spark, monkeypatch, bits, sampled):
+    monkeypatch.setattr(simhash, "SAMPLED_LEVELS", sampled)
     monkeypatch.setattr(simhash, "SHARD_ROWS", 150)
     monkeypatch.setattr(simhash, "LEAF_ROWS", 16)
     rng = np.random.default_rng(bits)

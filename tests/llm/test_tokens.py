@@ -27,6 +27,12 @@ def test_counts_are_those_of_greedy_longest_match(pieces, word):
     assert PieceCounter(pieces).count(word.encode()) == greedy(word.encode(), set(pieces))
 
 
+def test_pieces_of_more_than_255_bytes():
+    counter = PieceCounter([*BYTES, b"a" * 300 + b"b"])
+    assert [counter.count(b"a" * n) for n in (300, 900)] == [300, 900]
+    assert counter.count(b"a" * 301 + b"b") == 2
+
+
 def test_whole_texts_with_a_small_vocabulary(spark, tmp_path):
     pieces = [*BYTES, b" x1", b"same", b" same", "é".encode(), b"  "]
     path = tmp_path / "ranks"

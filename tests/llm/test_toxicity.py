@@ -36,6 +36,16 @@ def test_learns_made_up_insults(spark):
     assert [s >= 0.5 for s in scores[400:]] == [False, False, True]
 
 
+def test_learns_from_long_texts(spark):
+    """Every example has 5,000 words, and the toxic ones one or two insults among them."""
+    texts, toxic = made_up(4, 600)
+    texts = [" ".join([t] + [f"w{i % 500}" for i in range(5000)]) for t in texts]
+    network = toxicity.train(docs_df(spark, texts), spark.createDataFrame([*enumerate(toxic)], "doc_id long, toxic int"))
+    texts, toxic = made_up(5, 100)
+    rows = toxicity.with_toxicity(docs_df(spark, texts), network).orderBy("doc_id").collect()
+    assert np.mean([(r.toxicity >= 0.5) == bool(t) for r, t in zip(rows, toxic)]) > 0.9
+
+
 class Recorder:
     """Keeps gradients instead of taking steps."""
 

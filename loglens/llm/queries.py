@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm import benchmarks, languages, licenses, mixing, pages, quality, repeats, simhash, tokens, toxicity
+from loglens.llm import benchmarks, collocations, languages, licenses, mixing, negatives, pages, quality, repeats, simhash, tokens, toxicity, vectors
 from loglens.sources.storage import join_path
 
 SPACES = r"[\x20\x09-\x0D]+"
@@ -98,3 +98,21 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mixture of the sources to target weights takes from every document."""
     return mixing.taken_words(mixing.Mixture(table(spark, data_dir, "documents"))).drop("source")
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and near-duplicate group of every vector; one vector of each group is kept."""
+    found = vectors.near_duplicates(table(spark, data_dir, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth vector, where each seventh vector has the next label."""
+    rows = table(spark, data_dir, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return negatives.hard_negatives(rows.withColumn("label", label), F.col("vec_id") % 100 == 0)
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(table(spark, data_dir, "documents"))

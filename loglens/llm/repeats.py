@@ -222,6 +222,9 @@ def repeated_ranges(docs: DataFrame, text: str = "text", window: int = WINDOW) -
         return pa.table({"text_md5": keys.cast(pa.binary()), "first": pa.array(found["first"]), "stop": pa.array(found["stop"])})
 
     packed = docs.select(text).mapInArrow(pack, "shard long, kind int, packed binary, owners binary")
+    session_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if shards > 8 * session_tasks:  # so that a task has about as many shards whatever the input
+        packed = packed.repartition(-(-shards // 8), "shard")
     return packed.groupBy("shard").applyInArrow(find, "text_md5 binary, first int, stop int")
 
 

@@ -6,9 +6,10 @@ tasks too. The merged stripes answer everything: their elements are the phrases
 extend the prefix, the stripe of the empty prefix holds all words and their total,
 and the largest element tells whether a longer phrase stands for the prefix.
 
-Prefixes grow by one word a pass. A phrase is counted only if its words without the
-last, and without the first, were frequent before. A bitmap of fixed size tells; where
-it errs, a rare phrase is counted too and dropped after merging.
+Most phrases are rare, so they are told apart first. Phrases grow by one word a pass,
+and one is counted only if its words without the last, and without the first, were
+frequent before. These passes send hashes, not words. Bitmaps of fixed size keep what
+was frequent. Where they err, a rare phrase gets into the stripes and is dropped there.
 """
 
 from __future__ import annotations
@@ -27,7 +28,8 @@ from loglens.llm.words import SOLID, RunningHash, byte_buffers, find_words, mix,
 
 LONGEST = 5
 LEAST_COUNT = 100
-SLICE_BYTES = 8 << 20
+#: Hashes of phrases that a task gathers before it counts them.
+GATHERED = 4 << 20
 #: No phrase goes across one of these; the last four are line breaks.
 SEPARATORS = np.isin(np.arange(256), np.frombuffer(b".,;:!?\n\x0b\x0c\r", np.uint8))
 
@@ -40,68 +42,105 @@ def strings(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_string(), len(start), [None, pa.py_buffer(offsets), pa.py_buffer(held)]).cast(pa.string())
 
 
-def count_extensions(batch: pa.RecordBatch, prefix: int, frequent: np.ndarray | None) -> pa.RecordBatch:
-    """The stripes of one batch (text, lang), element by element: lang, prefix, next, n and code.
-
-    code is a hash of lang and the whole phrase. frequent is the bitmap of the codes
-    of phrases of `prefix` words.
-    """
-    words = find_words(batch.column("text"), SOLID & ~SEPARATORS, fold=True)
-    data, _ = byte_buffers(batch.column("text"))
-    text = words.text_of_word()
-    piece = np.concatenate([[0], np.cumsum(SEPARATORS[data])])[words.start]
-    langs = batch.column("lang").dictionary_encode()
-    seeds = np.array([int.from_bytes(hashlib.md5(x.encode()).digest()[:8]) for x in langs.dictionary.to_pylist()], np.uint64)
-    own = langs.indices.to_numpy()[text]
-    running = RunningHash(words.hashes())
-
-    def codes(at: np.ndarray, size: int) -> np.ndarray:
-        return mix(running.of(at, at + size) ^ seeds[own[at]])
-
-    at = np.arange(max(0, len(text) - prefix))
-    at = at[(text[at] == text[at + prefix]) & (piece[at] == piece[at + prefix])]
-    if frequent is not None:
-        for shift in (0, 1):
-            slot = codes(at + shift, prefix) >> np.uint64(64 - BITMAP_BITS)
-            at = at[(frequent[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 > 0]
-    code, first, n = np.unique(codes(at, prefix + 1), return_index=True, return_counts=True)
-    at, spaced = at[first], words.spaced()
-    begin = spaced.start[at]
-    columns = {
-        "lang": langs.dictionary.take(pa.array(own[at])),
-        "prefix": strings(spaced.data, begin, spaced.end[at + prefix - 1] if prefix else begin),
-        "next": strings(spaced.data, spaced.start[at + prefix], spaced.end[at + prefix]),
-        "n": pa.array(n, pa.int64()),
-        "code": pa.array(code.view(np.int64)),
-    }
-    return pa.RecordBatch.from_pydict(columns)
-
-
-def merged_stripes(texts: DataFrame, prefix: int, frequent: np.ndarray | None) -> DataFrame:
-    """Elements of the merged stripes of prefixes of `prefix` words."""
+class Phrases:
+    """The phrases of a batch (text, lang)."""
+
+    def __init__(self, batch: pa.RecordBatch):
+        self.words = find_words(batch.column("text"), SOLID & ~SEPARATORS, fold=True)
+        data, _ = byte_buffers(batch.column("text"))
+        text = self.words.text_of_word()
+        self.piece = text + np.concatenate([[0], np.cumsum(SEPARATORS[data])])[self.words.start]
+        langs = batch.column("lang").dictionary_encode()
+        self.langs = langs.dictionary
+        self.lang = langs.indices.to_numpy()[text]
+        self.seeds = np.array([int.from_bytes(hashlib.md5(x.encode()).digest()[:8]) for x in self.langs.to_pylist()], np.uint64)
+        self.running = RunningHash(self.words.hashes())
+
+    def codes(self, first: np.ndarray, size: int) -> np.ndarray:
+        """Hashes of the language and `size` words from each first one on."""
+        return mix(self.running.of(first, first + size) ^ self.seeds[self.lang[first]])
+
+    def frequent(self, bitmaps: list[np.ndarray]) -> Iterator[np.ndarray]:
+        """For 1, 2, ... words, the first words of phrases that may be frequent.
+
+        Bitmaps hold the codes of frequent phrases by size. One size more than they
+        cover is given: phrases whose parts may all be frequent.
+        """
+        first = np.arange(len(self.piece))
+        for size, bitmap in enumerate([*bitmaps, None], 1):
+            if size > 1:
+                known = np.zeros(len(self.piece) + 1, bool)
+                known[first] = True
+                first = first[known[first + 1]]
+                first = first[self.piece[first] == self.piece[first + size - 1]]
+            if bitmap is not None:
+                slot = self.codes(first, size) >> np.uint64(64 - BITMAP_BITS)
+                first = first[(bitmap[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 > 0]
+            yield first
+
+    def stripes(self, bitmaps: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        """Elements of this batch's stripes: lang, prefix, next, size and n.
+
+        Rare words are one element of the stripe of the empty prefix, without a name.
+        """
+        rare = np.bincount(self.lang, minlength=len(self.langs))
+        spaced = self.words.spaced()
+        for size, first in enumerate(self.frequent(bitmaps), 1):
+            _, one, n = np.unique(self.codes(first, size), return_index=True, return_counts=True)
+            if size == 1:
+                rare -= np.bincount(self.lang[first], minlength=len(self.langs))
+            first = first[one]
+            begin, last = spaced.start[first], first + size - 1
+            prefix = strings(spaced.data, begin, spaced.end[last - 1] if size > 1 else begin)
+            yield _elements(self.langs.take(pa.array(self.lang[first])), prefix, strings(spaced.data, spaced.start[last], spaced.end[last]), size, n)
+        nothing = pa.array([""] * len(rare))
+        yield _elements(self.langs, nothing, nothing, 1, rare)
+
+
+def _elements(lang: pa.Array, prefix: pa.Array, following: pa.Array, size: int, n: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([lang, prefix, following, pa.array(np.full(len(n), size, np.int32)), pa.array(n, pa.int64())], names=["lang", "prefix", "next", "size", "n"])
+
+
+def frequent_codes(texts: DataFrame, bitmaps: list[np.ndarray], least: int) -> DataFrame:
+    """Codes of phrases with one word more than the bitmaps cover that stand `least` times or more."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, most=SLICE_BYTES):
-            yield count_extensions(batch, prefix, frequent)
+        gathered: list[np.ndarray] = []
+
+        def counted() -> pa.RecordBatch:
+            code, n = np.unique(np.concatenate(gathered), return_counts=True)
+            gathered.clear()
+            return pa.RecordBatch.from_arrays([pa.array(code.view(np.int64)), pa.array(n, pa.int64())], names=["fingerprint", "n"])
+
+        for batch in slices(batches):
+            phrases = Phrases(batch)
+            *_, first = phrases.frequent(bitmaps)
+            gathered.append(phrases.codes(first, len(bitmaps) + 1))
+            if sum(map(len, gathered)) >= GATHERED:
+                yield counted()
+        if gathered:
+            yield counted()
 
-    parts = texts.mapInArrow(count, "lang string, prefix string, next string, n long, code long")
-    return parts.groupBy("lang", "prefix", "next").agg(F.sum("n").alias("n"), F.max("code").alias("code"))
+    parts = texts.mapInArrow(count, "fingerprint long, n long")
+    return parts.groupBy("fingerprint").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("fingerprint")
 
 
-def frequent_phrases(docs: DataFrame, longest: int, least: int) -> tuple[DataFrame, DataFrame]:
-    """All phrases that stand `least` times or more (lang, prefix, next, size, n), and the words of each lang."""
+def merged_stripes(docs: DataFrame, longest: int, least: int) -> DataFrame:
+    """Elements of the merged stripes that count `least` or more, and the rare words of each lang under no name."""
     texts = docs.select("text", F.coalesce("lang", F.lit("und")).alias("lang")).where("text is not null")
-    words = stored(merged_stripes(texts, 0, None), "words")
-    totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
-    level = words.where(F.col("n") >= least)
-    found = level.withColumn("size", F.lit(1))
-    for prefix in range(1, longest):
-        bitmap = fingerprint_bitmap(level.select(F.col("code").alias("fingerprint")))
-        if not bitmap.any():
+    bitmaps: list[np.ndarray] = []
+    while len(bitmaps) < longest - 1:
+        bitmaps.append(fingerprint_bitmap(stored(frequent_codes(texts, bitmaps, least), "frequent-phrases")))
+        if not bitmaps[-1].any():
             break
-        level = stored(merged_stripes(texts, prefix, bitmap).where(F.col("n") >= least), "stripes")
-        found = found.unionByName(level.withColumn("size", F.lit(prefix + 1)))
-    return found.drop("code"), totals
+    sent = docs.sparkSession.sparkContext.broadcast(bitmaps)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            yield from Phrases(batch).stripes(sent.value)
+
+    parts = texts.mapInArrow(count, "lang string, prefix string, next string, size int, n long")
+    return parts.groupBy("lang", "prefix", "next", "size").agg(F.sum("n").alias("n"))
 
 
 def collocations(docs: DataFrame, longest: int = LONGEST, least: int = LEAST_COUNT, covered: int = 100, most: int = 2000) -> DataFrame:
@@ -115,9 +154,10 @@ def collocations(docs: DataFrame, longest: int = LONGEST, least: int = LEAST_COU
     lang, rank, phrase, a, l, r, n, score. Null, empty and wordless texts add nothing,
     and repeated rows count each time. Other columns are not read.
     """
-    elements, totals = frequent_phrases(docs, longest, least)
+    elements = stored(merged_stripes(docs, longest, least), "stripes")
+    totals = elements.where("size = 1").groupBy("lang").agg(F.sum("n").alias("total"))
     phrase = F.when(F.col("prefix") == "", F.col("next")).otherwise(F.concat_ws(" ", "prefix", "next"))
-    phrases = stored(elements.select("lang", "prefix", phrase.alias("phrase"), "size", "n"), "phrases")
+    phrases = elements.where((F.col("n") >= least) & (F.col("next") != "")).select("lang", "prefix", phrase.alias("phrase"), "size", "n")
     several = phrases.where("size > 1")
     # Of all phrases around one, those with a single word more stand most often.
     after = several.select("lang", F.col("prefix").alias("phrase"), "n")

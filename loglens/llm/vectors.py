@@ -31,8 +31,8 @@ from loglens.llm.negatives import matrix, usable
 from loglens.llm.simhash import forest
 from loglens.llm.storage import stored
 
-#: Vectors that a cluster is home to, about, and how many clusters a vector goes to.
-CLUSTER_ROWS = 5000
+#: Vectors in a cluster, guests included, about, and how many clusters a vector goes to.
+CLUSTER_ROWS = 6000
 CLUSTERS_EACH = 4
 #: Rows that centres and balls are fitted on: so many, and 16 for each centre.
 SAMPLE_ROWS = 20_000
@@ -229,7 +229,7 @@ def near_links(classes: DataFrame, width: int, cosine: float) -> DataFrame:
     Negative roots stand for balls.
     """
     n = classes.count()
-    wanted = max(1, n // CLUSTER_ROWS)
+    wanted = max(1, CLUSTERS_EACH * n // CLUSTER_ROWS)
     rows = max(SAMPLE_ROWS, 16 * wanted)
     rate = int(min(1.0, rows / max(1, n)) * (1 << 20))
     sample = classes.where(F.pmod(F.xxhash64("embedding"), F.lit(1 << 20)) < rate).orderBy(F.xxhash64("embedding")).limit(2 * rows)

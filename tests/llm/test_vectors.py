@@ -30,7 +30,7 @@ def groups(seed: int, sizes: list[int], width: int = 32, noise: float = 0.045) -
     return np.concatenate([rng.normal(size=width) / 5.6 + rng.normal(size=(n, width)) * noise for n in sizes])
 
 
-@pytest.mark.parametrize(("sizes", "cluster_rows"), [([1] * 900 + [2] * 60 + [15] * 8, 200), ([1] * 500 + [400, 120, 30], 150), ([1] * 3, 5000)])
+@pytest.mark.parametrize(("sizes", "cluster_rows"), [([1] * 900 + [2] * 60 + [15] * 8, 800), ([1] * 500 + [400, 120, 30], 600), ([1] * 3, 5000)])
 def test_finds_what_brute_force_finds(spark, monkeypatch, sizes, cluster_rows):
     """With small clusters, so that most links are looked for in one of several."""
     monkeypatch.setattr(vectors, "CLUSTER_ROWS", cluster_rows)

@@ -136,8 +136,20 @@ def merged_stripes(docs: DataFrame, longest: int, least: int) -> DataFrame:
     sent = docs.sparkSession.sparkContext.broadcast(bitmaps)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gathered: list[pa.RecordBatch] = []
+        element = ["lang", "prefix", "next", "size"]
+
+        def merged() -> list[pa.RecordBatch]:
+            one = pa.Table.from_batches(gathered).group_by(element, use_threads=False).aggregate([("n", "sum")])
+            gathered.clear()
+            return one.select([*element, "n_sum"]).rename_columns([*element, "n"]).to_batches(100_000)
+
         for batch in slices(batches):
-            yield from Phrases(batch).stripes(sent.value)
+            gathered += Phrases(batch).stripes(sent.value)
+            if sum(map(len, gathered)) >= GATHERED // 4:
+                yield from merged()
+        if gathered:
+            yield from merged()
 
     parts = texts.mapInArrow(count, "lang string, prefix string, next string, size int, n long")
     return parts.groupBy("lang", "prefix", "next", "size").agg(F.sum("n").alias("n"))

@@ -1,4 +1,4 @@
-"""PageRank over a weighted directed graph held as DataFrames.
+"""PageRank over a weighted directed graph held as DataFrames, and connected components.
 
 Edges are partitioned by their source once and kept in memory and on disk, so no
 iteration shuffles them again. An iteration joins the ranks to the edges and adds
@@ -73,3 +73,22 @@ def pagerank(
     finally:
         links.unpersist()
     raise RuntimeError(f"ranks still change by {change:.3g} of their sum after {max_iterations} iterations")
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """node and component, the smallest node that links (a, b) lead to in any number of steps.
+
+    Each round, a node takes over the smallest name among its neighbours', and then
+    the name that the node of that name has by now, so long chains shorten quickly.
+    """
+    both = links.select("a", "b").union(links.select("b", "a")).distinct().checkpoint()
+    names = both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("component")).checkpoint()
+    while True:
+        near = both.join(names, both["b"] == names["node"]).groupBy("a").agg(F.min("component").alias("near"))
+        lower = names.join(near, names["node"] == near["a"]).select("node", F.least("component", "near").alias("component"))
+        further = names.select(F.col("node").alias("component"), F.col("component").alias("next"))
+        new = lower.join(further, "component").select("node", F.least("component", "next").alias("component")).checkpoint()
+        changed = new.join(names.withColumnRenamed("component", "old"), "node").filter("component <> old")
+        if changed.isEmpty():
+            return new
+        names = new

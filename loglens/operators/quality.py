@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.operators.parse import to_requests
@@ -79,3 +79,50 @@ def duplicate_line_report(lines: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct(digest).alias("distinct_values"))
         .filter(F.col("copies") > 1)
     )
+
+
+def redelivery_difference(lines: DataFrame, again: DataFrame) -> DataFrame:
+    """What a redelivery changes in its files: log_file, line_no, value, change, old_copies, new_copies.
+
+    One row per text of a line whose number of copies differs. change is 'added' or
+    'removed' for lines that only one side has, 'changed' for a text that only one side
+    has, and 'repeats' if both have it. Delivery times don't matter.
+    """
+    key = ["log_file", "line_no", "value"]
+    old = lines.join(again.select("log_file").distinct(), "log_file", "left_semi")
+    sides = old.select(*key, F.lit(1).alias("old"), F.lit(0).alias("new")).unionByName(again.select(*key, F.lit(0).alias("old"), F.lit(1).alias("new")))
+    copies = sides.groupBy(*key).agg(F.sum("old").alias("old_copies"), F.sum("new").alias("new_copies"))
+    line = Window.partitionBy("log_file", "line_no")
+    change = (
+        F.when(F.sum("old_copies").over(line) == 0, "added")
+        .when(F.sum("new_copies").over(line) == 0, "removed")
+        .when((F.col("old_copies") > 0) & (F.col("new_copies") > 0), "repeats")
+        .otherwise("changed")
+    )
+    return copies.withColumn("change", change).filter("old_copies <> new_copies").select(*key, "change", "old_copies", "new_copies")
+
+
+def missing_log_lines(lines: DataFrame) -> DataFrame:
+    """Stretches of lines and of daily files that never arrived.
+
+    Columns: server, log_file, first_day, last_day, first_line, last_line. For missing
+    lines, the days are the file's. For days without any file of a server, between
+    others that it has, log_file and the lines are NULL. What is missing after the last
+    line or file can't be seen.
+    """
+    numbers = lines.select("log_file", "line_no").distinct()
+    server = F.substring_index("log_file", "/", 1)
+    digits = F.right("log_file", F.lit(8))
+    day = F.when(digits.rlike("^[0-9]{8}$"), F.try_to_timestamp(digits, F.lit("yyyyMMdd")).cast("date"))
+    before = F.coalesce(F.lag("line_no").over(Window.partitionBy("log_file").orderBy("line_no")), F.lit(0))
+    gaps = numbers.filter("line_no > 0").withColumn("before", before).filter("line_no > before + 1")
+    missing = gaps.select(
+        server.alias("server"), "log_file", day.alias("first_day"), day.alias("last_day"), (F.col("before") + 1).alias("first_line"), (F.col("line_no") - 1).alias("last_line")
+    )
+    days = lines.select("log_file").distinct().select(server.alias("server"), day.alias("day")).filter("day is not null").distinct()
+    days = days.withColumn("before", F.lag("day").over(Window.partitionBy("server").orderBy("day"))).filter(F.datediff("day", "before") > 1)
+    none = F.lit(None)
+    files = days.select(
+        "server", none.cast("string").alias("log_file"), F.date_add("before", 1).alias("first_day"), F.date_sub("day", 1).alias("last_day"), none.cast("bigint").alias("first_line"), none.cast("bigint").alias("last_line")
+    )
+    return missing.unionByName(files)

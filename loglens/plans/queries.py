@@ -1,8 +1,8 @@
 """Named queries over a data folder of Parquet tables.
 
 Each function takes a SparkSession and the folder holding the tables
-(``log_lines.parquet``, ``reload_lines.parquet``, ``bronze_requests.parquet``,
-``client_labels.parquet``) and returns a lazy DataFrame. Queries that write
+(``log_lines.parquet``, ``reload_lines.parquet``, ``july_lines.parquet``,
+``august_lines.parquet``, ``bronze_requests.parquet``, ``client_labels.parquet``) and returns a lazy DataFrame. Queries that write
 tables put them in a fresh folder under the session's shared checkpoint
 folder and return what they read back.
 """
@@ -18,15 +18,19 @@ from loglens.functions import parsing as P
 from loglens.operators import (
     anomalies,
     clients,
+    coordination,
     filters,
     graph,
+    incidents,
     metrics,
     parse,
     quality,
+    routes,
     sequences,
     sketches,
     traffic,
     validate,
+    visits,
 )
 from loglens.plans import ingest, upkeep
 from loglens.schema import QUARANTINE_SCHEMA
@@ -47,6 +51,19 @@ def reload_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.read_log_lines(spark, table_path(data_dir, "reload_lines"))
 
 
+def july_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return logs.read_log_lines(spark, table_path(data_dir, "july_lines"))
+
+
+def august_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return logs.read_log_lines(spark, table_path(data_dir, "august_lines"))
+
+
+def rows_to_july(spark: SparkSession, data_dir: str, carry: tuple[str, ...] = ()) -> DataFrame:
+    """The rows of log_lines and july_lines together."""
+    return parse.to_requests(log_lines(spark, data_dir).unionByName(july_lines(spark, data_dir)), carry=carry)
+
+
 def bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.read_bronze_requests(spark, table_path(data_dir, "bronze_requests"))
 
@@ -401,9 +418,7 @@ def referer_hosts_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def error_burst_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minutes in which an edge server's errors leap above its trailing hour."""
-    july = logs.read_log_lines(spark, table_path(data_dir, "july_lines"))
-    lines = log_lines(spark, data_dir).unionByName(july)
-    return traffic.error_burst_minutes(parse.to_requests(lines, carry=("log_file",)))
+    return traffic.error_burst_minutes(rows_to_july(spark, data_dir, carry=("log_file",)))
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -455,12 +470,15 @@ def approx_heavy_hitter_ips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sequence_rows(
-    spark: SparkSession, data_dir: str, keep: Callable[[DataFrame], DataFrame] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    keep: Callable[[DataFrame], DataFrame] | None = None,
+    lines: Callable[[SparkSession, str], DataFrame] = log_lines,
 ) -> DataFrame:
     """Parsed rows with a client, a time and the line position, and those
     that ``keep`` leaves. Written once as Parquet, so that the several passes
     of the sequence jobs read only their columns and parse no line again."""
-    rows = stored_rows(spark, data_dir, carry=("log_file", "line_no")).filter(
+    rows = parse.to_requests(lines(spark, data_dir), carry=("log_file", "line_no")).filter(
         F.col("is_parsed") & (F.col("ip") != "") & F.col("event_time").isNotNull()
     )
     rows = keep(rows) if keep else rows
@@ -512,7 +530,60 @@ def bot_client_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def client_label_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labels that no longer fit what their clients did since, up to the end of July."""
-    july = logs.read_log_lines(spark, table_path(data_dir, "july_lines"))
-    lines = parse.to_requests(log_lines(spark, data_dir).union(july), carry=("value",))
+    lines = rows_to_july(spark, data_dir, carry=("value",))
     labels = client_labels(spark, data_dir)
     return clients.client_label_drift(features_of(clients.rows_since_label(lines, labels)), labels)
+
+
+# Incidents, visits and routes.
+
+
+def error_burst_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clients and paths that each burst of server errors hit."""
+    return incidents.error_burst_impact(rows_to_july(spark, data_dir, carry=("log_file",)))
+
+
+def time_since_last_success(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each server error, how long its path had gone without a good response."""
+    return incidents.time_since_last_success(rows_to_july(spark, data_dir, carry=("log_file", "line_no")))
+
+
+def visit_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many visits get from a product page through the cart to the checkout."""
+    return visits.visit_funnel(sequence_rows(spark, data_dir, lines=august_lines))
+
+
+def frequent_page_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders of pages that at least one visit in a hundred shares."""
+    return visits.frequent_page_sequences(sequence_rows(spark, data_dir, lines=august_lines))
+
+
+def url_templates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests per route, with identifiers in paths as '{}'."""
+    return routes.url_templates(stored_rows(spark, data_dir))
+
+
+def returning_clients_by_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clients who came back, are new or stayed away, per path and month."""
+    return routes.returning_clients_by_path(rows_to_july(spark, data_dir))
+
+
+def path_hour_departures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours in which a path's requests depart from that hour of the weeks before."""
+    return routes.path_hour_departures(rows_to_july(spark, data_dir))
+
+
+def coordinated_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of clients that request nearly the same set of paths."""
+    return coordination.coordinated_clients(parse.to_requests(august_lines(spark, data_dir)))
+
+
+def redelivery_difference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What merging reload_lines would change, line by line."""
+    return quality.redelivery_difference(log_lines(spark, data_dir), reload_lines(spark, data_dir))
+
+
+def missing_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines and daily files that never reached the collectors."""
+    lines = log_lines(spark, data_dir).unionByName(july_lines(spark, data_dir)).unionByName(august_lines(spark, data_dir))
+    return quality.missing_log_lines(lines)

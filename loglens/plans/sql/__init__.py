@@ -1,7 +1,8 @@
 """DuckDB SQL that states the result of many of the named queries.
 
 One file per query, named after it, each over views named like the tables
-(log_lines, reload_lines, bronze_requests, client_labels). Files over raw
+(log_lines, reload_lines, july_lines, august_lines, bronze_requests,
+client_labels). Files over raw
 lines start from the typed rows of ``rows_of_lines.sql``, written in as
 ``{rows:<table>}``. The tests compare each query with its SQL.
 """

@@ -278,3 +278,30 @@ def stream_sessions(
         .format("parquet")
         .start(sink_path)
     )
+
+
+def stream_retries_after_errors(
+    lines: DataFrame,
+    output_path: str,
+    checkpoint_path: str,
+    lateness: str,
+    within_seconds: int = 60,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Pair server errors with the same client's next tries of the same request, as lines arrive.
+
+    A retry has the error's ip, method and path and comes 1 to within_seconds seconds
+    later, on any server. The stream is joined with itself, so either line may arrive
+    first. Rows are forgotten once they are older than ``lateness`` and can't have a
+    partner any more. Columns: ip, method, path, error_time, error_status, retry_time,
+    retry_status.
+    """
+    request = ["ip", "method", "path"]
+    rows = to_requests(lines).filter(F.col("event_time").isNotNull())
+    failed = Q.in_range(F.col("status"), Q.SERVER_ERROR_RANGE)
+    errors = rows.filter(failed).select(*request, F.col("event_time").alias("error_time"), F.col("status").alias("error_status")).withWatermark("error_time", lateness)
+    tries = rows.select(*[F.col(c).alias(f"try_{c}") for c in request], F.col("event_time").alias("retry_time"), F.col("status").alias("retry_status")).withWatermark("retry_time", lateness)
+    again = F.expr(f"retry_time >= error_time + INTERVAL 1 SECOND AND retry_time <= error_time + INTERVAL {int(within_seconds)} SECONDS")
+    same = [F.col(c) == F.col(f"try_{c}") for c in request]
+    pairs = errors.join(tries, [*same, again]).drop(*[f"try_{c}" for c in request])
+    return _writer(pairs, checkpoint_path, "append", trigger or {"availableNow": True}).format("parquet").start(output_path)

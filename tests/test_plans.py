@@ -17,8 +17,9 @@ WRITERS = {
     "ingest_and_report", "reload_log_month", "incremental_ingest_new_lines", "unparsed_line_quarantine",
     "ip_behavior_clusters", "bot_client_classifier", "endpoint_transition_rank", "client_feature_table",
     "cache_parsed_log", "client_label_drift", "merge_log_deliveries", "migrate_earlier_load",
+    "frequent_page_sequences", "url_templates", "coordinated_clients",
 }
-HELPERS = {"table_path", "log_lines", "reload_lines", "bronze", "client_labels", "stored_rows", "sequence_rows", "features_of"}
+HELPERS = {"table_path", "log_lines", "reload_lines", "july_lines", "august_lines", "rows_to_july", "bronze", "client_labels", "stored_rows", "sequence_rows", "features_of"}
 NAMES = sorted(
     n for n, f in inspect.getmembers(Q, inspect.isfunction)
     if f.__module__ == Q.__name__ and n not in WRITERS | HELPERS
@@ -28,12 +29,10 @@ NAMES = sorted(
 @pytest.mark.parametrize("name", NAMES)
 def test_plan_stays_in_the_jvm(spark, small_dir, name):
     plan = getattr(Q, name)(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
-    assert "BatchEvalPython" not in plan
-    if name != "approx_heavy_hitter_ips":
-        assert "MapInPandas" not in plan and "ArrowEvalPython" not in plan
+    assert not any(node in plan for node in ("BatchEvalPython", "MapInPandas", "ArrowEvalPython"))
     for schema in re.findall(r"ReadSchema: struct<([^>]*)>", plan):
         if "value:string" in schema:
             assert "line_no" not in schema or name in {
                 "log_text_scan", "parse_access_log", "normalize_size", "parse_event_time", "derive_load_month",
-                "month_boundary_rows", "parse_quality_by_file", "duplicate_line_report",
+                "month_boundary_rows", "parse_quality_by_file", "duplicate_line_report", "redelivery_difference",
             }

@@ -7,13 +7,16 @@ range, days without requests counting as zero. The zero days enter the exact
 percentiles as one weighted value. They become rows only for endpoints where a
 day without requests would itself be flagged, so few are added. Both scopes go
 through the same steps, keyed by (scope, path).
+
+Misdated lines can lie years away from all others. Days apart from the stretch that
+holds most requests are therefore not judged but reported as isolated.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.functions import parsing as P
@@ -22,6 +25,8 @@ from loglens.operators.filters import exclude_static_files
 
 MAD_SCALE = 1.4826
 SCORE_THRESHOLD = 3.5
+#: Longer spans without any request end a stretch of days.
+MOST_QUIET_DAYS = 31
 
 
 def traffic_anomaly_days(
@@ -33,8 +38,9 @@ def traffic_anomaly_days(
     log_date, requests, baseline (the median), spread (scaled MAD, at least
     1), score and direction ('spike' or 'drop').
 
-    Every endpoint is judged on every day of the site's range, days without any
-    request included. The least spread of 1 keeps rarely used ones quiet.
+    Every endpoint is judged on every day of the site's main stretch, days without
+    any request included. The least spread of 1 keeps rarely used ones quiet. The days
+    of other stretches have the direction 'isolated' and no baseline, spread and score.
     """
     day = P.log_date(F.col("timestamp"))
     dated = df.filter(day.isNotNull()).withColumn("log_date", day)
@@ -50,9 +56,16 @@ def traffic_anomaly_days(
     # The per-day counts are small and feed every later step; writing them
     # once as a checkpoint keeps the raw rows from being read again per step.
     daily = site.unionByName(endpoint).checkpoint()
-    site = daily.filter(F.col("scope") == "site").select("scope", "key", "log_date", "requests")
-
-    span = site.agg(F.min("log_date").alias("lo"), F.max("log_date").alias("hi"))
+    in_order = Window.orderBy("log_date")  # one row a day
+    apart = F.datediff("log_date", F.lag("log_date").over(in_order)) > MOST_QUIET_DAYS + 1
+    site = daily.filter(F.col("scope") == "site").select("log_date", "requests", F.coalesce(apart, F.lit(False)).cast("int").alias("apart"))
+    stretches = site.withColumn("stretch", F.sum("apart").over(in_order)).groupBy("stretch").agg(
+        F.min("log_date").alias("lo"), F.max("log_date").alias("hi"), F.sum("requests").alias("requests")
+    )
+    span = stretches.orderBy(F.desc("requests"), "lo").limit(1).select("lo", "hi")
+    within = F.col("log_date").between(span.select("lo").scalar(), span.select("hi").scalar())
+    isolated = daily.filter(~within).select("*", *[F.lit(None).cast("double").alias(c) for c in ("baseline", "spread", "score")])
+    daily = daily.filter(within)
     total_days = span.select(F.datediff("hi", "lo") + 1).scalar()
 
     presence = daily.groupBy("scope", "key").agg(F.count(F.lit(1)).alias("present_days"))
@@ -83,7 +96,8 @@ def traffic_anomaly_days(
     scored = candidates.join(stats, ["scope", "key"]).withColumn(
         "score", (F.col("requests") - F.col("baseline")) / F.col("spread")
     )
-    return scored.filter(F.abs("score") >= threshold).select(
+    flagged = scored.filter(F.abs("score") >= threshold).unionByName(isolated, allowMissingColumns=True)
+    return flagged.select(
         "scope",
         F.when(F.col("scope") == "endpoint", F.col("key")).alias("path"),
         "log_date",
@@ -91,6 +105,6 @@ def traffic_anomaly_days(
         "baseline",
         "spread",
         "score",
-        F.when(F.col("score") > 0, F.lit("spike")).otherwise(F.lit("drop")).alias("direction"),
+        F.when(F.col("score") > 0, "spike").when(F.col("score") < 0, "drop").otherwise("isolated").alias("direction"),
     )
 

@@ -68,12 +68,16 @@ def approx_heavy_hitter_ips(df: DataFrame, share: float = 0.01, counters: int =
     """Clients sending at least ``share`` of all rows: ip, est_requests.
 
     At most 1/share clients can have that many. A client within the summary's
-    error of the threshold may be in or out.
+    error of the threshold may be in or out. Tasks merge their summaries in
+    MERGE_GROUPS groups, and one task merges those.
     """
     most = max(HEAVY_HITTERS, int(1 / share) + 1)
-    found = df.agg(
-        F.expr(f"approx_top_k(ip, {most}, {max(counters, most)})").alias("top"), F.count(F.lit(1)).alias("n")
+    size = max(counters, most)
+    parts = df.groupBy((F.spark_partition_id() % MERGE_GROUPS).alias("part")).agg(
+        F.expr(f"approx_top_k_accumulate(ip, {size})").alias("summary"), F.count(F.lit(1)).alias("n")
     )
+    whole = parts.agg(F.expr(f"approx_top_k_combine(summary, {size})").alias("summary"), F.sum("n").alias("n"))
+    found = whole.filter("n > 0").select("n", F.expr(f"approx_top_k_estimate(summary, {most})").alias("top"))
     return (
         found.select("n", F.inline("top"))
         .filter(F.col("count") >= share * F.col("n"))

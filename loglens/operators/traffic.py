@@ -281,8 +281,7 @@ def request_bursts_per_hour(df: DataFrame, threshold: int = 30) -> DataFrame:
 def endpoint_error_rate(
     df: DataFrame, min_requests: int = 100, extensions: Sequence[str] = Q.STATIC_EXTENSIONS
 ) -> DataFrame:
-    """Error rates of non-file paths with at least ``min_requests`` rows,
-    highest rate first."""
+    """Error rates of non-file paths with at least ``min_requests`` rows."""
     return (
         exclude_static_files(df, extensions)
         .groupBy("path")

@@ -115,14 +115,13 @@ def _last_cutoff(spark: SparkSession, table_path: str) -> dt.datetime | None:
         if "PATH_NOT_FOUND" in str(err):
             return None
         raise
-    return row[0] if row else None
+    return row[0].astimezone(dt.timezone.utc) if row and row[0] else None
 
 
 def _batch_id(after: dt.datetime | None) -> str:
     if after is None:
         return "initial"
-    micros = int(after.replace(tzinfo=after.tzinfo or dt.timezone.utc).timestamp() * 1_000_000)
-    return f"after-{micros}"
+    return f"after-{int(after.timestamp() * 1_000_000)}"
 
 
 def incremental_ingest(
@@ -139,7 +138,8 @@ def incremental_ingest(
     recorded only after the data is committed. Cut-offs must not decrease.
     """
     spark = lines.sparkSession
-    last = _last_cutoff(spark, table_path)
+    # Spark gives times back without a zone, in the local one; so do naive cut-offs count.
+    cutoff, last = cutoff.astimezone(dt.timezone.utc), _last_cutoff(spark, table_path)
     if last is not None and cutoff < last:
         raise ValueError(f"cut-off {cutoff} is before the last completed run's {last}")
     window = F.col("received_at") <= F.lit(cutoff)

@@ -108,9 +108,8 @@ def compact_months(spark: SparkSession, table_path: str, target_bytes: int = TAR
     finish_rewrite(spark, table_path)
     before = after = month_files(spark, table_path)
     # Fewer files can compress better and then need fewer still; their number falls with each pass.
-    while crowded := {m: held.needed(target_bytes) for m, held in after.items() if held.files > held.needed(target_bytes)}:
-        months = list(crowded)
-        rewrite_months(table_path, read_months(spark, table_path, months), months, crowded, same_rows=True)
+    while months := [m for m, held in after.items() if held.files > held.needed(target_bytes)]:
+        rewrite_months(table_path, read_months(spark, table_path, months), months, target_bytes, same_rows=True)
         after = month_files(spark, table_path)
     files = spark.createDataFrame(
         [(m, before[m].files, after[m].files) for m in after], "month string, files_before bigint, files_after bigint"

@@ -1,18 +1,16 @@
-"""Replacing whole months of a stored table, so that a stopped run can be finished.
+"""Replacing whole months of a stored table by two ordinary writes.
 
-The new rows of the months are first written to a copy in a hidden folder of the
-table, which Spark's readers skip, and the copy is logged. Only then do the months
-give way to it. A run that stops before the log entry has changed nothing; one that
-stops after it is finished from the copy by ``finish_rewrite``, which every job on
-months calls first. Until then no other job may write to the table.
+The new rows of the months are first written to a copy, in a hidden folder of the table
+that Spark's readers skip. The copy is then written over the months. A run that stops
+before the copy is complete has changed nothing. After that, any later job finds the
+copy with its _SUCCESS file and writes it over the months again (``finish_rewrite``).
+Until then no other job may write to the table.
 """
 
 from __future__ import annotations
 
 import math
-import uuid
 from dataclasses import dataclass
-from itertools import accumulate
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,12 +19,13 @@ from pyspark.sql import types as T
 
 from loglens.schema import PARTITION_COLUMN
 from loglens.sources.storage import join_path
-from loglens.sources.tables import append_table, write_partitioned
+from loglens.sources.tables import write_partitioned
 
 TARGET_BYTES = 128 * 1024 * 1024
-REWRITE_FOLDER = "_month_rewrites"
+COPY_FOLDER = "_new_months"
 NULL_MONTH_FOLDER = "__HIVE_DEFAULT_PARTITION__"
-_LOG_SCHEMA = "copy string, plan array<struct<month: string, files: int>>, placed boolean"
+#: Marks rows of the copy that only say that their month has no rows any more.
+EMPTIED = "_emptied"
 
 
 @dataclass
@@ -76,69 +75,58 @@ def rewrite_months(
     table_path: str,
     rows: DataFrame,
     months: list[str | None],
-    files: dict[str | None, int] | None = None,
+    target_bytes: int = TARGET_BYTES,
     same_rows: bool = False,
 ) -> None:
     """Let ``rows`` be the whole contents of ``months``; a month without rows becomes empty.
 
-    ``rows`` may be read from the table itself. ``files`` says in how many files a
-    month goes; by default its size decides. With ``same_rows`` the months must hold
-    the same rows as before: the copy is compared with them before they go.
+    ``rows`` may be read from the table itself. A month goes in files of about
+    target_bytes. With ``same_rows`` the months must hold the same rows as before: the
+    copy is compared with them before they go.
     """
     spark = rows.sparkSession
-    copy = join_path(table_path, REWRITE_FOLDER, f"copy-{uuid.uuid4().hex}")
-    write_partitioned(rows, copy)
-    if same_rows and digests(read_months(spark, copy)) != digests(read_months(spark, table_path, months)):
+    copy = join_path(table_path, COPY_FOLDER)
+    marks = spark.createDataFrame([(m, True) for m in months], f"{PARTITION_COLUMN} string, {EMPTIED} boolean")
+    write_partitioned(rows.withColumn(EMPTIED, F.lit(False)).unionByName(marks, allowMissingColumns=True), copy)
+    new = read_months(spark, copy).where(f"NOT {EMPTIED}").drop(EMPTIED)
+    if same_rows and digests(new) != digests(read_months(spark, table_path, months)):
+        _clear(spark, copy)
         raise RuntimeError(f"the copy of months {months} differs from the table {table_path}; the table is unchanged")
-    held = month_files(spark, copy)
-    files = files or {m: held[m].needed(TARGET_BYTES) for m in months if m in held}
-    plan = [(m, files.get(m, 0)) for m in months]
-    _log(spark, table_path, copy, plan, False)
-    _place(spark, table_path, copy, plan)
-    rows.limit(0).write.mode("overwrite").parquet(copy)  # frees the space of the copy
+    _place(spark, table_path, target_bytes)
 
 
 def finish_rewrite(spark: SparkSession, table_path: str) -> None:
     """Finish a rewrite that stopped after its copy was complete."""
-    try:
-        log = spark.read.schema(_LOG_SCHEMA).parquet(join_path(table_path, REWRITE_FOLDER, "log"))
-        pending = log.groupBy("copy", "plan").agg(F.max("placed").alias("placed")).where("not placed").collect()
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err):
-            return
-        raise
-    for step in pending:
-        _place(spark, table_path, step.copy, [tuple(p) for p in step.plan])
-
-
-def _log(spark: SparkSession, table_path: str, copy: str, plan: list[tuple], placed: bool) -> None:
-    entry = spark.createDataFrame([(copy, plan, placed)], _LOG_SCHEMA)
-    append_table(entry.coalesce(1), join_path(table_path, REWRITE_FOLDER, "log"))
-
-
-def _place(spark: SparkSession, table_path: str, copy: str, plan: list[tuple[str | None, int]]) -> None:
-    """Replace the months of the plan by those of the copy, each in its number of files."""
-    filled = {month: files for month, files in plan if files}
-    if filled:
-        write_partitioned(_in_files(read_months(spark, copy), filled), table_path, overwrite_mode="dynamic")
-    for month, files in plan:
-        if not files:
-            name = NULL_MONTH_FOLDER if month is None else quote(month, safe="")
-            nothing = read_months(spark, table_path).drop(PARTITION_COLUMN).limit(0)
-            nothing.write.mode("overwrite").parquet(join_path(table_path, f"{PARTITION_COLUMN}={name}"))
-    _log(spark, table_path, copy, plan, True)
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(join_path(table_path, COPY_FOLDER, "_SUCCESS"))
+    if done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(done):
+        _place(spark, table_path, TARGET_BYTES)
+
+
+def _clear(spark: SparkSession, copy: str) -> None:
+    """Leave a copy without months, which frees its space."""
+    spark.createDataFrame([], f"{EMPTIED} boolean, {PARTITION_COLUMN} string").write.mode("overwrite").parquet(copy)
+
+
+def _place(spark: SparkSession, table_path: str, target_bytes: int) -> None:
+    """Write the months of the copy over those of the table, and clear the copy."""
+    copy = join_path(table_path, COPY_FOLDER)
+    rows = read_months(spark, copy)
+    empty = {r[0]: r[1] for r in rows.groupBy(PARTITION_COLUMN).agg(F.bool_and(EMPTIED)).collect()}
+    if not all(empty.values()):
+        held = month_files(spark, copy)
+        needed = {m: held[m].needed(target_bytes) for m, gone in empty.items() if not gone}
+        write_partitioned(_in_files(rows.where(f"NOT {EMPTIED}"), needed), table_path, overwrite_mode="dynamic")
+    for month in (m for m, gone in empty.items() if gone):
+        name = NULL_MONTH_FOLDER if month is None else quote(month, safe="")
+        nothing = read_months(spark, table_path).drop(PARTITION_COLUMN).limit(0)
+        nothing.write.mode("overwrite").parquet(join_path(table_path, f"{PARTITION_COLUMN}={name}"))
+    _clear(spark, copy)
 
 
 def _in_files(rows: DataFrame, files: dict[str | None, int]) -> DataFrame:
-    """Rows dealt to one task for each file; a month's tasks follow those of the month before."""
-    columns = rows.columns
-    starts = dict(zip(files, accumulate(files.values(), initial=0)))
-
-    def of_month(numbers: dict[str | None, int]) -> Column:
-        pairs = [F.lit(v) for month, n in numbers.items() for v in (month or "", n)]
-        return F.create_map(*pairs)[F.coalesce(PARTITION_COLUMN, F.lit(""))]
-
-    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-    task = of_month(starts) + F.pmod(place, of_month(files))
-    dealt = rows.withColumn("_task", task.cast("int"))
-    return dealt.repartitionById(sum(files.values()), F.col("_task")).select(columns)
+    """Rows of the copy, each month in at most its number of tasks."""
+    pairs = [F.lit(v) for month, n in files.items() for v in (month or "", n)]
+    tasks = F.create_map(*pairs)[F.coalesce(PARTITION_COLUMN, F.lit(""))]
+    part = F.pmod(F.xxhash64("_metadata.file_path", "_metadata.row_index"), tasks)
+    dealt = rows.withColumn("_part", part).repartition(sum(files.values()), PARTITION_COLUMN, "_part")
+    return dealt.drop("_part", EMPTIED)

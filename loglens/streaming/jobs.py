@@ -9,9 +9,10 @@ losing or repeating rows:
   micro-batch land exactly once.
 * Running answers keep their counts in the checkpointed state store. Client
   errors per weekday and byte statistics have a handful of keys, so each
-  trigger overwrites their small answer table. Top clients run in update
-  mode: each trigger merges only the clients it changed into the saved top k
-  and writes a new version, so a replayed trigger writes the same rows.
+  trigger writes their whole answer. Top clients run in update mode: each
+  trigger merges only the clients it changed into the saved top k. Answers are
+  written in versions that take turns, so there is always a whole one to read,
+  and a replayed trigger writes the same rows.
 * Event-time jobs (requests per minute, visits) use a watermark: state older
   than the allowed lateness is closed, emitted once and dropped, and rows
   arriving later than that are ignored.
@@ -37,6 +38,9 @@ from loglens.schema import LOG_LINES_SCHEMA, PARTITION_COLUMN
 
 #: Versions of a running answer that stay readable.
 KEPT_VERSIONS = 3
+#: Columns of running answers.
+WEEKDAY_ERRORS = "weekday string, error_count bigint"
+BYTE_STATS = "total_bytes bigint, max_bytes bigint, min_bytes bigint, avg_bytes bigint"
 
 
 def read_line_stream(
@@ -65,11 +69,14 @@ def run_available(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def _overwrite_each_trigger(path: str) -> Callable[[DataFrame, int], None]:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+def _write_version(answer: DataFrame, path: str, batch_id: int) -> None:
+    """Write the answer of one trigger in the place of the oldest version."""
+    version = answer.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    version.write.mode("overwrite").parquet(f"{path}/turn={batch_id % KEPT_VERSIONS}")
 
-    return write
+
+def _version_each_trigger(path: str) -> Callable[[DataFrame, int], None]:
+    return lambda batch, batch_id: _write_version(batch, path, batch_id)
 
 
 def stream_ingest(
@@ -126,8 +133,7 @@ def _merge_top_k(answer_path: str, key: str, count: str, k: int) -> Callable[[Da
             updated = previous.unionByName(updated)
         merged = updated.groupBy(key).agg(F.max(count).alias(count))
         top = merged.orderBy(F.desc(count), F.asc_nulls_last(key)).limit(k)
-        version = top.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        version.write.mode("overwrite").parquet(f"{answer_path}/turn={turn}")
+        _write_version(top, answer_path, batch_id)
 
     return merge
 
@@ -180,14 +186,17 @@ def stream_client_errors_by_weekday(
     bounds: tuple[int, int] = Q.CLIENT_ERROR_RANGE,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Keep client-error counts per weekday of the written day."""
+    """Keep client-error counts per weekday of the written day.
+
+    Read the answer with ``read_latest_answer`` and WEEKDAY_ERRORS.
+    """
     rows = to_requests(lines).filter(Q.in_range(F.col("status"), bounds))
     counts = rows.groupBy(
         P.weekday_name(P.log_date(F.col("timestamp"))).alias("weekday")
     ).agg(F.count(F.lit(1)).alias("error_count"))
     return (
         _writer(counts, checkpoint_path, "complete", trigger or {"availableNow": True})
-        .foreachBatch(_overwrite_each_trigger(answer_path))
+        .foreachBatch(_version_each_trigger(answer_path))
         .start()
     )
 
@@ -198,7 +207,10 @@ def stream_byte_stats(
     checkpoint_path: str,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Keep total, largest, smallest non-zero and mean (half to even) size."""
+    """Keep total, largest, smallest non-zero and mean (half to even) size.
+
+    Read the answer with ``read_latest_answer`` and BYTE_STATS.
+    """
     size = F.col("size")
     stats = to_requests(lines).agg(
         F.sum(size).alias("total_bytes"),
@@ -214,7 +226,7 @@ def stream_byte_stats(
     )
     return (
         _writer(answer, checkpoint_path, "complete", trigger or {"availableNow": True})
-        .foreachBatch(_overwrite_each_trigger(answer_path))
+        .foreachBatch(_version_each_trigger(answer_path))
         .start()
     )
 

@@ -6,7 +6,7 @@ from __future__ import annotations
 import hmac
 import os
 import tempfile
-from datetime import datetime
+from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -154,6 +154,16 @@ def test_incremental_runs_load_each_line_once(spark, scratch):
     assert as_sorted(table) == as_sorted(to_requests(lines))
 
 
+def test_incremental_cut_offs_with_and_without_a_zone(spark, scratch):
+    lines, target = _timed_lines(spark), os.path.join(scratch, "zones")
+    ahead = timezone(timedelta(hours=5))
+    for cutoff in (datetime(2024, 3, 3, 23, tzinfo=ahead), datetime(2024, 3, 8, 23), datetime(2024, 3, 30, 23, tzinfo=ahead)):
+        table = ingest.incremental_ingest(lines, target, cutoff)
+    assert table.count() == lines.count()
+    with pytest.raises(ValueError):
+        ingest.incremental_ingest(lines, target, datetime(2024, 3, 1, tzinfo=ahead))
+
+
 def test_incremental_restart_after_a_failed_run(spark, scratch):
     target = os.path.join(_fresh(scratch, "incr-fail"), "t")
     lines = _timed_lines(spark)

@@ -98,6 +98,23 @@ def test_anomaly_days_flag_a_spike_and_a_drop(spark):
     assert not any(p == "/steady" for _, p, _, _ in flagged)
 
 
+def test_a_misdated_line_is_reported_alone(spark):
+    """Sixty ordinary days, and one line each dated 1970 and 2031."""
+    days = [date(2024, 3, 1) + timedelta(days=i) for i in range(60)] * 10
+    odd = [date(1970, 1, 1), date(2031, 5, 5)]
+    df = bronze_df(spark, [("h", d.strftime("%d/%b/%Y") + ":10:00:00 +0000", "GET", "/x", "200", 1) for d in days + odd])
+    flagged = {(r.scope, r.log_date, r.direction, r.requests, r.score) for r in anomalies.traffic_anomaly_days(df).collect()}
+    assert flagged == {(scope, d, "isolated", 1, None) for scope in ("site", "endpoint") for d in odd}
+    assert anomalies.traffic_anomaly_days(df.limit(0)).collect() == []
+
+
+def test_clusters_separate_made_up_behaviours(spark):
+    rows = [(f"{kind}{i}", *[kind * 50.0 + (i + j) % 3 * 0.1 for j in range(len(clients.FEATURES))], 10) for kind in range(3) for i in range(30)]
+    found = clients.ip_behavior_clusters(spark.createDataFrame(rows, ["ip", *clients.FEATURES, "requests"]), k=3).collect()
+    clusters = {(r.ip[0], r.cluster) for r in found}
+    assert len(clusters) == 3 and len({c for _, c in clusters}) == 3
+
+
 def test_endpoint_transition_rank_sums_to_one(spark, small_dir):
     ranks = Q.endpoint_transition_rank(spark, small_dir).collect()
     assert ranks

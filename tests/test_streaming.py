@@ -67,9 +67,9 @@ def test_stream_top_ips(spark, scratch, lines):
 
 def test_stream_weekday_errors_and_bytes(spark, scratch, lines):
     out = _replay(spark, scratch, lines, jobs.stream_client_errors_by_weekday)
-    assert as_set(spark.read.parquet(out)) == as_set(metrics.client_errors_by_weekday(to_requests(lines)))
+    assert as_set(jobs.read_latest_answer(spark, out, jobs.WEEKDAY_ERRORS)) == as_set(metrics.client_errors_by_weekday(to_requests(lines)))
     out = _replay(spark, scratch, lines, jobs.stream_byte_stats)
-    assert tuple(spark.read.parquet(out).first()) == tuple(metrics.byte_stats(to_requests(lines)).first())
+    assert tuple(jobs.read_latest_answer(spark, out, jobs.BYTE_STATS).first()) == tuple(metrics.byte_stats(to_requests(lines)).first())
 
 
 LATENESS = timedelta(days=21)

@@ -99,13 +99,26 @@ def test_large_months_keep_several_files(spark, target):
     assert as_sorted(upkeep.read_delivered_lines(spark, target)) == rows
 
 
+def test_a_stopped_merge_is_finished(spark, target, monkeypatch):
+    """A line moves to another month, and its old month is left without any."""
+    upkeep.store_deliveries(delivered(spark, 5, {1: request("a", "01/Mar/2024"), 2: request("b", "01/Apr/2024")}), target)
+    again = delivered(spark, 6, {1: request("A", "01/Apr/2024")})
+    with monkeypatch.context() as patch:
+        patch.setattr(rewrites, "_place", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            upkeep.merge_deliveries(again, target)
+    rewrites.finish_rewrite(spark, target)
+    assert clients(upkeep.read_delivered_lines(spark, target)) == {1: ("A", "2024-04"), 2: ("b", "2024-04")}
+    assert clients(upkeep.merge_deliveries(again, target)) == {1: ("A", "2024-04"), 2: ("b", "2024-04")}
+
+
 @pytest.mark.parametrize("lost", ["nothing", "a month"])
 def test_a_stopped_compaction_is_finished(spark, target, monkeypatch, lost):
     rows = small_files(spark, target)
 
-    def stop(spark, table_path, copy, plan):
+    def stop(spark, table_path, target_bytes):
         if lost == "a month":  # stopped between removing the old files and placing the new ones
-            write_partitioned(rewrites.read_months(spark, copy).where("load_month = '2024-03'").limit(1), table_path, overwrite_mode="dynamic")
+            write_partitioned(rewrites.read_months(spark, os.path.join(table_path, rewrites.COPY_FOLDER)).where("load_month = '2024-03'").drop(rewrites.EMPTIED).limit(1), table_path, overwrite_mode="dynamic")
         raise RuntimeError("stopped")
 
     with monkeypatch.context() as patch:

@@ -2,7 +2,8 @@
 
 Each function takes a SparkSession and the folder holding the tables
 (``log_lines.parquet``, ``reload_lines.parquet``, ``july_lines.parquet``,
-``august_lines.parquet``, ``bronze_requests.parquet``, ``client_labels.parquet``) and returns a lazy DataFrame. Queries that write
+``august_lines.parquet``, ``bronze_requests.parquet``, ``client_labels.parquet``,
+``erasure_requests.parquet``) and returns a lazy DataFrame. Queries that write
 tables put them in a fresh folder under the session's shared checkpoint
 folder and return what they read back.
 """
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from loglens.functions import parsing as P
 from loglens.operators import (
     anomalies,
+    caching,
     clients,
     coordination,
     filters,
@@ -32,8 +34,8 @@ from loglens.operators import (
     validate,
     visits,
 )
-from loglens.plans import ingest, upkeep
-from loglens.schema import QUARANTINE_SCHEMA
+from loglens.plans import ingest, running_report, upkeep
+from loglens.schema import ERASURES_SCHEMA, QUARANTINE_SCHEMA
 from loglens.sources import logs
 from loglens.sources.storage import join_path, new_run_folder
 
@@ -312,6 +314,23 @@ def migrate_earlier_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.migrate_earlier_load(spark, table_path(data_dir, "bronze_requests"), target)
 
 
+def erase_client_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store log_lines, then erase the requests of clients who asked for it."""
+    target = join_path(new_run_folder(spark, "erase_client_requests"), "requests")
+    ingest.ingest_access_log(log_lines(spark, data_dir), target)
+    erasures = spark.read.schema(ERASURES_SCHEMA).parquet(table_path(data_dir, "erasure_requests"))
+    return upkeep.erase_clients(erasures, target)
+
+
+def refresh_log_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six answers after each of three loads, the second handed in twice."""
+    state = new_run_folder(spark, "refresh_log_report")
+    loads = {"log_lines": log_lines, "july_lines": july_lines, "august_lines": august_lines}
+    for load in ("log_lines", "july_lines", "july_lines", "august_lines"):
+        reports = running_report.refresh_report(loads[load](spark, data_dir), load, state)
+    return reports
+
+
 # Reports over the stored rows of log_lines.
 
 
@@ -548,6 +567,11 @@ def time_since_last_success(spark: SparkSession, data_dir: str) -> DataFrame:
     return incidents.time_since_last_success(rows_to_july(spark, data_dir, carry=("log_file", "line_no")))
 
 
+def shared_cache_trial(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests and bytes that a cache shared by all servers would have spared them."""
+    return caching.shared_cache_trial(rows_to_july(spark, data_dir, carry=("log_file", "line_no")))
+
+
 def visit_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many visits get from a product page through the cart to the checkout."""
     return visits.visit_funnel(sequence_rows(spark, data_dir, lines=august_lines))

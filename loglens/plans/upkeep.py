@@ -1,5 +1,5 @@
 """Jobs on a stored, month-partitioned request table: merging redelivered lines,
-taking in an earlier load, and compacting small files.
+taking in an earlier load, compacting small files, and erasing clients.
 
 Each can be run again after it stopped anywhere, or after it finished, without
 losing or repeating a row.
@@ -117,3 +117,25 @@ def compact_months(spark: SparkSession, table_path: str, target_bytes: int = TAR
     requests = read_stored_requests(spark, table_path).groupBy(PARTITION_COLUMN).agg(F.count(F.lit(1)).alias("requests"))
     same_month = F.col(PARTITION_COLUMN).eqNullSafe(F.col("month"))
     return requests.join(files, same_month).select(PARTITION_COLUMN, "requests", "files_before", "files_after")
+
+
+def erase_clients(erasures: DataFrame, table_path: str) -> DataFrame:
+    """Erase the requests of clients (client, requested_at) who asked for it from the stored table.
+
+    A client's requests up to the last time it asked go, and so do those without a
+    time. Letter case and white space around the client don't matter, and a blank one
+    fits no row. Only months that lose rows are rewritten, and their old files go.
+    A second run, or one after a stop, leaves the same table.
+    """
+    spark = erasures.sparkSession
+    finish_rewrite(spark, table_path)
+    client = F.lower(F.regexp_replace("client", r"(?U)^\s+|\s+$", ""))
+    last = erasures.groupBy(client.alias("client")).agg(F.max("requested_at").alias("asked_at")).where("client <> ''")
+    gone = F.expr("event_time IS NULL OR event_time <= asked_at")
+    by_client = F.lower("ip") == F.col("client")
+    losing = read_months(spark, table_path).join(last, by_client).where(gone).select(PARTITION_COLUMN).distinct()
+    months = [r[0] for r in losing.collect()]
+    if months:
+        rows = read_months(spark, table_path, months)
+        rewrite_months(table_path, rows.join(last, by_client & gone, "left_anti"), months)
+    return read_stored_requests(spark, table_path)

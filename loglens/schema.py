@@ -62,6 +62,9 @@ CLIENT_LABELS_SCHEMA = T.StructType(
     ]
 )
 
+# Clients who asked to be erased, and when.
+ERASURES_SCHEMA = T.StructType([T.StructField("client", T.StringType()), T.StructField("requested_at", T.TimestampType())])
+
 # Columns the six standard answers need, compared case-sensitively.
 REQUIRED_REPORT_COLUMNS = ("ip", "path", "timestamp", "size", "status")
 

@@ -9,7 +9,7 @@ from datetime import datetime, timezone
 
 import duckdb
 
-TABLES = ("log_lines", "reload_lines", "july_lines", "august_lines", "bronze_requests", "client_labels")
+TABLES = ("log_lines", "reload_lines", "july_lines", "august_lines", "bronze_requests", "client_labels", "erasure_requests")
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -18,6 +18,7 @@ WRITERS = {
     "ip_behavior_clusters", "bot_client_classifier", "endpoint_transition_rank", "client_feature_table",
     "cache_parsed_log", "client_label_drift", "merge_log_deliveries", "migrate_earlier_load",
     "frequent_page_sequences", "url_templates", "coordinated_clients",
+    "erase_client_requests", "refresh_log_report",
 }
 HELPERS = {"table_path", "log_lines", "reload_lines", "july_lines", "august_lines", "rows_to_july", "bronze", "client_labels", "stored_rows", "sequence_rows", "features_of"}
 NAMES = sorted(
@@ -35,4 +36,5 @@ def test_plan_stays_in_the_jvm(spark, small_dir, name):
             assert "line_no" not in schema or name in {
                 "log_text_scan", "parse_access_log", "normalize_size", "parse_event_time", "derive_load_month",
                 "month_boundary_rows", "parse_quality_by_file", "duplicate_line_report", "redelivery_difference",
+                "shared_cache_trial",
             }

@@ -128,3 +128,29 @@ def test_a_stopped_compaction_is_finished(spark, target, monkeypatch, lost):
     assert all(r.files_after == 1 for r in upkeep.compact_months(spark, target).collect())
     assert as_sorted(upkeep.read_delivered_lines(spark, target)) == rows
     assert read_stored_requests(spark, target).count() == len(rows)
+
+
+def test_erasing_clients(spark, target):
+    """Requests up to the last time a client asked go; no data file holds them any more."""
+    lines = [request("A.example", "01/Mar/2024"), request("a.example", "20/Mar/2024"), request("b", "01/Apr/2024"), "junk", "junk", request("c", "01/May/2024")]
+    lines += ['b - - [no time] "GET /a.example HTTP/1.1" 200 5', request("c", "01/May/2024")]
+    ingest.ingest_access_log(lines_df(spark, lines), target)
+    may = sorted(os.listdir(os.path.join(target, "load_month=2024-05")))
+    asked = [(" a.EXAMPLE\t", datetime(2024, 3, 10)), ("a.example", datetime(2024, 3, 2)), ("b", datetime(2024, 5, 1)), ("", datetime(2025, 1, 1)), (" ", datetime(2025, 1, 1))]
+    erasures = spark.createDataFrame(asked, "client string, requested_at timestamp")
+    for _ in range(2):
+        left = upkeep.erase_clients(erasures, target)
+        assert sorted((r.ip, r.load_month or "") for r in left.collect()) == [("", ""), ("", ""), ("a.example", "2024-03"), ("c", "2024-05"), ("c", "2024-05")]
+    assert sorted(os.listdir(os.path.join(target, "load_month=2024-05"))) == may
+    files = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet").parquet(target)
+    assert sorted(r.ip for r in files.select("ip").collect()) == ["", "", "a.example", "c", "c"]
+
+
+def test_a_stopped_erasure_is_finished(spark, target, monkeypatch):
+    ingest.ingest_access_log(lines_df(spark, [request("a", "01/Mar/2024"), request("b", "01/Mar/2024")]), target)
+    erasures = spark.createDataFrame([("a", datetime(2024, 4, 1))], "client string, requested_at timestamp")
+    with monkeypatch.context() as patch:
+        patch.setattr(rewrites, "_place", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            upkeep.erase_clients(erasures, target)
+    assert [r.ip for r in upkeep.erase_clients(erasures, target).collect()] == ["b"]

@@ -5,7 +5,8 @@
   linking angle of a point, all of them link to each other. They are counted, not
   compared, and only compared in blocks with the few others near the ball.
 * All other vectors go to the cluster of their nearest centre and, as guests, to the
-  next nearest ones. Each cluster links every vector to a few neighbours in different
+  next nearest ones. Centres are found in two steps: a few cells of fixed number, known
+  to all tasks, and in each cell as many centres as its vectors need. Each cluster links every vector to a few neighbours in different
   directions (robust pruning). The lists that a vector got in its clusters are united.
 * Each vector is looked up in its own cluster: a greedy search walks from the medoid
   to the nearest vectors, and widens as long as it meets vectors within range.
@@ -34,8 +35,14 @@ from loglens.llm.storage import stored
 #: Vectors in a cluster, guests included, about, and how many clusters a vector goes to.
 CLUSTER_ROWS = 6000
 CLUSTERS_EACH = 4
-#: Rows that centres and balls are fitted on: so many, and 16 for each centre.
+#: Rows that cells and balls are fitted on, and the least that all centres together are.
 SAMPLE_ROWS = 20_000
+#: Centres in a cell, about, up to so many cells, and in how many a vector looks for centres.
+CELL_CENTRES = 64
+MOST_CELLS = 256
+CELLS_EACH = 3
+#: Vectors of a cell that one task assigns, about.
+PART_ROWS = 100_000
 BALL_SHARE = 0.02
 NEIGHBOURS = 16
 CANDIDATES = 40
@@ -78,12 +85,25 @@ def cluster_centres(sample: np.ndarray, n: int, rounds: int = 5) -> np.ndarray:
     return centres
 
 
+def nearest_centres(vectors: np.ndarray, centres: np.ndarray, each: int) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers and scores of each vector's nearest centres, best first."""
+    each = min(each, len(centres))
+    places, scores = [], []
+    for part in np.array_split(vectors, 1 + len(vectors) // 4096):
+        score = part @ centres.T
+        near = np.argpartition(-score, each - 1, axis=1)[:, :each]
+        order = np.argsort(-np.take_along_axis(score, near, 1), axis=1, kind="stable")
+        places.append(np.take_along_axis(near, order, 1))
+        scores.append(np.take_along_axis(score, places[-1], 1))
+    return np.concatenate(places), np.concatenate(scores)
+
+
 @dataclass
 class Plan:
-    """Where vectors go. Cluster i is shard i; part j of ball b is shard -1 - b * parts - j."""
+    """Where vectors go. Cell i is shard i; part j of ball b is shard -1 - b * parts - j."""
 
     balls: np.ndarray
-    centres: np.ndarray
+    cells: np.ndarray
     parts: int
     angle: float
 
@@ -101,13 +121,11 @@ class Plan:
             shards += [-1 - b * self.parts - seed[members] % self.parts, -1 - b * self.parts - np.tile(np.arange(self.parts), len(near))]
             home += [np.ones(len(members), bool), np.zeros(len(near) * self.parts, bool)]
         rest = np.flatnonzero(free)
-        if len(rest) and len(self.centres):
-            each = min(CLUSTERS_EACH, len(self.centres))
-            score = vectors[rest] @ self.centres.T
-            nearest = np.argpartition(-score, each - 1, axis=1)[:, :each]
-            rows.append(np.repeat(rest, each))
+        if len(rest):
+            nearest, _ = nearest_centres(vectors[rest], self.cells, CELLS_EACH)
+            rows.append(np.repeat(rest, nearest.shape[1]))
             shards.append(nearest.ravel())
-            home.append((nearest == score.argmax(1)[:, None]).ravel())
+            home.append(np.tile(np.arange(nearest.shape[1]) == 0, len(rest)))
         return np.concatenate(rows), np.concatenate(shards), np.concatenate(home)
 
 
@@ -223,6 +241,47 @@ def links_of_ball(exact: np.ndarray, home: np.ndarray, cosine: float) -> Iterato
             yield np.concatenate([a[good], b[good]]), np.concatenate([b[good], a[good]])
 
 
+def clustered(in_cells: DataFrame, classes: DataFrame, width: int, wanted: int) -> DataFrame:
+    """The given classes with shard and home, a row for each of a vector's CLUSTERS_EACH clusters.
+
+    in_cells has a row (shard, home, node, embedding) for each cell of a vector. About
+    `wanted` centres are fitted on a sample of every cell. Large cells are worked on in
+    parts, so no task gets more than a bounded number of vectors.
+    """
+    sizes = {r.shard: r["count"] for r in in_cells.groupBy("shard").count().collect()}  # MOST_CELLS rows at most
+    if not sizes:
+        return classes.limit(0).withColumn("shard", F.lit(0).cast("long")).withColumn("home", F.lit(True))
+    parts = {cell: 1 + n // PART_ROWS for cell, n in sizes.items()}
+    parts_of = F.create_map(*[F.lit(v).cast("long") for pair in parts.items() for v in pair])[F.col("shard")]
+    rows = in_cells.withColumn("part", F.pmod(F.xxhash64("node"), parts_of))
+    n = max(1, sum(sizes.values()) // min(CELLS_EACH, len(sizes)))
+    share = min(1.0, max(SAMPLE_ROWS, 16 * wanted) / n)
+
+    def fit(key: tuple[pa.Scalar, ...], sample: pa.Table) -> pa.Table:
+        vectors = units(matrix(sample.column("embedding"), width))
+        centres = cluster_centres(vectors, max(1, round(len(vectors) * wanted / (share * n))))
+        cell, part = (k.as_py() for k in key)
+        number = (cell << 40) + (part << 20) + np.arange(len(centres))
+        return pa.table({"shard": np.full(len(centres), cell), "centre": number, "at": pa.array(list(centres), pa.list_(pa.float64()))})
+
+    sample = rows.where("home").where(F.pmod(F.xxhash64("embedding"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    centres = stored(sample.groupBy("shard", "part").applyInArrow(fit, "shard long, centre long, at array<double>"), "centres")
+    centres = centres.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), parts_of - 1)))
+
+    def assign(own: pa.Table, centres: pa.Table) -> pa.Table:
+        node = own.column("node").to_numpy()
+        if not len(node) or not centres.num_rows:  # no vector of the cell was sampled: the cell is a cluster
+            return pa.table({"node": node, "centre": (own.column("shard").to_numpy() << 40) + (1 << 39), "score": np.full(len(node), -2.0)})
+        near, score = nearest_centres(units(matrix(own.column("embedding"), width)), matrix(centres.column("at"), width), CLUSTERS_EACH)
+        return pa.table({"node": np.repeat(node, near.shape[1]), "centre": centres.column("centre").to_numpy()[near.ravel()], "score": score.ravel()})
+
+    both = rows.select("shard", "part", "node", "embedding").groupBy("shard", "part").cogroup(centres.groupBy("shard", "part"))
+    found = both.applyInArrow(assign, "node long, centre long, score double")
+    best = F.slice(F.sort_array(F.collect_list(F.struct("score", "centre")), asc=False), 1, CLUSTERS_EACH)
+    best = found.groupBy("node").agg(best.alias("best")).select("node", F.posexplode("best").alias("place", "at"))
+    return classes.join(best.select("node", F.col("at.centre").alias("shard"), (F.col("place") == 0).alias("home")), "node")
+
+
 def near_links(classes: DataFrame, width: int, cosine: float) -> DataFrame:
     """From classes (node, copies, embedding): n_links and root, in parts that add up; roots connect nodes.
 
@@ -230,14 +289,14 @@ def near_links(classes: DataFrame, width: int, cosine: float) -> DataFrame:
     """
     n = classes.count()
     wanted = max(1, CLUSTERS_EACH * n // CLUSTER_ROWS)
-    rows = max(SAMPLE_ROWS, 16 * wanted)
-    rate = int(min(1.0, rows / max(1, n)) * (1 << 20))
-    sample = classes.where(F.pmod(F.xxhash64("embedding"), F.lit(1 << 20)) < rate).orderBy(F.xxhash64("embedding")).limit(2 * rows)
+    rate = int(min(1.0, SAMPLE_ROWS / max(1, n)) * (1 << 20)) + 1
+    sample = classes.where(F.pmod(F.xxhash64("embedding"), F.lit(1 << 20)) < rate).orderBy(F.xxhash64("embedding")).limit(2 * SAMPLE_ROWS)
     sample = units(matrix(sample.select("embedding").toArrow().column(0), width))
     angle = float(np.arccos(cosine))
     balls = dense_balls(sample, angle / 2 - 1e-3)
     free = sample[(sample @ balls.T < np.cos(angle / 2)).all(1)] if len(balls) else sample
-    plan = classes.sparkSession.sparkContext.broadcast(Plan(balls, cluster_centres(free if len(free) else sample, wanted), max(1, wanted), angle))
+    cells = cluster_centres(free if len(free) else sample, min(MOST_CELLS, -(-wanted // CELL_CENTRES)))
+    plan = classes.sparkSession.sparkContext.broadcast(Plan(balls, cells, wanted, angle))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -279,10 +338,10 @@ def near_links(classes: DataFrame, width: int, cosine: float) -> DataFrame:
         return summed(shard, lambda exact, home: links_in_cluster(exact, home, (begin[here], order[place[here]]), cosine), None)
 
     def compare(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
-        return summed(shard, lambda exact, home: links_of_ball(exact, home, cosine), -1 - (-1 - key[0].as_py()) // max(1, wanted))
+        return summed(shard, lambda exact, home: links_of_ball(exact, home, cosine), -1 - (-1 - key[0].as_py()) // wanted)
 
     dealt = stored(classes.mapInArrow(deal, f"shard long, home boolean, {classes.schema.toDDL()}"), "dealt-vectors")
-    clusters = dealt.where("shard >= 0")
+    clusters = stored(clustered(dealt.where("shard >= 0"), classes, width, wanted), "clusters")
     lists = clusters.groupBy("shard").applyInArrow(build, "node long, near array<long>")
     united = lists.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
     links = clusters.join(united, "node").groupBy("shard").applyInArrow(search, FOUND)

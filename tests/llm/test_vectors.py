@@ -30,10 +30,15 @@ def groups(seed: int, sizes: list[int], width: int = 32, noise: float = 0.045) -
     return np.concatenate([rng.normal(size=width) / 5.6 + rng.normal(size=(n, width)) * noise for n in sizes])
 
 
-@pytest.mark.parametrize(("sizes", "cluster_rows"), [([1] * 900 + [2] * 60 + [15] * 8, 800), ([1] * 500 + [400, 120, 30], 600), ([1] * 3, 5000)])
-def test_finds_what_brute_force_finds(spark, monkeypatch, sizes, cluster_rows):
-    """With small clusters, so that most links are looked for in one of several."""
+@pytest.mark.parametrize(
+    ("sizes", "cluster_rows", "cell_centres"),
+    [([1] * 900 + [2] * 60 + [15] * 8, 800, 64), ([1] * 900 + [2] * 60 + [15] * 8, 400, 2), ([1] * 500 + [400, 120, 30], 600, 64), ([1] * 2000 + [100, 40, 30], 600, 8), ([1] * 3, 5000, 64)],
+)
+def test_finds_what_brute_force_finds(spark, monkeypatch, sizes, cluster_rows, cell_centres):
+    """With small clusters and cells, so that most links are looked for in one of several."""
     monkeypatch.setattr(vectors, "CLUSTER_ROWS", cluster_rows)
+    monkeypatch.setattr(vectors, "CELL_CENTRES", cell_centres)
+    monkeypatch.setattr(vectors, "PART_ROWS", cluster_rows)
     made = groups(len(sizes), sizes)
     order = np.random.default_rng(1).permutation(len(made))
     rows = {int(i): v for i, v in zip(order, made)}

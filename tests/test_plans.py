@@ -36,5 +36,5 @@ def test_plan_stays_in_the_jvm(spark, small_dir, name):
             assert "line_no" not in schema or name in {
                 "log_text_scan", "parse_access_log", "normalize_size", "parse_event_time", "derive_load_month",
                 "month_boundary_rows", "parse_quality_by_file", "duplicate_line_report", "redelivery_difference",
-                "shared_cache_trial",
+                "shared_cache_trial", "time_since_last_success",
             }

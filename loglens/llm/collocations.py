@@ -30,6 +30,8 @@ LONGEST = 5
 LEAST_COUNT = 100
 #: Hashes of phrases that a task gathers before it counts them.
 GATHERED = 4 << 20
+#: Elements of stripes that a task holds. Once merged, they stay until half of that is distinct.
+MOST_ELEMENTS = 1 << 20
 #: No phrase goes across one of these; the last four are line breaks.
 SEPARATORS = np.isin(np.arange(256), np.frombuffer(b".,;:!?\n\x0b\x0c\r", np.uint8))
 
@@ -136,19 +138,21 @@ def merged_stripes(docs: DataFrame, longest: int, least: int) -> DataFrame:
     sent = docs.sparkSession.sparkContext.broadcast(bitmaps)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gathered: list[pa.RecordBatch] = []
+        held: list[pa.RecordBatch] = []
         element = ["lang", "prefix", "next", "size"]
 
         def merged() -> list[pa.RecordBatch]:
-            one = pa.Table.from_batches(gathered).group_by(element, use_threads=False).aggregate([("n", "sum")])
-            gathered.clear()
+            one = pa.Table.from_batches(held).group_by(element, use_threads=False).aggregate([("n", "sum")])
             return one.select([*element, "n_sum"]).rename_columns([*element, "n"]).to_batches(100_000)
 
         for batch in slices(batches):
-            gathered += Phrases(batch).stripes(sent.value)
-            if sum(map(len, gathered)) >= GATHERED // 4:
-                yield from merged()
-        if gathered:
+            held += Phrases(batch).stripes(sent.value)
+            if sum(map(len, held)) >= MOST_ELEMENTS:
+                held = merged()
+                if sum(map(len, held)) >= MOST_ELEMENTS // 2:
+                    yield from held
+                    held = []
+        if held:
             yield from merged()
 
     parts = texts.mapInArrow(count, "lang string, prefix string, next string, size int, n long")

@@ -2,10 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from loglens.schema import PARTITION_COLUMN
 
+#: Months that a task writes side by side. It sorts only the rows of any further ones.
+OPEN_MONTHS = 24
+
+
+@contextmanager
+def months_side_by_side(spark: SparkSession) -> Iterator[None]:
+    """Let tasks write their rows as they come, with one open file per month.
+
+    Otherwise Spark sorts all rows of a task by month first, and a task that writes a
+    large file holds all of it. A session that sets its own number keeps it.
+    """
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    own = spark.conf.get(setting)
+    if int(own) == 0:
+        spark.conf.set(setting, str(OPEN_MONTHS))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, own)
+
 
 def write_partitioned(
     df: DataFrame,
@@ -28,13 +51,14 @@ def write_partitioned(
     """
     if rebalance:
         df = df.hint("rebalance", *partition_columns)
-    (
+    writer = (
         df.write.format(fmt)
         .mode(mode)
         .option("partitionOverwriteMode", overwrite_mode)
         .partitionBy(*partition_columns)
-        .save(path)
     )
+    with months_side_by_side(df.sparkSession):
+        writer.save(path)
 
 
 def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 from datetime import datetime
 
@@ -154,3 +155,23 @@ def test_a_stopped_erasure_is_finished(spark, target, monkeypatch):
         with pytest.raises(ZeroDivisionError):
             upkeep.erase_clients(erasures, target)
     assert [r.ip for r in upkeep.erase_clients(erasures, target).collect()] == ["b"]
+
+
+def plans_since(spark, known: int) -> str:
+    runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+    return "\n".join(runs.apply(i).physicalPlanDescription() for i in range(known, runs.size()))
+
+
+def test_rewritten_months_are_not_sorted(spark, target):
+    """A task that writes a large file would have to hold all its rows to sort them."""
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    lines = lines_df(spark, [request(c, f"01/{m}/2024") for c in "abc" for m in ("Mar", "Apr")])
+    known = spark._jsparkSession.sharedState().statusStore().executionsCount()
+    ingest.ingest_access_log(lines, target)
+    asked = spark.createDataFrame([("a", datetime(2024, 5, 1))], "client string, requested_at timestamp")
+    assert upkeep.erase_clients(asked, target).count() == 4
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    plans = plans_since(spark, known)
+    assert "WriteFiles" in plans and not re.search(r"Arguments: \[load_month#\d+ ASC", plans)
+    assert spark.conf.get(setting) == before

@@ -7,6 +7,8 @@ losing or repeating a row.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,11 +22,16 @@ from loglens.sources.storage import new_run_folder
 from loglens.sources.tables import write_partitioned
 
 LINE_KEY = ("log_file", "line_no")
+#: Deliveries that one task compares. It sorts them, so this bounds its memory.
+TASK_LINES = 400_000
+#: Lines whose keys are few enough to be sent to every task.
+FEW_LINES = 100_000
 
 
 def newest_deliveries(lines: DataFrame) -> DataFrame:
     """One typed row per line (log_file, line_no): that of its latest delivery, with received_at."""
-    latest = lines.groupBy(*LINE_KEY).agg(F.max(F.struct("received_at", "value")).alias("latest"))
+    tasks = math.ceil(lines.count() / TASK_LINES)
+    latest = lines.repartition(max(1, tasks), *LINE_KEY).groupBy(*LINE_KEY).agg(F.max(F.struct("received_at", "value")).alias("latest"))
     return to_requests(latest.select(*LINE_KEY, "latest.*"), carry=(*LINE_KEY, "received_at"))
 
 
@@ -39,6 +46,12 @@ def store_deliveries(lines: DataFrame, table_path: str) -> DataFrame:
     return read_delivered_lines(lines.sparkSession, table_path)
 
 
+def _keys(lines: DataFrame) -> DataFrame:
+    """Keys to look up in the table. Many are hashed in parts, so that stored rows are never sorted."""
+    keys = lines.select(*LINE_KEY)
+    return keys.hint("shuffle_hash") if keys.count() > FEW_LINES else keys
+
+
 def _written(rows: DataFrame, purpose: str) -> DataFrame:
     folder = new_run_folder(rows.sparkSession, purpose)
     rows.write.parquet(folder)
@@ -57,14 +70,14 @@ def merge_deliveries(lines: DataFrame, table_path: str) -> DataFrame:
     fresh = _written(newest_deliveries(lines), "redelivered-lines")
     stored = read_months(spark, table_path)
     known = stored.select(*LINE_KEY, F.col("received_at").alias("known_at"), F.col(PARTITION_COLUMN).alias("old_month"))
-    known = known.join(fresh.select(*LINE_KEY), list(LINE_KEY))  # an inner join, so that a small redelivery needs no shuffle
+    known = known.join(_keys(fresh), list(LINE_KEY))  # an inner join, so that a small redelivery needs no shuffle
     changes = fresh.join(known, list(LINE_KEY), "left").where("known_at is null or known_at <= received_at")
     changes = _written(changes, "changed-lines")
     gaining = changes.select(PARTITION_COLUMN)
     losing = changes.where("known_at is not null").select("old_month")
     months = [r[0] for r in gaining.union(losing).distinct().collect()]
     if months:
-        kept = read_months(spark, table_path, months).join(changes.select(*LINE_KEY), list(LINE_KEY), "left_anti")
+        kept = read_months(spark, table_path, months).join(_keys(changes), list(LINE_KEY), "left_anti")
         rewrite_months(table_path, kept.unionByName(changes.drop("known_at", "old_month")), months)
     return read_delivered_lines(spark, table_path)
 

@@ -175,3 +175,13 @@ def test_rewritten_months_are_not_sorted(spark, target):
     plans = plans_since(spark, known)
     assert "WriteFiles" in plans and not re.search(r"Arguments: \[load_month#\d+ ASC", plans)
     assert spark.conf.get(setting) == before
+
+
+def test_many_deliveries_are_merged_in_small_parts(spark, target, monkeypatch):
+    monkeypatch.setattr(upkeep, "TASK_LINES", 2)
+    monkeypatch.setattr(upkeep, "FEW_LINES", 1)
+    first = delivered(spark, 5, {i: request(f"a{i}", "01/Mar/2024") for i in range(9)})
+    assert upkeep.newest_deliveries(first).rdd.getNumPartitions() == 5
+    upkeep.store_deliveries(first, target)
+    merged = clients(upkeep.merge_deliveries(delivered(spark, 6, {3: request("b", "01/Apr/2024"), 20: "junk"}), target))
+    assert merged == {i: (f"a{i}", "2024-03") for i in range(9)} | {3: ("b", "2024-04"), 20: ("", None)}

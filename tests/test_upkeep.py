@@ -171,6 +171,7 @@ def test_rewritten_months_are_not_sorted(spark, target):
     ingest.ingest_access_log(lines, target)
     asked = spark.createDataFrame([("a", datetime(2024, 5, 1))], "client string, requested_at timestamp")
     assert upkeep.erase_clients(asked, target).count() == 4
+    upkeep.compact_months(spark, target).collect()
     spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
     plans = plans_since(spark, known)
     assert "WriteFiles" in plans and not re.search(r"Arguments: \[load_month#\d+ ASC", plans)

@@ -304,16 +304,22 @@ def stream_retries_after_errors(
 
     A retry has the error's ip, method and path and comes 1 to within_seconds seconds
     later, on any server. The stream is joined with itself, so either line may arrive
-    first. Rows are forgotten once they are older than ``lateness`` and can't have a
+    first. Rows meet by request and time slot, so a client that repeats one request all
+    day has its errors compared with the tries around them only. Rows are forgotten once they are older than ``lateness`` and can't have a
     partner any more. Columns: ip, method, path, error_time, error_status, retry_time,
     retry_status.
     """
     request = ["ip", "method", "path"]
+    within = int(within_seconds)
+    slot = lambda time, later=0: F.floor((F.unix_seconds(time) + later) / max(1, within))
     rows = to_requests(lines).filter(F.col("event_time").isNotNull())
     failed = Q.in_range(F.col("status"), Q.SERVER_ERROR_RANGE)
     errors = rows.filter(failed).select(*request, F.col("event_time").alias("error_time"), F.col("status").alias("error_status")).withWatermark("error_time", lateness)
+    # The time in which a retry may come is as long as a slot, so it touches two at most.
+    errors = errors.withColumn("slot", F.explode(F.array_distinct(F.array(slot("error_time", 1), slot("error_time", within)))))
     tries = rows.select(*[F.col(c).alias(f"try_{c}") for c in request], F.col("event_time").alias("retry_time"), F.col("status").alias("retry_status")).withWatermark("retry_time", lateness)
-    again = F.expr(f"retry_time >= error_time + INTERVAL 1 SECOND AND retry_time <= error_time + INTERVAL {int(within_seconds)} SECONDS")
-    same = [F.col(c) == F.col(f"try_{c}") for c in request]
-    pairs = errors.join(tries, [*same, again]).drop(*[f"try_{c}" for c in request])
+    tries = tries.withColumn("try_slot", slot("retry_time"))
+    again = F.expr(f"retry_time >= error_time + INTERVAL 1 SECOND AND retry_time <= error_time + INTERVAL {within} SECONDS")
+    same = [F.col(c) == F.col(f"try_{c}") for c in [*request, "slot"]]
+    pairs = errors.join(tries, [*same, again]).drop("slot", *[f"try_{c}" for c in [*request, "slot"]])
     return _writer(pairs, checkpoint_path, "append", trigger or {"availableNow": True}).format("parquet").start(output_path)

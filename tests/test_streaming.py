@@ -4,14 +4,15 @@ end with exactly the batch answers."""
 from __future__ import annotations
 
 import os
+import re
 import tempfile
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import as_set, as_sorted
+from helpers import as_set, as_sorted, lines_df
 from loglens.operators import metrics, quality
 from loglens.operators.parse import stored_columns, to_requests
 from loglens.schema import QUARANTINE_SCHEMA
@@ -137,3 +138,19 @@ def test_a_replayed_trigger_gives_the_same_top_clients(spark, scratch):
             merge(spark.createDataFrame(rows, "ip string, requests bigint"), batch_id)
     answer = jobs.read_latest_answer(spark, out, "ip string, requests bigint")
     assert as_set(answer) == {("b", 5), ("a", 4)}
+
+
+def test_retries_meet_their_errors_by_time_slot(spark, scratch):
+    """A client that repeats one request all day has its errors compared with near tries only."""
+    start = datetime(2024, 3, 1, 10)
+    tries = {0: 500, 1: 200, 59: 503, 60: 200, 61: 500, 119: 200, 120: 200, 121: 404, 122: 200, 7200: 200}
+    times = {start + timedelta(seconds=s): status for s, status in tries.items()}
+    lines = lines_df(spark, [f'a - - [{t:%d/%b/%Y:%H:%M:%S} +0000] "GET /x HTTP/1.1" {status} 5' for t, status in times.items()])
+    run = tempfile.mkdtemp(prefix="stream-retries-", dir=scratch)
+    landing, checkpoint, out = (os.path.join(run, p) for p in ("landing", "checkpoint", "out"))
+    lines.write.parquet(landing)
+    query = jobs.run_available(jobs.stream_retries_after_errors(jobs.read_line_stream(spark, landing), out, checkpoint, "30 days"))
+    got = [(r.error_time, r.retry_time, r.retry_status) for r in spark.read.parquet(out).collect()]
+    minute = timedelta(seconds=60)
+    assert sorted(got) == sorted((e, t, s) for e, bad in times.items() if bad >= 500 for t, s in times.items() if e < t <= e + minute)
+    assert "slot" in re.search(r"StreamingSymmetricHashJoin \[([^\]]*)\]", query._jsq.explainInternal(False))[1]

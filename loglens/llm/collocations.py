@@ -28,6 +28,8 @@ from loglens.llm.words import SOLID, RunningHash, byte_buffers, find_words, mix,
 
 LONGEST = 5
 LEAST_COUNT = 100
+#: Bytes of text worked on at once. Positions and hashes of their words take many times as much.
+TEXT_BYTES = 512 << 10
 #: Hashes of phrases that a task gathers before it counts them.
 GATHERED = 4 << 20
 #: Elements of stripes that a task holds. Once merged, they stay until half of that is distinct.
@@ -114,7 +116,7 @@ def frequent_codes(texts: DataFrame, bitmaps: list[np.ndarray], least: int) -> D
             gathered.clear()
             return pa.RecordBatch.from_arrays([pa.array(code.view(np.int64)), pa.array(n, pa.int64())], names=["fingerprint", "n"])
 
-        for batch in slices(batches):
+        for batch in slices(batches, most=TEXT_BYTES):
             phrases = Phrases(batch)
             *_, first = phrases.frequent(bitmaps)
             gathered.append(phrases.codes(first, len(bitmaps) + 1))
@@ -145,7 +147,7 @@ def merged_stripes(docs: DataFrame, longest: int, least: int) -> DataFrame:
             one = pa.Table.from_batches(held).group_by(element, use_threads=False).aggregate([("n", "sum")])
             return one.select([*element, "n_sum"]).rename_columns([*element, "n"]).to_batches(100_000)
 
-        for batch in slices(batches):
+        for batch in slices(batches, most=TEXT_BYTES):
             held += Phrases(batch).stripes(sent.value)
             if sum(map(len, held)) >= MOST_ELEMENTS:
                 held = merged()

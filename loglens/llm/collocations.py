@@ -1,21 +1,23 @@
 """Phrases whose words stand together more often than chance, by the stripes pattern.
 
-A stripe belongs to a prefix and counts the words that follow it. Stripes of all
-tasks merge element by element, so a prefix with very many next words is spread over
-tasks too. The merged stripes answer everything: their elements are the phrases that
-extend the prefix, the stripe of the empty prefix holds all words and their total,
-and the largest element tells whether a longer phrase stands for the prefix.
-
-Most phrases are rare, so they are told apart first. Phrases grow by one word a pass,
-and one is counted only if its words without the last, and without the first, were
-frequent before. These passes send hashes, not words. Bitmaps of fixed size keep what
-was frequent. Where they err, a rare phrase gets into the stripes and is dropped there.
+A stripe belongs to a prefix and counts the words that follow it. The elements of all
+stripes answer everything: they are the phrases that extend the prefix, the stripe of
+the empty prefix holds the words, and the largest element tells whether a longer phrase
+stands for the prefix.
+
+Phrases grow by one word a pass, and one is counted only if its words without the last,
+and without the first, were frequent before. These passes send 64-bit hashes, not words,
+and keep for each phrase the mark of one text that holds it. A last pass reads the words
+of a frequent phrase only in texts of that mark, so each phrase is sent about once,
+however many tasks meet it. Bitmaps of fixed size keep what was frequent. Where they err,
+a rare phrase is read as well, and dropped since it has no count.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +34,8 @@ LEAST_COUNT = 100
 TEXT_BYTES = 512 << 10
 #: Hashes of phrases that a task gathers before it counts them.
 GATHERED = 4 << 20
-#: Elements of stripes that a task holds. Once merged, they stay until half of that is distinct.
-MOST_ELEMENTS = 1 << 20
+#: Texts have marks of this many bits.
+MARK_BITS = 16
 #: No phrase goes across one of these; the last four are line breaks.
 SEPARATORS = np.isin(np.arange(256), np.frombuffer(b".,;:!?\n\x0b\x0c\r", np.uint8))
 
@@ -46,6 +48,11 @@ def strings(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_string(), len(start), [None, pa.py_buffer(offsets), pa.py_buffer(held)]).cast(pa.string())
 
 
+def in_bitmap(bitmap: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    slot = codes >> np.uint64(64 - BITMAP_BITS)
+    return (bitmap[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 > 0
+
+
 class Phrases:
     """The phrases of a batch (text, lang)."""
 
@@ -59,6 +66,8 @@ class Phrases:
         self.lang = langs.indices.to_numpy()[text]
         self.seeds = np.array([int.from_bytes(hashlib.md5(x.encode()).digest()[:8]) for x in self.langs.to_pylist()], np.uint64)
         self.running = RunningHash(self.words.hashes())
+        marks = self.running.of(self.words.first[:-1], self.words.first[1:]) >> np.uint64(64 - MARK_BITS)
+        self.mark = marks.astype(np.uint16)[text]
 
     def codes(self, first: np.ndarray, size: int) -> np.ndarray:
         """Hashes of the language and `size` words from each first one on."""
@@ -78,87 +87,95 @@ class Phrases:
                 first = first[known[first + 1]]
                 first = first[self.piece[first] == self.piece[first + size - 1]]
             if bitmap is not None:
-                slot = self.codes(first, size) >> np.uint64(64 - BITMAP_BITS)
-                first = first[(bitmap[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 > 0]
+                first = first[in_bitmap(bitmap, self.codes(first, size))]
             yield first
 
-    def stripes(self, bitmaps: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        """Elements of this batch's stripes: lang, prefix, next, size and n.
+    def named(self, bitmaps: list[np.ndarray], wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """Phrases to read in these texts: fingerprint, lang, prefix, next, size and n.
 
-        Rare words are one element of the stripe of the empty prefix, without a name.
+        Each lang also gets a row without fingerprint and name, whose n is its number of words.
         """
-        rare = np.bincount(self.lang, minlength=len(self.langs))
         spaced = self.words.spaced()
         for size, first in enumerate(self.frequent(bitmaps), 1):
-            _, one, n = np.unique(self.codes(first, size), return_index=True, return_counts=True)
-            if size == 1:
-                rare -= np.bincount(self.lang[first], minlength=len(self.langs))
-            first = first[one]
+            codes = self.codes(first, size)
+            mark = self.mark[first].astype(np.uint64) << np.uint64(64 - MARK_BITS)
+            here = in_bitmap(wanted, codes ^ mark) & in_bitmap(wanted, (codes << np.uint64(BITMAP_BITS)) ^ mark)
+            codes, one = np.unique(codes[here], return_index=True)
+            first = first[here][one]
             begin, last = spaced.start[first], first + size - 1
             prefix = strings(spaced.data, begin, spaced.end[last - 1] if size > 1 else begin)
-            yield _elements(self.langs.take(pa.array(self.lang[first])), prefix, strings(spaced.data, spaced.start[last], spaced.end[last]), size, n)
-        nothing = pa.array([""] * len(rare))
-        yield _elements(self.langs, nothing, nothing, 1, rare)
+            following = strings(spaced.data, spaced.start[last], spaced.end[last])
+            yield _elements(pa.array(codes.view(np.int64)), self.langs.take(pa.array(self.lang[first])), prefix, following, size, np.zeros(len(first)))
+        nothing = pa.array([""] * len(self.langs))
+        n_words = np.bincount(self.lang, minlength=len(self.langs))
+        yield _elements(pa.nulls(len(self.langs), pa.int64()), self.langs, nothing, nothing, 0, n_words)
 
 
-def _elements(lang: pa.Array, prefix: pa.Array, following: pa.Array, size: int, n: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([lang, prefix, following, pa.array(np.full(len(n), size, np.int32)), pa.array(n, pa.int64())], names=["lang", "prefix", "next", "size", "n"])
+def _elements(fingerprint: pa.Array, lang: pa.Array, prefix: pa.Array, following: pa.Array, size: int, n: np.ndarray) -> pa.RecordBatch:
+    sizes = pa.array(np.full(len(n), size, np.int32))
+    return pa.RecordBatch.from_arrays([fingerprint, lang, prefix, following, sizes, pa.array(n.astype(np.int64))], names=["fingerprint", "lang", "prefix", "next", "size", "n"])
 
 
 def frequent_codes(texts: DataFrame, bitmaps: list[np.ndarray], least: int) -> DataFrame:
-    """Codes of phrases with one word more than the bitmaps cover that stand `least` times or more."""
+    """Phrases with one word more than the bitmaps cover that stand `least` times or more.
+
+    Columns: fingerprint (their code), n, and mark, that of a text that holds the phrase.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gathered: list[np.ndarray] = []
+        marks: list[np.ndarray] = []
 
         def counted() -> pa.RecordBatch:
-            code, n = np.unique(np.concatenate(gathered), return_counts=True)
+            code, one, n = np.unique(np.concatenate(gathered), return_index=True, return_counts=True)
+            mark = np.concatenate(marks)[one].astype(np.int64)
             gathered.clear()
-            return pa.RecordBatch.from_arrays([pa.array(code.view(np.int64)), pa.array(n, pa.int64())], names=["fingerprint", "n"])
+            marks.clear()
+            return pa.RecordBatch.from_arrays([pa.array(code.view(np.int64)), pa.array(n, pa.int64()), pa.array(mark)], names=["fingerprint", "n", "mark"])
 
         for batch in slices(batches, most=TEXT_BYTES):
             phrases = Phrases(batch)
             *_, first = phrases.frequent(bitmaps)
             gathered.append(phrases.codes(first, len(bitmaps) + 1))
+            marks.append(phrases.mark[first])
             if sum(map(len, gathered)) >= GATHERED:
                 yield counted()
         if gathered:
             yield counted()
 
-    parts = texts.mapInArrow(count, "fingerprint long, n long")
-    return parts.groupBy("fingerprint").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("fingerprint")
+    parts = texts.mapInArrow(count, "fingerprint long, n long, mark long")
+    return parts.groupBy("fingerprint").agg(F.sum("n").alias("n"), F.min("mark").alias("mark")).where(F.col("n") >= least)
 
 
-def merged_stripes(docs: DataFrame, longest: int, least: int) -> DataFrame:
-    """Elements of the merged stripes that count `least` or more, and the rare words of each lang under no name."""
-    texts = docs.select("text", F.coalesce("lang", F.lit("und")).alias("lang")).where("text is not null")
-    bitmaps: list[np.ndarray] = []
-    while len(bitmaps) < longest - 1:
-        bitmaps.append(fingerprint_bitmap(stored(frequent_codes(texts, bitmaps, least), "frequent-phrases")))
-        if not bitmaps[-1].any():
-            break
-    sent = docs.sparkSession.sparkContext.broadcast(bitmaps)
+def named_phrases(texts: DataFrame, frequent: DataFrame, bitmaps: list[np.ndarray]) -> DataFrame:
+    """The words of frequent phrases, each read in texts of its mark, and each lang's number of words."""
+    mark = F.shiftleft("mark", 64 - MARK_BITS)
+    codes = [F.col("fingerprint"), F.shiftleft("fingerprint", BITMAP_BITS)]
+    wanted = fingerprint_bitmap(frequent.select(F.explode(F.array(*(c.bitwiseXOR(mark) for c in codes))).alias("fingerprint")))
+    sent = texts.sparkSession.sparkContext.broadcast((bitmaps, wanted))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-        element = ["lang", "prefix", "next", "size"]
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, most=TEXT_BYTES):
+            yield from Phrases(batch).named(*sent.value)
 
-        def merged() -> list[pa.RecordBatch]:
-            one = pa.Table.from_batches(held).group_by(element, use_threads=False).aggregate([("n", "sum")])
-            return one.select([*element, "n_sum"]).rename_columns([*element, "n"]).to_batches(100_000)
+    return texts.mapInArrow(name, "fingerprint long, lang string, prefix string, next string, size int, n long")
 
-        for batch in slices(batches, most=TEXT_BYTES):
-            held += Phrases(batch).stripes(sent.value)
-            if sum(map(len, held)) >= MOST_ELEMENTS:
-                held = merged()
-                if sum(map(len, held)) >= MOST_ELEMENTS // 2:
-                    yield from held
-                    held = []
-        if held:
-            yield from merged()
 
-    parts = texts.mapInArrow(count, "lang string, prefix string, next string, size int, n long")
-    return parts.groupBy("lang", "prefix", "next", "size").agg(F.sum("n").alias("n"))
+def merged_stripes(docs: DataFrame, longest: int, least: int) -> DataFrame:
+    """Elements of the stripes that count `least` or more, and the number of words of each lang under no name."""
+    texts = docs.select("text", F.coalesce("lang", F.lit("und")).alias("lang")).where("text is not null")
+    bitmaps: list[np.ndarray] = []
+    counts: list[DataFrame] = []
+    while len(counts) < longest and all(b.any() for b in bitmaps):
+        counts.append(stored(frequent_codes(texts, bitmaps, least), "frequent-phrases"))
+        if len(counts) < longest:
+            bitmaps.append(fingerprint_bitmap(counts[-1]))
+    frequent = reduce(DataFrame.union, counts)
+    named = stored(named_phrases(texts, frequent, bitmaps), "phrase-names")
+    element = ["lang", "prefix", "next", "size"]
+    elements = named.where("fingerprint is not null").select("fingerprint", *element).distinct().join(frequent, "fingerprint")
+    totals = named.where("fingerprint is null").groupBy(*element).agg(F.sum("n").alias("n"))
+    return elements.select(*element, "n").union(totals)
 
 
 def collocations(docs: DataFrame, longest: int = LONGEST, least: int = LEAST_COUNT, covered: int = 100, most: int = 2000) -> DataFrame:
@@ -173,9 +190,9 @@ def collocations(docs: DataFrame, longest: int = LONGEST, least: int = LEAST_COU
     and repeated rows count each time. Other columns are not read.
     """
     elements = stored(merged_stripes(docs, longest, least), "stripes")
-    totals = elements.where("size = 1").groupBy("lang").agg(F.sum("n").alias("total"))
+    totals = elements.where("size = 0").select("lang", F.col("n").alias("total"))
     phrase = F.when(F.col("prefix") == "", F.col("next")).otherwise(F.concat_ws(" ", "prefix", "next"))
-    phrases = elements.where((F.col("n") >= least) & (F.col("next") != "")).select("lang", "prefix", phrase.alias("phrase"), "size", "n")
+    phrases = elements.where("size > 0").select("lang", "prefix", phrase.alias("phrase"), "size", "n")
     several = phrases.where("size > 1")
     # Of all phrases around one, those with a single word more stand most often.
     after = several.select("lang", F.col("prefix").alias("phrase"), "n")

@@ -7,7 +7,9 @@ from collections import Counter
 import pytest
 from llm.corpus import docs_df
 
-from loglens.llm.collocations import collocations
+from loglens.llm.benchmarks import fingerprint_bitmap
+from loglens.llm.collocations import collocations, frequent_codes, named_phrases
+from loglens.llm.storage import stored
 
 
 def brute_force(texts: list[str | None], langs: list[str | None], longest: int, least: int, covered: int, most: int) -> list[tuple]:
@@ -54,3 +56,14 @@ def test_empty_table_and_a_very_long_text(spark):
     assert collocations(docs_df(spark, [])).collect() == []
     got = collocations(docs_df(spark, ["a b. " * 200_000])).collect()
     assert [tuple(r)[1:] for r in got] == [(1, "a b", 200_000, 200_000, 200_000, 400_000, 2000)]
+
+
+def test_a_phrase_is_read_about_once_however_many_tasks_meet_it(spark):
+    rng = random.Random(3)
+    texts = [" ".join(f"w{rng.randrange(30)}" for _ in range(60)) for _ in range(400)]
+    docs = docs_df(spark, texts).select("text", "lang").repartition(40)
+    frequent = stored(frequent_codes(docs, [], 100), "frequent-words")
+    assert frequent.count() == 30
+    named = named_phrases(docs, frequent, [fingerprint_bitmap(frequent)]).where("fingerprint is not null")
+    assert named.select("next").distinct().count() == 30
+    assert named.count() <= 60

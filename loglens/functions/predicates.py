@@ -46,6 +46,18 @@ def in_range(code: Column, bounds: tuple[int, int]) -> Column:
     return code.between(lo, hi)
 
 
+# What every line of a server error holds: the end of the quoted request, then the status.
+SERVER_ERROR_PATTERN = r'"\s+0*5[0-9]{2}\s'
+
+
+def may_be_server_error(value: Column) -> Column:
+    """False for raw lines that can't be server errors, found without parsing them.
+
+    Some other lines pass too, so the parsed status still decides.
+    """
+    return value.rlike(SERVER_ERROR_PATTERN)
+
+
 def status_class(code: Column) -> Column:
     """'1xx' to '5xx' by the hundreds digit for 100-599, else 'other'."""
     return F.when(

@@ -312,9 +312,12 @@ def stream_retries_after_errors(
     request = ["ip", "method", "path"]
     within = int(within_seconds)
     slot = lambda time, later=0: F.floor((F.unix_seconds(time) + later) / max(1, within))
-    rows = to_requests(lines).filter(F.col("event_time").isNotNull())
+    timed = F.col("event_time").isNotNull()
+    rows = to_requests(lines).filter(timed)
+    # A stream joined with itself is read and parsed on both sides; errors are few, so other lines go first.
     failed = Q.in_range(F.col("status"), Q.SERVER_ERROR_RANGE)
-    errors = rows.filter(failed).select(*request, F.col("event_time").alias("error_time"), F.col("status").alias("error_status")).withWatermark("error_time", lateness)
+    errors = to_requests(lines.filter(Q.may_be_server_error(F.col("value")))).filter(timed & failed)
+    errors = errors.select(*request, F.col("event_time").alias("error_time"), F.col("status").alias("error_status")).withWatermark("error_time", lateness)
     # The time in which a retry may come is as long as a slot, so it touches two at most.
     errors = errors.withColumn("slot", F.explode(F.array_distinct(F.array(slot("error_time", 1), slot("error_time", within)))))
     tries = rows.select(*[F.col(c).alias(f"try_{c}") for c in request], F.col("event_time").alias("retry_time"), F.col("status").alias("retry_status")).withWatermark("retry_time", lateness)

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import as_set, as_sorted, lines_df
+from loglens.functions.predicates import SERVER_ERROR_PATTERN, SERVER_ERROR_RANGE, in_range, may_be_server_error
 from loglens.operators import metrics, quality
 from loglens.operators.parse import stored_columns, to_requests
 from loglens.schema import QUARANTINE_SCHEMA
@@ -154,3 +155,15 @@ def test_retries_meet_their_errors_by_time_slot(spark, scratch):
     minute = timedelta(seconds=60)
     assert sorted(got) == sorted((e, t, s) for e, bad in times.items() if bad >= 500 for t, s in times.items() if e < t <= e + minute)
     assert "slot" in re.search(r"StreamingSymmetricHashJoin \[([^\]]*)\]", query._jsq.explainInternal(False))[1]
+    # The side of the errors parses only lines that can be errors.
+    assert SERVER_ERROR_PATTERN in query._jsq.explainInternal(True)
+
+
+def test_no_server_error_is_lost_before_parsing(spark):
+    """The lines are made up for this test: odd statuses, spaces, quotes, and one without text."""
+    ends = ['" 500 5', '" 599 -', '"\t \t00503  5', '" 0000000000500 5', '" 5000 5', '" 499 5', '" 50 5', '" 503', '"503 5', '" +503 5', '" 200 5 " 503 5', '" 503 5 "GET /y H" 200 7', '" 99999999503 5']
+    lines = lines_df(spark, [*[f'a - - [01/Mar/2024:10:00:00 +0000] "GET /x HTTP/1.1{end}' for end in ends], "", None])
+    errors = lambda df: as_sorted(to_requests(df, carry=("line_no",)).filter(in_range(F.col("status"), SERVER_ERROR_RANGE)))
+    likely = lines.filter(may_be_server_error(F.col("value")))
+    assert len(errors(lines)) >= 4 and errors(likely) == errors(lines)
+    assert likely.count() < lines.count()

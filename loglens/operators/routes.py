@@ -70,20 +70,29 @@ def path_hour_departures(df: DataFrame, weeks: int = 8, deviations: float = 3.0,
 
     Columns: path, hour (UTC), requests, usual (the mean of the same hour in the last
     ``weeks`` weeks, hours without requests counting as 0). An hour is judged if the log
-    has any request in it, and the path one in the ``weeks`` weeks before those. Each
-    hour's count is sent to the hours that it is compared with, so only hours with
-    requests become rows.
+    has any request in it, and the path one in the ``weeks`` weeks before those. Only
+    counts of a path at the same hour of the week are compared, and none of them can
+    depart unless one has more requests than the least difference that counts. The others
+    go first, so rows for hours without requests are made for busy paths only.
     """
     timed = df.filter(F.col("is_parsed") & F.col("event_time").isNotNull())
     counts = timed.groupBy("path", F.floor(F.unix_seconds("event_time") / 3600).alias("h")).agg(F.count(F.lit(1)).alias("n")).checkpoint()
-    zero = F.lit(0).cast("bigint")
-    later = F.explode(F.sequence(F.lit(WEEK_HOURS), F.lit(WEEK_HOURS * weeks), F.lit(WEEK_HOURS)))
-    past = counts.select("path", "h", "n", later.alias("ahead")).select("path", (F.col("h") + F.col("ahead")).alias("h"), zero.alias("n"), F.col("n").alias("total"), (F.col("n") * F.col("n")).alias("squares"))
-    hours = counts.select("path", "h", "n", zero.alias("total"), zero.alias("squares")).unionByName(past)
-    hours = hours.groupBy("path", "h").agg(F.sum("n").alias("n"), F.sum("total").alias("total"), F.sum("squares").alias("squares"))
-    long_ago = Window.partitionBy("path").orderBy("h").rangeBetween(-2 * weeks * WEEK_HOURS, -weeks * WEEK_HOURS)
-    judged = hours.withColumn("known", F.max("n").over(long_ago) > 0).filter("known").join(counts.select("h").distinct(), "h", "left_semi")
+    least_difference, span = deviations * max(least_spread, 0.0), weeks * WEEK_HOURS
+    compared = Window.partitionBy("path", "hour_of_week").orderBy("h")
+    most = F.max("n").over(compared.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))  # in order too, so that one sort serves both
+    busy = counts.withColumn("hour_of_week", F.pmod("h", F.lit(WEEK_HOURS))).withColumns({"most": most, "next": F.lead("h").over(compared)})
+    busy = busy.filter(F.col("most") > least_difference)
+    # Each count is followed by a 0 for every week until the next one, as long as it is compared with them.
+    until = F.least(F.col("next") - WEEK_HOURS, F.col("h") + span)
+    hours = busy.withColumn("hour", F.explode(F.sequence("h", until, F.lit(WEEK_HOURS).cast("bigint"))))
+    hours = hours.select("path", "hour_of_week", F.col("hour").alias("h"), F.when(F.col("hour") == F.col("h"), F.col("n")).otherwise(0).alias("n"))
+    before = compared.rangeBetween(-span, -WEEK_HOURS)
+    hours = hours.withColumns({"total": F.coalesce(F.sum("n").over(before), F.lit(0)), "squares": F.coalesce(F.sum(F.col("n") * F.col("n")).over(before), F.lit(0))})
     usual = F.col("total") / weeks
     spread = F.sqrt(weeks * F.col("squares") - F.col("total") * F.col("total")) / weeks
-    unusual = F.abs(F.col("n") - usual) > deviations * F.greatest(spread, F.lit(float(least_spread)))
-    return judged.filter(unusual).select("path", F.timestamp_seconds(F.col("h") * 3600).alias("hour"), F.col("n").alias("requests"), usual.alias("usual"))
+    unusual = hours.filter(F.abs(F.col("n") - usual) > deviations * F.greatest(spread, F.lit(float(least_spread))))
+    # A path's first and last hour in each span of that many weeks tell whether it had requests long ago.
+    active = counts.groupBy(F.col("path").alias("known"), F.floor(F.col("h") / span)).agg(F.min("h").alias("first"), F.max("h").alias("last"))
+    long_ago = (F.col("first") <= F.col("h") - span) & (F.col("last") >= F.col("h") - 2 * span)
+    judged = unusual.join(counts.select("h").distinct(), "h", "left_semi").join(active, F.col("path").eqNullSafe(F.col("known")) & long_ago, "left_semi")
+    return judged.select("path", F.timestamp_seconds(F.col("h") * 3600).alias("hour"), F.col("n").alias("requests"), usual.alias("usual"))

@@ -157,3 +157,35 @@ def test_coordinated_clients(spark, mid_dir):
 def test_components_of_chains(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(50)] + [(100, 90), (90, 95), (7, 7)], "a long, b long")
     assert {r.node: r.component for r in graph.connected_components(links).collect()} == {i: 0 for i in range(51)} | {i: 90 for i in (90, 95, 100)}
+
+
+@pytest.mark.parametrize("settings", [{}, {"weeks": 2, "deviations": 1.5}, {"weeks": 3, "deviations": 1.0, "least_spread": 0.0}])
+def test_hours_depart_from_the_same_hour_of_other_weeks(spark, settings):
+    """Busy, rare, new and ended paths, one without text, around 1970 and with repeated rows."""
+    weeks, deviations, least = (settings.get(k, v) for k, v in (("weeks", 8), ("deviations", 3.0), ("least_spread", 1.0)))
+    counts = Counter()
+    for week in range(-9, 22):
+        h = week * 168 + 5
+        counts["/steady", h] = 6 + week % 2 + 20 * (week == 15)
+        counts["/rare", h] = 1 + week % 3
+        counts["/new", h] = 9 * (week > 12)
+        counts["/ended", h] = 12 * (week < 9)
+        counts[None, h + 1] = 5 * (week != 14)
+        counts["/moved", h + week % 2] = 8
+    counts = +counts
+    times = {h: datetime(1970, 1, 1) + timedelta(hours=h, minutes=7) for _, h in counts}
+    rows = [(path, times[h], True) for (path, h), n in counts.items() for _ in range(n)]
+    df = spark.createDataFrame([*rows, ("/steady", None, True), ("/steady", times[5], False)], "path string, event_time timestamp, is_parsed boolean")
+    want = {}
+    for path, h in {(p, h + 168 * k) for p, h in counts for k in range(weeks + 1)}:
+        past = [counts[path, h - 168 * k] for k in range(1, weeks + 1)]
+        usual = sum(past) / weeks
+        spread = (weeks * sum(n * n for n in past) - sum(past) ** 2) ** 0.5 / weeks
+        long_ago = any(p == path and h - 336 * weeks <= g <= h - 168 * weeks for p, g in list(counts) if counts[p, g])
+        if h in times and long_ago and abs(counts[path, h] - usual) > deviations * max(spread, least):
+            want[path, times[h].replace(minute=0)] = (counts[path, h], usual)
+    found = routes.path_hour_departures(df, **settings)
+    got = found.collect()
+    assert want and len(got) == len(want) and {(r.path, r.hour): (r.requests, r.usual) for r in got} == want
+    # Hours without requests are made only after rare paths are gone.
+    assert re.search(r"Generate explode.*Filter [^\n]*most", found._jdf.queryExecution().optimizedPlan().toString(), re.DOTALL)

@@ -10,10 +10,13 @@ Until then no other job may write to the table.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
+from operator import xor
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -62,13 +65,21 @@ def in_months(months: list[str | None]) -> Column:
     return named | F.col(PARTITION_COLUMN).isNull() if None in months else named
 
 
+def _digest(rows: DataFrame) -> list[Column]:
+    """The number of rows and two sums over their hashes, whatever their order."""
+    row = F.xxhash64(*sorted(rows.columns))
+    return [F.count(F.lit(1)).alias("rows"), F.bit_xor(row).alias("mixed"), F.sum(F.shiftright(row, 40)).alias("sum")]
+
+
 def digests(rows: DataFrame) -> dict[str | None, tuple]:
-    """Per month the number of rows and two sums over their hashes, whatever their order."""
-    row = F.xxhash64(*sorted(c for c in rows.columns if c != PARTITION_COLUMN))
-    sums = rows.select(PARTITION_COLUMN, row.alias("row")).groupBy(PARTITION_COLUMN).agg(
-        F.count(F.lit(1)), F.bit_xor("row"), F.sum(F.shiftright("row", 40))
-    )
-    return {r[0]: tuple(r[1:]) for r in sums.collect()}
+    """The digest of each month."""
+    return {r[0]: tuple(r[1:]) for r in rows.groupBy(PARTITION_COLUMN).agg(*_digest(rows)).collect()}
+
+
+def _together(months: Iterable[tuple]) -> tuple:
+    """The digest of several months."""
+    counts, mixed, sums = zip((0, 0, 0), *months)
+    return sum(counts), reduce(xor, mixed), sum(sums)
 
 
 def rewrite_months(
@@ -81,17 +92,25 @@ def rewrite_months(
     """Let ``rows`` be the whole contents of ``months``; a month without rows becomes empty.
 
     ``rows`` may be read from the table itself. A month goes in files of about
-    target_bytes. With ``same_rows`` the months must hold the same rows as before: the
-    copy is compared with them before they go.
+    target_bytes. With ``same_rows`` they are all rows of the months, as read from the
+    table: the copy is read again and compared with them before they go. They are
+    summed up while they are copied. The months must also still have the same files.
     """
     spark = rows.sparkSession
     copy = join_path(table_path, COPY_FOLDER)
     marks = spark.createDataFrame([(m, True) for m in months], f"{PARTITION_COLUMN} string, {EMPTIED} boolean")
+    copied = Observation()
+    source = rows
+    if same_rows:
+        rows = rows.observe(copied, *_digest(rows))
     write_partitioned(rows.withColumn(EMPTIED, F.lit(False)).unionByName(marks, allowMissingColumns=True), copy)
-    new = read_months(spark, copy).where(f"NOT {EMPTIED}").drop(EMPTIED)
-    if same_rows and digests(new) != digests(read_months(spark, table_path, months)):
-        _clear(spark, copy)
-        raise RuntimeError(f"the copy of months {months} differs from the table {table_path}; the table is unchanged")
+    if same_rows:
+        new = read_months(spark, copy).where(f"NOT {EMPTIED}").drop(EMPTIED)
+        same_files = set(source.inputFiles()) == set(read_months(spark, table_path, months).inputFiles())
+        read = tuple(copied.get[c] or 0 for c in ("rows", "mixed", "sum"))
+        if not same_files or _together(digests(new).values()) != read:
+            _clear(spark, copy)
+            raise RuntimeError(f"the copy of months {months} differs from the table {table_path}; the table is unchanged")
     _place(spark, table_path, target_bytes)
 
 

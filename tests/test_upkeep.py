@@ -8,6 +8,7 @@ import tempfile
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import as_sorted, bronze_df, lines_df
 from loglens.operators.validate import MissingColumnsError
@@ -131,6 +132,41 @@ def test_a_stopped_compaction_is_finished(spark, target, monkeypatch, lost):
     assert read_stored_requests(spark, target).count() == len(rows)
 
 
+def test_compaction_reads_the_stored_rows_once(spark, target):
+    rows = small_files(spark, target)
+    known = last_execution(spark)
+    upkeep.compact_months(spark, target).collect()
+    scans = re.findall(r"Scan parquet[^\n]*\nOutput[^\n]*\btimestamp#.*?\nLocation: ([^\n]*)", plans_since(spark, known), re.DOTALL)
+    assert len([s for s in scans if rewrites.COPY_FOLDER not in s]) == 1
+    assert as_sorted(upkeep.read_delivered_lines(spark, target)) == rows
+
+
+@pytest.mark.parametrize("fault", ["a lost row", "a changed row", "a moved row", "an append"])
+def test_a_wrong_copy_leaves_the_table_unchanged(spark, target, monkeypatch, fault):
+    """The faults are made up for this test."""
+    rows = small_files(spark, target)
+    extra = rewrites.read_months(spark, target).limit(1).localCheckpoint() if fault == "an append" else None
+
+    def write(df, path, **options):
+        first = F.col("line_no") == 1
+        if fault == "a lost row":
+            df = df.where(~F.coalesce(first, F.lit(False)))
+        elif fault == "a changed row":
+            df = df.withColumn("ip", F.when(first, "other").otherwise(F.col("ip")))
+        elif fault == "a moved row":
+            df = df.withColumn("load_month", F.when(first, "2023-01").otherwise(F.col("load_month")))
+        write_partitioned(df, path, **options)
+        if extra is not None:
+            write_partitioned(extra, target, mode="append")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(rewrites, "write_partitioned", write)
+        with pytest.raises(RuntimeError, match="the table is unchanged"):
+            upkeep.compact_months(spark, target)
+    left = as_sorted(upkeep.read_delivered_lines(spark, target))
+    assert len(left) == len(rows) + (extra is not None) and set(left) == set(rows)
+
+
 def test_erasing_clients(spark, target):
     """Requests up to the last time a client asked go; no data file holds them any more."""
     lines = [request("A.example", "01/Mar/2024"), request("a.example", "20/Mar/2024"), request("b", "01/Apr/2024"), "junk", "junk", request("c", "01/May/2024")]
@@ -157,9 +193,19 @@ def test_a_stopped_erasure_is_finished(spark, target, monkeypatch):
     assert [r.ip for r in upkeep.erase_clients(erasures, target).collect()] == ["b"]
 
 
-def plans_since(spark, known: int) -> str:
+def executions(spark) -> list:
+    """The latest executions; Spark forgets the oldest ones."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
     runs = spark._jsparkSession.sharedState().statusStore().executionsList()
-    return "\n".join(runs.apply(i).physicalPlanDescription() for i in range(known, runs.size()))
+    return [runs.apply(i) for i in range(runs.size())]
+
+
+def last_execution(spark) -> int:
+    return max((run.executionId() for run in executions(spark)), default=-1)
+
+
+def plans_since(spark, known: int) -> str:
+    return "\n".join(run.physicalPlanDescription() for run in executions(spark) if run.executionId() > known)
 
 
 def test_rewritten_months_are_not_sorted(spark, target):
@@ -167,12 +213,11 @@ def test_rewritten_months_are_not_sorted(spark, target):
     setting = "spark.sql.maxConcurrentOutputFileWriters"
     before = spark.conf.get(setting)
     lines = lines_df(spark, [request(c, f"01/{m}/2024") for c in "abc" for m in ("Mar", "Apr")])
-    known = spark._jsparkSession.sharedState().statusStore().executionsCount()
+    known = last_execution(spark)
     ingest.ingest_access_log(lines, target)
     asked = spark.createDataFrame([("a", datetime(2024, 5, 1))], "client string, requested_at timestamp")
     assert upkeep.erase_clients(asked, target).count() == 4
     upkeep.compact_months(spark, target).collect()
-    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
     plans = plans_since(spark, known)
     assert "WriteFiles" in plans and not re.search(r"Arguments: \[load_month#\d+ ASC", plans)
     assert spark.conf.get(setting) == before
